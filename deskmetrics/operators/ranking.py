@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskmetrics.operators.materialize import computed_once, has_checkpoint_folder
+
 _PART = "__part"
 _ROW = "__row"
 _OFFSET = "__offset"
@@ -34,16 +36,20 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     """Add ``name`` = 1, 2, ... following ``order``, which must be a total order.
 
     The position column comes first. ``partitions`` defaults to the session's
-    shuffle partition count.
+    shuffle partition count. Without a checkpoint folder the rows are numbered
+    by one ordered window instead, which is exact but runs in a single task.
     """
+    if not has_checkpoint_folder(df):
+        position = F.row_number().over(Window.orderBy(*order)).cast("int")
+        return df.select(position.alias(name), *[F.col(c) for c in df.columns])
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ordered.select(
+    tagged = computed_once(ordered.select(
         "*",
         F.spark_partition_id().alias(_PART),
         F.monotonically_increasing_id().alias(_ROW),
-    )
+    ))
     sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PART, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET))

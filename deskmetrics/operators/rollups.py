@@ -13,12 +13,11 @@ task before the shuffle; a hot key costs one row per task on the wire.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmetrics.functions import sla
 from deskmetrics.functions.timeparts import utc_day_label, whole_hours
-from deskmetrics.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from deskmetrics.operators.ranking import asc_last, desc_last, top_k, with_position
 
 HOURS = "resolution_time_hours"
@@ -221,17 +220,16 @@ def customer_breach_top(metrics: DataFrame, k: int = 10) -> DataFrame:
                                 "sla_breaches"), order, k)
 
 
-def category_satisfaction(rows: DataFrame,
-                          broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def category_satisfaction(rows: DataFrame) -> DataFrame:
     """Mean score per category and the summed per-customer breach column.
 
     ``customer_breach_sum`` adds a customer's breach total once for every ticket
     the customer has in the category, as a sum over processed rows of the
     repeated ``sla_breaches`` column does; it over-counts real breaches.
 
-    The sum is computed without touching ticket rows twice: tickets collapse to
-    (category, customer) pairs, customer totals come from those pairs, and the
-    pairs join to their customer's total.
+    Tickets collapse to (category, customer) pairs in one scan; a customer's
+    breach total is a window sum over its pairs, at most one per category, and
+    each pair contributes its ticket count times that total.
     """
     pairs = rows.groupBy("issue_category", "customer_id").agg(
         F.count(F.lit(1)).alias("n"),
@@ -239,11 +237,11 @@ def category_satisfaction(rows: DataFrame,
         F.sum(SCORE).alias("score_sum"),
         F.count(SCORE).alias("score_n"),
     )
-    totals = pairs.groupBy("customer_id").agg(F.sum("b").alias("customer_breaches"))
-    joined = pairs.join(broadcast_if_small(totals, broadcast_rows), "customer_id", "inner")
-    return joined.groupBy("issue_category").agg(
+    customer_total = F.sum("b").over(Window.partitionBy("customer_id"))
+    weighted = pairs.withColumn("weighted", F.col("n") * customer_total)
+    return weighted.groupBy("issue_category").agg(
         F.try_divide(F.sum("score_sum").cast("double"), F.sum("score_n")).alias("avg_satisfaction"),
-        F.sum(F.col("n") * F.col("customer_breaches")).cast("bigint").alias("customer_breach_sum"),
+        F.sum("weighted").cast("bigint").alias("customer_breach_sum"),
     )
 
 

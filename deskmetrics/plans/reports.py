@@ -4,9 +4,9 @@ Each report stacks several small tables into one long table of
 (section, key, measure, value) rows. Rather than scanning the tickets once per
 section, every report first rolls the tickets up once into a base table keyed
 by the few columns its sections group on, with counts and sums as measures.
-Each section then re-aggregates that base table, which has at most one row per
-distinct key combination, and Spark reuses the single shuffle of the base
-roll-up across all sections.
+The base table, which has at most one row per distinct key combination, is
+computed once (checkpointed) and every section re-aggregates it, so the
+tickets are scanned once per report however many sections it has.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from deskmetrics.functions import sla
 from deskmetrics.functions.timeparts import whole_hours
 from deskmetrics.operators.filters import filter_priorities
+from deskmetrics.operators.materialize import computed_once
 from deskmetrics.operators.ranking import asc_last, top_k
 from deskmetrics.operators.rollups import (
     HOURS,
@@ -36,13 +37,13 @@ _N = "n"
 
 def _base(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Counts and sums per combination of ``keys``, the input of every section."""
-    return rows.groupBy(*keys).agg(
+    return computed_once(rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias(_N),
         F.sum(HOURS).alias("h_sum"),
         F.count(HOURS).alias("h_n"),
         F.sum(SCORE).alias("s_sum"),
         F.count(SCORE).alias("s_n"),
-    )
+    ))
 
 
 def _total() -> Column:
@@ -185,12 +186,12 @@ def raw_summary(raw: DataFrame) -> DataFrame:
     """Row count, counts per category and priority, mean whole hours per priority."""
     resolved = F.col("resolution_date").isNotNull()
     hours = F.when(resolved, whole_hours("creation_date", "resolution_date"))
-    base = raw.groupBy("issue_category", "priority").agg(
+    base = computed_once(raw.groupBy("issue_category", "priority").agg(
         F.count(F.lit(1)).alias(_N),
         F.sum(hours).alias("w_sum"),
         F.count(hours).alias("w_n"),
         F.count_if(resolved).alias("resolved_n"),
-    )
+    ))
     sections = [
         Section("ticket_count", base.agg(F.coalesce(_total(), F.lit(0).cast("bigint")).alias("count")),
                 None, ("count",)),
