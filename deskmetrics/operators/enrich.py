@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from deskmetrics.functions import sla
 from deskmetrics.functions.timeparts import resolution_hours, utc_hour, utc_weekday
 from deskmetrics.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from deskmetrics.operators.materialize import computed_once
 from deskmetrics.sources.schema import (
     CUSTOMER_COLUMNS,
     DERIVED_COLUMNS,
@@ -86,11 +87,15 @@ def attach_customer_metrics(judged: DataFrame, metrics: DataFrame,
                             broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Inner-join tickets to their customer's figures, in processed column order.
 
-    The metrics side has one row per customer. It is broadcast when a bounded
-    count shows it small, so the ticket side is never shuffled; beyond that
-    it is a shuffle join whose skewed partitions adaptive execution splits.
+    The metrics side has one row per customer. It is computed once (so the
+    size check and the join read the same stored rows) and broadcast when a
+    bounded count shows it small, so the ticket side is never shuffled; beyond
+    that it is a shuffle join whose skewed partitions adaptive execution splits.
+    With ``broadcast_rows=None`` the choice is left to the planner.
     """
-    side = broadcast_if_small(metrics.select("customer_id", *CUSTOMER_COLUMNS), broadcast_rows)
+    side = metrics.select("customer_id", *CUSTOMER_COLUMNS)
+    if broadcast_rows is not None:
+        side = broadcast_if_small(computed_once(side), broadcast_rows)
     extra = [c for c in judged.columns if c not in PROCESSED_COLUMNS]
     return judged.join(side, "customer_id", "inner").select(*PROCESSED_COLUMNS, *extra)
 

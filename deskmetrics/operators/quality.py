@@ -74,3 +74,43 @@ def customer_report(accounts: DataFrame, metrics: DataFrame) -> DataFrame:
         F.coalesce("sla_breaches", F.lit(0).cast("bigint")).alias("sla_breaches"),
         "avg_satisfaction",
     )
+
+
+def account_breach_rates(rows: DataFrame, accounts: DataFrame, by: str) -> DataFrame:
+    """Tickets, breaches, breach rate and mean score per account attribute ``by``.
+
+    Tickets roll up per customer first (a busy customer becomes one row), then
+    join their account one-to-one; customers without an account and accounts
+    with a NULL attribute form the NULL group. Attribute values are exact text.
+    """
+    per_customer = rows.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(sla.is_breached()).alias("b"),
+        F.sum("satisfaction_score").alias("score_sum"),
+        F.count("satisfaction_score").alias("score_n"),
+    )
+    joined = per_customer.join(accounts.select("customer_id", by), "customer_id", "left")
+    return joined.groupBy(by).agg(
+        F.sum("n").alias("total_tickets"),
+        F.sum("b").alias("sla_breaches"),
+        F.try_divide(F.sum("b").cast("double") * F.lit(100.0), F.sum("n").cast("double"))
+        .alias("breach_rate"),
+        F.try_divide(F.sum("score_sum").cast("double"), F.sum("score_n")).alias("avg_satisfaction"),
+    )
+
+
+def landing_delays(raw: DataFrame) -> DataFrame:
+    """Raw rows per whole days between a ticket's last change and its landing.
+
+    The last change is the resolution time, or the creation time while open;
+    rows with neither form the NULL group. ``share_pct`` is each delay's
+    percentage of all rows. A streaming job's lateness allowance should cover
+    the delays that matter.
+    """
+    changed = F.coalesce("resolution_date", "creation_date")
+    delta = F.unix_micros("loaded_at") - F.unix_micros(changed)
+    days = ((delta - F.pmod(delta, F.lit(86_400_000_000))) / F.lit(86_400_000_000)).cast("int")
+    counts = raw.groupBy(days.alias("delay_days")).agg(F.count(F.lit(1)).alias("rows"))
+    total = counts.agg(F.sum("rows")).scalar()
+    return counts.withColumn(
+        "share_pct", F.try_divide(F.col("rows").cast("double") * F.lit(100.0), total.cast("double")))

@@ -267,3 +267,19 @@ def upsert_processed_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = raw.agg(F.percentile_approx(F.unix_micros("loaded_at"), 0.5).alias("t")).first()["t"]
     root = fresh_folder(spark, "upsert")
     return upsert.build_then_merge(spark, raw, cut, root)
+
+
+# Account attributes and landing behaviour.
+
+def plan_breach_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.account_breach_rates(_judged(spark, tables_dir),
+                                        tables.accounts(spark, tables_dir), "support_plan")
+
+
+def region_breach_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.account_breach_rates(_judged(spark, tables_dir),
+                                        tables.accounts(spark, tables_dir), "region")
+
+
+def landing_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.landing_delays(_raw(spark, tables_dir))

@@ -54,38 +54,37 @@ class CurrentStateTable:
         except AnalysisException:
             return None
 
-    def version(self) -> int | None:
-        """The newest committed version, or None before the first merge."""
-        commits = self._commits()
-        if commits is None:
-            return None
-        return commits.agg(F.max("version")).first()[0]
-
-    def applied(self, batch_id: str) -> bool:
+    def _status(self, batch_id: str | None = None) -> tuple[int | None, bool]:
+        """The newest committed version and whether ``batch_id`` was committed, in one pass."""
         commits = self._commits()
         if commits is None:
-            return False
-        return commits.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+            return None, False
+        seen = F.max(F.when(F.col("batch_id") == F.lit(batch_id), F.lit(True)))
+        newest, applied = commits.agg(F.max("version"), seen).first()
+        return newest, bool(applied)
 
-    def state(self) -> DataFrame | None:
-        v = self.version()
-        return None if v is None else self.spark.read.parquet(self._path("state", v))
+    def version(self) -> int | None:
+        """The newest committed version, or None before the first merge."""
+        return self._status()[0]
 
-    def processed(self) -> DataFrame:
-        """The committed processed tickets (sixteen columns); empty before any merge."""
-        v = self.version()
+    def processed(self, version: int | None = None) -> DataFrame:
+        """The processed tickets of a committed version (default newest); empty before any merge."""
+        v = self.version() if version is None else version
         if v is None:
             return self.spark.createDataFrame([], PROCESSED_SCHEMA)
         return self.spark.read.parquet(self._path("processed", v)).select(*PROCESSED_COLUMNS)
 
     def merge(self, new_rows: DataFrame, batch_id: str) -> int:
         """Merge raw rows as batch ``batch_id``; returns the committed version."""
-        current = self.version()
-        if current is not None and self.applied(batch_id):
+        current, applied = self._status(batch_id)
+        if applied:
             return current
         incoming = check_raw(new_rows)
-        previous = self.state()
-        candidates = incoming if previous is None else previous.select(*RAW_COLUMNS).unionByName(incoming)
+        if current is None:
+            candidates = incoming
+        else:
+            previous = self.spark.read.parquet(self._path("state", current))
+            candidates = previous.select(*RAW_COLUMNS).unionByName(incoming)
         target = 0 if current is None else current + 1
         state_path = self._path("state", target)
         latest_versions(candidates).write.mode("overwrite").parquet(state_path)
@@ -107,8 +106,8 @@ def build_then_merge(spark: SparkSession, raw: DataFrame, cut_micros: int | None
     table = CurrentStateTable(spark, root)
     landed = F.unix_micros("loaded_at")
     if cut_micros is None:
-        table.merge(raw, "all")
+        version = table.merge(raw, "all")
     else:
         table.merge(raw.where(landed <= F.lit(int(cut_micros))), f"upto-{cut_micros}")
-        table.merge(raw.where(landed > F.lit(int(cut_micros))), f"after-{cut_micros}")
-    return table.processed()
+        version = table.merge(raw.where(landed > F.lit(int(cut_micros))), f"after-{cut_micros}")
+    return table.processed(version)

@@ -24,7 +24,8 @@ LAZY = ["scan_tickets", "enrich_tickets", "customer_metrics", "daily_metrics", "
         "filtered_report", "latest_ticket_versions", "distinct_raw_tickets",
         "duplicate_ticket_ids", "unknown_customer_tickets", "customer_report",
         "sla_status_with_policy", "sampled_breach_by_priority", "approx_resolution_quantiles",
-        "approx_daily_customers", "category_counts_ranked", "sla_counts_ordered"]
+        "approx_daily_customers", "category_counts_ranked", "sla_counts_ordered",
+        "plan_breach_rates", "region_breach_rates", "landing_delays"]
 
 
 def plan(df) -> str:
