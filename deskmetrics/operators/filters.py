@@ -21,6 +21,11 @@ def resolved_tickets(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("resolution_time_hours").isNotNull())
 
 
+def raw_resolved_tickets(raw: DataFrame) -> DataFrame:
+    """Raw tickets carrying a resolution date, whatever their status."""
+    return raw.where(F.col("resolution_date").isNotNull())
+
+
 def rated_tickets(rows: DataFrame) -> DataFrame:
     """Tickets with any satisfaction score."""
     return rows.where(F.col("satisfaction_score").isNotNull())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from deskmetrics.functions import sla
 from deskmetrics.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from deskmetrics.operators.materialize import computed_once
 
 
 def _rules() -> list[tuple[str, object]]:
@@ -53,10 +54,19 @@ def anomaly_counts(anomalies: DataFrame) -> DataFrame:
 
 def unknown_customer_tickets(rows: DataFrame, accounts: DataFrame,
                              broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Processed tickets whose customer id matches no account exactly."""
-    known = broadcast_if_small(accounts.select("customer_id"), broadcast_rows)
+    """Processed tickets whose customer id matches no account exactly.
+
+    The unknown ids are found first, from the distinct ticket customers (a
+    customer filing many tickets is one row) against the account list. That
+    set is small, so after a bounded size check it is broadcast and the ticket
+    rows are filtered where they are read, without being shuffled.
+    """
+    customers = rows.select("customer_id").distinct()
+    unknown = customers.join(accounts.select("customer_id"), "customer_id", "left_anti")
+    if broadcast_rows is not None:
+        unknown = broadcast_if_small(computed_once(unknown), broadcast_rows)
     return (rows.select("ticket_id", "customer_id")
-            .join(known, "customer_id", "left_anti")
+            .join(unknown, "customer_id", "left_semi")
             .select("ticket_id", "customer_id"))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from deskmetrics.functions import sla
 from deskmetrics.functions.timeparts import utc_day_label, whole_hours
+from deskmetrics.operators.filters import raw_resolved_tickets
 from deskmetrics.operators.ranking import asc_last, desc_last, top_k, with_position
 
 HOURS = "resolution_time_hours"
@@ -255,7 +256,7 @@ def ticket_count(raw: DataFrame) -> DataFrame:
 
 def resolution_whole_hours(raw: DataFrame) -> DataFrame:
     """Raw resolved tickets projected to priority and complete hours to resolve."""
-    return (raw.where(F.col("resolution_date").isNotNull())
+    return (raw_resolved_tickets(raw)
             .select("ticket_id", "priority",
                     whole_hours("creation_date", "resolution_date").alias("resolution_hours")))
 

@@ -46,3 +46,15 @@ def long_rows(section: Section) -> DataFrame:
 def stack(sections: list[Section]) -> DataFrame:
     """All sections' long rows in one table."""
     return reduce(DataFrame.unionAll, [long_rows(s) for s in sections])
+
+
+def rounded(df: DataFrame, places: int = 2) -> DataFrame:
+    """Every floating-point column rounded half up to ``places`` decimals, for display.
+
+    Stored and returned figures stay unrounded; round only what a person reads.
+    """
+    return df.select(*[
+        F.round(F.col(f.name), places).alias(f.name) if f.dataType.typeName() in ("double", "float")
+        else F.col(f.name)
+        for f in df.schema.fields
+    ])
