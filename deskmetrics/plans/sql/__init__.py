@@ -28,7 +28,12 @@ def names() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """Complete DuckDB SQL for query ``name``, shared expressions included."""
-    body = _read(name)
+    return compose(_read(name))
+
+
+def compose(body: str) -> str:
+    """``body`` (which may use the shared expressions) as complete DuckDB SQL."""
+    body = body.strip().rstrip(";")
     shared = ",\n".join(f"{cte} AS (\n{_read('_' + cte)}\n)" for cte in _SHARED)
     if body[:4].upper() == "WITH":
         return f"WITH {shared},\n{body[4:].lstrip()}"
