@@ -87,11 +87,14 @@ def attach_customer_metrics(judged: DataFrame, metrics: DataFrame,
                             broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Inner-join tickets to their customer's figures, in processed column order.
 
-    The metrics side has one row per customer. It is computed once (so the
-    size check and the join read the same stored rows) and broadcast when a
-    bounded count shows it small, so the ticket side is never shuffled; beyond
-    that it is a shuffle join whose skewed partitions adaptive execution splits.
-    With ``broadcast_rows=None`` the choice is left to the planner.
+    The metrics side has one row per customer. It is stored once, so the size
+    check and the join read the same rows, and broadcast when a bounded count
+    shows it small: the ticket side is then never shuffled. Beyond the bound
+    it is a sort-merge join of two shuffles, where adaptive execution splits
+    the partition of a customer filing a large share of the tickets.
+    With ``broadcast_rows=None`` nothing is stored or checked and the choice is
+    left to the planner; the join then reads the roll-up's own shuffle, which
+    adaptive execution does not split.
     """
     side = metrics.select("customer_id", *CUSTOMER_COLUMNS)
     if broadcast_rows is not None:

@@ -18,18 +18,18 @@ TIE_ORDER = ["status", "issue_category", "priority", "customer_id", "description
              "creation_date", "resolution_date", "satisfaction_score"]
 
 
-def _version_key(columns: list[str]) -> Column:
-    """A struct whose minimum is the current version.
+def _version_key(columns: list[str], key: str) -> Column:
+    """A struct whose minimum is the current version, holding every column once.
 
     The newest ``loaded_at`` comes first (negated epoch microseconds), then the
     tie columns ascending with NULLs last (a NULL flag sorts before the value),
-    then every remaining column, so the minimum names exactly one row.
+    then the remaining columns, so the minimum names exactly one row.
     """
     fields = [(-F.unix_micros("loaded_at")).alias("k_loaded")]
-    for i, c in enumerate(TIE_ORDER):
-        fields.append(F.col(c).isNull().alias(f"k{i}_null"))
-        fields.append(F.col(c).alias(f"k{i}"))
-    fields.append(F.struct(*[F.col(c) for c in columns]).alias("row"))
+    for c in TIE_ORDER:
+        fields.append(F.col(c).isNull().alias(f"{c}__null"))
+        fields.append(F.col(c))
+    fields += [F.col(c) for c in columns if c not in TIE_ORDER and c != key]
     return F.struct(*fields)
 
 
@@ -39,8 +39,8 @@ def latest_versions(raw: DataFrame, key: str = "ticket_id") -> DataFrame:
     Columns and values are unchanged; identical rows collapse to one.
     """
     columns = raw.columns
-    best = raw.groupBy(key).agg(F.min(_version_key(columns)).alias("best"))
-    return best.select(*[F.col(f"best.row.{c}").alias(c) for c in columns])
+    best = raw.groupBy(key).agg(F.min(_version_key(columns, key)).alias("best"))
+    return best.select(*[F.col(key) if c == key else F.col(f"best.{c}").alias(c) for c in columns])
 
 
 def distinct_rows(raw: DataFrame) -> DataFrame:

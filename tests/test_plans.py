@@ -78,5 +78,6 @@ def test_analysis_report_scans_processed_tickets_once(spark, sf001, tmp_path):
     processed = etl.run_etl(spark, f"{sf001}/support_tickets.parquet", str(tmp_path / "out"))
     assert processed.count() > 0
     text = plan(etl.run_analysis(spark, str(tmp_path / "out" / "processed_tickets")))
-    # The one scan happened while the base roll-up was computed; the report reads that.
-    assert text.count("Scan parquet") == 0
+    # The one scan of the tickets computed the stored base roll-up; every section reads that.
+    locations = [line for line in text.splitlines() if line.startswith("Location")]
+    assert locations and not any("processed_tickets" in line for line in locations)
