@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from deskmetrics.functions import sla
 from deskmetrics.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from deskmetrics.operators.materialize import computed_once
+from deskmetrics.operators.rollups import share_of_total
 
 
 def _rules() -> list[tuple[str, object]]:
@@ -121,6 +122,38 @@ def landing_delays(raw: DataFrame) -> DataFrame:
     delta = F.unix_micros("loaded_at") - F.unix_micros(changed)
     days = ((delta - F.pmod(delta, F.lit(86_400_000_000))) / F.lit(86_400_000_000)).cast("int")
     counts = raw.groupBy(days.alias("delay_days")).agg(F.count(F.lit(1)).alias("rows"))
-    total = counts.agg(F.sum("rows")).scalar()
-    return counts.withColumn(
-        "share_pct", F.try_divide(F.col("rows").cast("double") * F.lit(100.0), total.cast("double")))
+    return share_of_total(counts, "rows")
+
+
+# Age bands of open tickets in hours, lower bound inclusive: the SLA targets
+# split the bands.
+AGE_BANDS = (("0-4h", 0), ("4-8h", 4), ("8-24h", 8), ("24-48h", 24), ("48h+", 48))
+
+
+def open_ticket_backlog(current: DataFrame, policy=None) -> DataFrame:
+    """Open tickets per priority and age band as of the latest landing, and how many are past target.
+
+    ``current`` holds one current version per ticket (see
+    :func:`~deskmetrics.operators.versions.latest_versions`). A ticket is open
+    when its status is neither Resolved nor Closed (NULL included) and it has
+    a customer. Its age is measured in whole epoch seconds from creation to
+    the latest ``loaded_at`` of the table; a ticket without a creation time has
+    a NULL band. ``past_target`` counts open tickets older than their
+    priority's target.
+    """
+    as_of = current.agg(F.max("loaded_at")).scalar()
+    resolved = F.coalesce(F.col("status").isin(list(sla.RESOLVED_STATUSES)), F.lit(False))
+    open_rows = current.where(F.col("customer_id").isNotNull() & ~resolved)
+    age = (F.unix_seconds(as_of) - F.unix_seconds("creation_date")) / F.lit(3600)
+    band = None
+    for label, low in reversed(AGE_BANDS):
+        band = (F.when(age >= low, F.lit(label)) if band is None
+                else band.when(age >= low, F.lit(label)))
+    band = band.otherwise(F.lit(AGE_BANDS[0][0]))
+    target = sla.target_hours("priority", policy)
+    return (open_rows
+            .select("priority", F.when(age.isNotNull(), band).alias("age_band"),
+                    (age > target).alias("past"))
+            .groupBy("priority", "age_band")
+            .agg(F.count(F.lit(1)).alias("open_tickets"),
+                 F.count_if(F.coalesce("past", F.lit(False))).alias("past_target")))

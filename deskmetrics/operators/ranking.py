@@ -69,3 +69,18 @@ def top_k(df: DataFrame, order: list[Column], k: int, name: str = "position") ->
     # At most k rows remain, so one ordered window over them is bounded.
     position = F.row_number().over(Window.orderBy(*order)).cast("int")
     return limited.select(position.alias(name), *[F.col(c) for c in df.columns])
+
+
+def categories_ascending(counts: DataFrame) -> DataFrame:
+    """Category counts sorted smallest first, ties by category with NULL last."""
+    return counts.orderBy(F.col("count").asc(), asc_last("issue_category"))
+
+
+def counts_descending(counts: DataFrame, key: str) -> DataFrame:
+    """Group counts sorted largest first, ties by ``key`` with NULL last."""
+    return counts.orderBy(desc_last("count"), asc_last(key))
+
+
+def order_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Rows sorted by ``key`` in code-point order, NULL last."""
+    return df.orderBy(asc_last(key))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from deskmetrics.functions import sla
 from deskmetrics.functions.timeparts import utc_day_label, whole_hours
 from deskmetrics.operators.filters import raw_resolved_tickets
+from deskmetrics.operators.materialize import computed_once
 from deskmetrics.operators.ranking import asc_last, desc_last, top_k, with_position
 
 HOURS = "resolution_time_hours"
@@ -108,10 +109,12 @@ def share_of_total(counts: DataFrame, count_col: str = "count",
                    name: str = "share_pct") -> DataFrame:
     """Add each group's percentage of the summed counts.
 
-    The total is a scalar subquery over the grouped rows, computed once.
+    The grouped rows are stored once, so the total (a scalar subquery) and the
+    groups read the same small table and the tickets are scanned once.
     """
-    total = counts.agg(F.sum(count_col)).scalar()
-    return counts.withColumn(name, percent(F.col(count_col), total))
+    stored = computed_once(counts)
+    total = stored.agg(F.sum(count_col)).scalar()
+    return stored.withColumn(name, percent(F.col(count_col), total))
 
 
 def priority_share(rows: DataFrame) -> DataFrame:
@@ -143,6 +146,21 @@ def headline_kpis(rows: DataFrame) -> DataFrame:
     )
 
 
+def avg_resolution(rows: DataFrame) -> DataFrame:
+    """One row: mean resolution hours over tickets with a duration (NULL if none)."""
+    return rows.agg(F.avg(HOURS).alias("avg_resolution_hours"))
+
+
+def breach_rate(rows: DataFrame) -> DataFrame:
+    """One row: breached tickets as a percentage of all tickets (NULL on no tickets)."""
+    return rows.agg(percent(breaches(), F.count(F.lit(1))).alias("sla_breach_rate"))
+
+
+def avg_satisfaction(rows: DataFrame) -> DataFrame:
+    """One row: mean satisfaction score over scored tickets (NULL if none)."""
+    return rows.agg(F.avg(SCORE).alias("avg_satisfaction"))
+
+
 def resolution_by_priority(rows: DataFrame) -> DataFrame:
     """Mean hours per priority over tickets with a duration; others get no row."""
     return (rows.where(F.col(HOURS).isNotNull())

@@ -283,3 +283,7 @@ def region_breach_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.landing_delays(_raw(spark, tables_dir))
+
+
+def open_ticket_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.open_ticket_backlog(versions.latest_versions(_raw(spark, tables_dir)))

@@ -25,7 +25,7 @@ LAZY = ["scan_tickets", "enrich_tickets", "customer_metrics", "daily_metrics", "
         "duplicate_ticket_ids", "unknown_customer_tickets", "customer_report",
         "sla_status_with_policy", "sampled_breach_by_priority", "approx_resolution_quantiles",
         "approx_daily_customers", "category_counts_ranked", "sla_counts_ordered",
-        "plan_breach_rates", "region_breach_rates", "landing_delays"]
+        "plan_breach_rates", "region_breach_rates", "landing_delays", "open_ticket_backlog"]
 
 
 def plan(df) -> str:
