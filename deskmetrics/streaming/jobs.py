@@ -16,6 +16,9 @@ folder, so a stopped job restarts where it left off.
 * Current ticket versions keep each micro-batch's newest version per ticket;
   readers resolve the newest version over all batches (merge on read), so a
   version landing after a newer one never replaces it.
+* A compaction job (:func:`compact_rollup`, :func:`compact_latest_versions`)
+  stores the current content, so reads cost the current state plus the
+  batches since the last compaction rather than the whole history.
 * Processed tickets are the judged rows (an append sink) joined at read time
   to the per-customer roll-up, so a ticket's per-customer figures always cover
   every ticket of its customer seen so far.
@@ -34,7 +37,14 @@ from deskmetrics.functions import sla
 from deskmetrics.operators import enrich, rollups
 from deskmetrics.operators.versions import latest_versions
 from deskmetrics.sources.schema import RAW_COLUMNS, RAW_SCHEMA
-from deskmetrics.streaming.sinks import BATCH, BatchFolderSink, read_batches, read_latest_per_key
+from deskmetrics.streaming.sinks import (
+    BATCH,
+    BatchFolderSink,
+    compact,
+    newest_per_key,
+    read_current,
+    read_latest_per_key,
+)
 from deskmetrics.streaming.source import ticket_stream
 
 Rollup = Callable[[DataFrame], DataFrame]
@@ -88,6 +98,12 @@ def read_rollup(spark: SparkSession, name: str, sink_path: str) -> DataFrame:
     return read_latest_per_key(spark, sink_path, _output_schema(spark, rollup), keys)
 
 
+def compact_rollup(spark: SparkSession, name: str, sink_path: str) -> int | None:
+    """Store roll-up ``name``'s current content so later reads skip older batches."""
+    rollup, keys = ROLLUPS[name]
+    return compact(spark, sink_path, _output_schema(spark, rollup), newest_per_key(keys))
+
+
 # Breach alerts.
 
 def start_breach_alerts(spark: SparkSession, landing_path: str, sink_path: str,
@@ -144,10 +160,18 @@ def start_latest_versions(spark: SparkSession, landing_path: str, sink_path: str
     return _start(writer, checkpoint, trigger)
 
 
+def _newest_versions(rows: DataFrame) -> DataFrame:
+    return latest_versions(rows.select(*RAW_COLUMNS, BATCH))
+
+
 def read_latest_versions(spark: SparkSession, sink_path: str) -> DataFrame:
-    """The current version of every ticket over all stored batches."""
-    stored = read_batches(spark, sink_path, RAW_SCHEMA).drop(BATCH)
-    return latest_versions(stored.select(*RAW_COLUMNS))
+    """The current version of every ticket over the stored (and compacted) batches."""
+    return read_current(spark, sink_path, RAW_SCHEMA, _newest_versions).select(*RAW_COLUMNS)
+
+
+def compact_latest_versions(spark: SparkSession, sink_path: str) -> int | None:
+    """Store the current versions so later reads skip older batches."""
+    return compact(spark, sink_path, RAW_SCHEMA, _newest_versions)
 
 
 # Processed tickets.

@@ -43,13 +43,80 @@ class BatchFolderSink:
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Every row of every stored batch, with its ``batch_id``; empty before the first."""
-    full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType(), False)])
+    full = _with_batch(schema)
     try:
         return spark.read.schema(full).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], full)
 
 
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(BATCH, T.LongType(), False)])
+
+
+_COMMITS = T.StructType([T.StructField("upto", T.LongType(), False)])
+
+
+def _compacted_upto(spark: SparkSession, path: str) -> int | None:
+    try:
+        return spark.read.schema(_COMMITS).parquet(f"{path}/_compacted/commits") \
+            .agg(F.max("upto")).first()[0]
+    except AnalysisException:
+        return None
+
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType,
+                 resolve: Callable[[DataFrame], DataFrame],
+                 through: int | None = None) -> DataFrame:
+    """The current content of a batch folder sink, as ``resolve`` defines it.
+
+    ``resolve`` maps stored rows (with ``batch_id``) to current rows (with
+    ``batch_id``). When the sink was compacted, the rows read are the newest
+    compacted state plus the batches after it; the partition filter on
+    ``batch_id`` keeps older batch folders from being read. ``through`` limits
+    the batches read to those up to that id.
+    """
+    rows = read_batches(spark, path, schema)
+    if through is not None:
+        rows = rows.where(F.col(BATCH) <= F.lit(through))
+    upto = _compacted_upto(spark, path)
+    if upto is not None:
+        base = spark.read.schema(_with_batch(schema)).parquet(f"{path}/_compacted/upto={upto}")
+        rows = base.unionByName(rows.where(F.col(BATCH) > F.lit(upto)))
+    return resolve(rows)
+
+
+def compact(spark: SparkSession, path: str, schema: T.StructType,
+            resolve: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Store the current content through the newest stored batch; returns that batch id.
+
+    Later reads start from the stored state, so their cost follows the size of
+    the current content and the batches since, not the whole history. The
+    state is written before its commit row, so a compaction stopped part-way
+    is never read; running it again rewrites it.
+    """
+    upto = read_batches(spark, path, schema).agg(F.max(BATCH)).first()[0]
+    if upto is None:
+        return None
+    current = read_current(spark, path, schema, resolve, through=upto)
+    current.write.mode("overwrite").parquet(f"{path}/_compacted/upto={upto}")
+    spark.createDataFrame([(int(upto),)], _COMMITS).coalesce(1) \
+        .write.mode("append").parquet(f"{path}/_compacted/commits")
+    return int(upto)
+
+
+def newest_per_key(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Resolver keeping, per key, the row of the newest batch (the whole newest batch without keys)."""
+    def resolve(rows: DataFrame) -> DataFrame:
+        if not keys:
+            return rows.where(F.col(BATCH) == rows.agg(F.max(BATCH)).scalar())
+        values = [c for c in rows.columns if c not in keys]
+        latest = rows.groupBy(*keys).agg(
+            F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH)).alias("latest"))
+        return latest.select(*keys, *[F.col(f"latest.{v}").alias(v) for v in values])
+    return resolve
+
+
 def read_latest_per_key(spark: SparkSession, path: str, schema: T.StructType,
                         keys: list[str]) -> DataFrame:
     """Per key, the row from the newest batch that wrote the key.
@@ -57,13 +124,5 @@ def read_latest_per_key(spark: SparkSession, path: str, schema: T.StructType,
     Keys are compared as grouping keys, so NULL is a key of its own. Without
     keys the whole newest batch is the result.
     """
-    stored = read_batches(spark, path, schema)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    if not keys:
-        newest = stored.agg(F.max(BATCH).alias("newest"))
-        return (stored.join(newest, stored[BATCH] == newest["newest"], "left_semi")
-                .select(*[f.name for f in schema.fields]))
-    latest = stored.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH)).alias("latest"))
-    return latest.select(*keys, *[F.col(f"latest.{v}").alias(v) for v in values]) \
-        .select(*[f.name for f in schema.fields])
+    current = read_current(spark, path, schema, newest_per_key(keys))
+    return current.select(*[f.name for f in schema.fields])

@@ -127,3 +127,24 @@ def test_incremental_etl_matches_full_rebuild_after_a_stop(spark, tmp_path):
     full = spark.createDataFrame(all_rows(), RAW_SCHEMA)
     daily = rollups.daily_metrics(enrich.enrich_tickets(full))
     assert stored("daily_metrics") == sorted(map(tuple, daily.collect()), key=repr)
+
+
+def test_compaction_keeps_content_and_later_batches_apply(spark, tmp_path):
+    landing, sink, ckpt = (str(tmp_path / n) for n in ("landing", "sink", "ckpt"))
+    land(spark, landing, FIRST)
+    land(spark, landing, SECOND)
+    jobs.await_all(jobs.start_latest_versions(spark, landing, sink, ckpt, max_files_per_trigger=1))
+    jobs.await_all(jobs.start_rollup(spark, "customer_metrics", landing, f"{sink}-c", f"{ckpt}-c",
+                                     max_files_per_trigger=1))
+    before = sorted(map(tuple, jobs.read_latest_versions(spark, sink).collect()))
+    assert jobs.compact_latest_versions(spark, sink) == 1
+    assert jobs.compact_rollup(spark, "customer_metrics", f"{sink}-c") == 1
+    assert sorted(map(tuple, jobs.read_latest_versions(spark, sink).collect())) == before
+    land(spark, landing, LATE)
+    jobs.await_all(jobs.start_latest_versions(spark, landing, sink, ckpt))
+    jobs.await_all(jobs.start_rollup(spark, "customer_metrics", landing, f"{sink}-c", f"{ckpt}-c"))
+    full = spark.createDataFrame(all_rows(), RAW_SCHEMA)
+    assert sorted(map(tuple, jobs.read_latest_versions(spark, sink).collect())) == sorted(
+        map(tuple, versions.latest_versions(full).collect()))
+    got = sorted(map(tuple, jobs.read_rollup(spark, "customer_metrics", f"{sink}-c").collect()))
+    assert got == sorted(map(tuple, enrich.customer_metrics(enrich.judged_tickets(full)).collect()))
