@@ -10,7 +10,7 @@ LIBRARY_QUERIES = [n for n in names() if hasattr(queries, n)]
 
 
 @pytest.mark.parametrize("name", LIBRARY_QUERIES)
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_query_matches_reference_sql(spark, data_root, name, folder):
     tables_dir = f"{data_root}/{folder}"
     actual = getattr(queries, name)(spark, tables_dir).toPandas()
