@@ -23,6 +23,7 @@ def t(s):
 
 LOADED = t("2024-02-01 00:00:00")
 
+# Hand-written tickets, made up for the test; each pins one processing rule.
 # (id, customer, category, priority, status, created, resolved, score,
 #  hours, whole hours, hour, weekday, verdict)
 EDGE = [
@@ -223,3 +224,14 @@ def test_synthetic_ticket_rules(spark):
     assert tuple(stats) == (0, 1, 5, 3600, 72 * 3600)
     rate = rollups.headline_kpis(enrich.judged_tickets(rows)).first().sla_breach_rate
     assert rate == pytest.approx(88.33, abs=0.6)
+
+
+def test_priority_selection(edge):
+    from deskmetrics.operators.filters import filter_priorities
+    rows = enrich.enrich_tickets(edge)
+    ids = lambda sel: sorted(r.ticket_id for r in filter_priorities(rows, sel).collect())
+    assert ids([]) == sorted(r.ticket_id for r in rows.collect())
+    assert ids([None]) == ["E09"]
+    assert ids(["critical"]) == ["E08"]
+    assert ids(["Critical", None]) == ["E01", "E02", "E09", "E12"]
+    assert ids(["Urgent"]) == []
