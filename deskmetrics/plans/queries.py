@@ -16,7 +16,9 @@ from deskmetrics.operators import approx, filters, quality, rollups, versions
 from deskmetrics.operators import enrich as processing
 from deskmetrics.operators import policy as policies
 from deskmetrics.plans import etl, reports, upsert
+from deskmetrics.operators.ranking import asc_last, desc_last, with_position
 from deskmetrics.sources import tables
+from deskmetrics.sources.schema import check_tickets
 from deskmetrics.sources.scratch import fresh_folder
 from deskmetrics.sources.sinks import write_parquet
 from deskmetrics.sources.tables import RAW_TICKETS, table_path
@@ -287,3 +289,94 @@ def landing_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def open_ticket_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.open_ticket_backlog(versions.latest_versions(_raw(spark, tables_dir)))
+
+
+# Single operators, each over the whole tables.
+
+def typed_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw tickets conformed to the fixed nine-column ticket schema."""
+    return check_tickets(_raw(spark, tables_dir))
+
+
+def write_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw tickets written twice to one place and read back: the second write replaces the first."""
+    path = fresh_folder(spark, "raw-copy")
+    raw = _raw(spark, tables_dir)
+    write_parquet(raw, path)
+    write_parquet(raw, path)
+    return tables.scan_raw(spark, path)
+
+
+def write_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three ETL outputs written under a new root; returns the processed tickets read back."""
+    return etl.write_outputs(_processed(spark, tables_dir), fresh_folder(spark, "outputs"))
+
+
+def scan_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed tickets written by the ETL, read back with their schema checked."""
+    root = fresh_folder(spark, "processed")
+    etl.run_etl(spark, table_path(tables_dir, RAW_TICKETS), root)
+    return tables.scan_processed(spark, f"{root}/processed_tickets")
+
+
+def _derived(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return processing.derive(_raw(spark, tables_dir))
+
+
+def resolution_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _derived(spark, tables_dir).select(
+        "ticket_id", "creation_date", "resolution_date", "resolution_time_hours")
+
+
+def creation_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _derived(spark, tables_dir).select("ticket_id", "creation_date", "creation_hour")
+
+
+def creation_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _derived(spark, tables_dir).select("ticket_id", "creation_date", "creation_day")
+
+
+def sla_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _derived(spark, tables_dir).select(
+        "ticket_id", "priority", "resolution_time_hours", "sla_status")
+
+
+def attach_customer_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    judged = _judged(spark, tables_dir)
+    return processing.attach_customer_metrics(judged, processing.customer_metrics(judged))
+
+
+def ticket_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    judged = _judged(spark, tables_dir)
+    processed = processing.attach_customer_metrics(judged, processing.customer_metrics(judged))
+    return reports.filtered_report(judged, processed, DEFAULT_SELECTION).detail
+
+
+def avg_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rollups.avg_resolution(_judged(spark, tables_dir))
+
+
+def breach_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rollups.breach_rate(_judged(spark, tables_dir))
+
+
+def avg_satisfaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rollups.avg_satisfaction(_judged(spark, tables_dir))
+
+
+def categories_ascending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category counts numbered smallest first, ties by category with NULL last."""
+    counts = rollups.category_counts(_judged(spark, tables_dir))
+    return with_position(counts, [F.col("count").asc(), asc_last("issue_category")])
+
+
+def counts_descending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Priority counts numbered largest first, ties by priority with NULL last."""
+    counts = rollups.priority_counts(_judged(spark, tables_dir))
+    return with_position(counts, [desc_last("count"), asc_last("priority")])
+
+
+def order_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The breach table numbered by priority name, NULL last."""
+    return with_position(rollups.breach_by_priority(_judged(spark, tables_dir)),
+                         [asc_last("priority")])

@@ -25,7 +25,10 @@ LAZY = ["scan_tickets", "enrich_tickets", "customer_metrics", "daily_metrics", "
         "duplicate_ticket_ids", "unknown_customer_tickets", "customer_report",
         "sla_status_with_policy", "sampled_breach_by_priority", "approx_resolution_quantiles",
         "approx_daily_customers", "category_counts_ranked", "sla_counts_ordered",
-        "plan_breach_rates", "region_breach_rates", "landing_delays", "open_ticket_backlog"]
+        "plan_breach_rates", "region_breach_rates", "landing_delays", "open_ticket_backlog",
+        "typed_tickets", "resolution_hours", "creation_hour", "creation_weekday", "sla_status",
+        "attach_customer_metrics", "ticket_detail", "avg_resolution", "breach_rate",
+        "avg_satisfaction", "categories_ascending", "counts_descending", "order_by_key"]
 
 
 def plan(df) -> str:
