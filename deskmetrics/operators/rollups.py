@@ -50,6 +50,28 @@ def ticket_measures() -> list[Column]:
     ]
 
 
+def partial_measures() -> list[Column]:
+    """Mergeable counts and sums behind the ticket measures, for roll-ups kept in parts."""
+    return [
+        F.count("ticket_id").alias("n"),
+        F.sum(HOURS).alias("h_sum"),
+        F.count(HOURS).alias("h_n"),
+        F.sum(SCORE).alias("s_sum"),
+        F.count(SCORE).alias("s_n"),
+        breaches().alias("b"),
+    ]
+
+
+def merged_measures() -> list[Column]:
+    """The four ticket measures from summed partial measures."""
+    return [
+        F.sum("n").cast("bigint").alias("total_tickets"),
+        F.try_divide(F.sum("h_sum"), F.sum("h_n")).alias("avg_resolution_time"),
+        F.try_divide(F.sum("s_sum").cast("double"), F.sum("s_n")).alias("avg_satisfaction"),
+        F.sum("b").cast("bigint").alias("sla_breaches"),
+    ]
+
+
 def daily_metrics(rows: DataFrame) -> DataFrame:
     """Per creation day: tickets, mean hours, mean score and breaches."""
     return rows.groupBy(day_label()).agg(*ticket_measures())

@@ -2,13 +2,20 @@
 
 Each run processes only the raw files that landed since the previous run. It
 is a Structured Streaming query with the available-now trigger over the
-landing folder: the query's checkpoint records which files were processed, and
-each micro-batch's judged rows (the per-ticket columns, which never change
-once computed) are stored under ``_state/tickets/batch_id=<n>``, replacing any
-partial attempt of the same batch. After the query catches up, the run
-publishes the three ETL outputs from the stored rows: per-customer figures are
-recomputed over all of a customer's tickets and the daily and category
-roll-ups are taken from the published processed tickets.
+landing folder: the query's checkpoint records which files were processed. For
+each micro-batch it stores, under ``_state/<part>/batch_id=<n>`` and replacing
+any partial attempt of the same batch:
+
+* ``tickets``: the judged rows (the per-ticket columns never change once
+  computed);
+* ``customers``, ``daily``, ``category``: mergeable counts and sums of the
+  batch per customer, creation day and category.
+
+After the query catches up, the run publishes the three ETL outputs. The
+per-customer, daily and category figures come from summing the stored parts,
+which are far smaller than the tickets; only the processed tickets themselves
+need one pass over the stored ticket rows, to join each to its customer's
+figures.
 
 A run stopped at any point and started again resumes from the checkpoint; no
 landed row is processed twice or skipped, and the published outputs always
@@ -18,20 +25,26 @@ equal a full ETL over every row landed so far.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from deskmetrics.operators.enrich import (
-    JUDGED_COLUMNS,
-    attach_customer_metrics,
-    customer_metrics,
-    judged_tickets,
-)
+from deskmetrics.operators import rollups
+from deskmetrics.operators.enrich import JUDGED_COLUMNS, attach_customer_metrics, judged_tickets
 from deskmetrics.operators.joins import DEFAULT_BROADCAST_ROWS
-from deskmetrics.plans.etl import write_outputs
 from deskmetrics.sources.schema import RAW_SCHEMA
+from deskmetrics.sources.sinks import CATEGORY, DAILY, PROCESSED, output_path, write_parquet
+from deskmetrics.sources.tables import scan_processed
 from deskmetrics.streaming.sinks import BATCH, BatchFolderSink, read_batches
 from deskmetrics.streaming.source import ticket_stream
 
 
+# Partial sums kept per batch, and the key each is grouped by.
+PARTS = {
+    "customers": lambda: F.col("customer_id"),
+    "daily": rollups.day_label,
+    "category": lambda: F.col("issue_category"),
+}
+
+
 class IncrementalEtl:
     """The ETL for raw tickets landing under ``landing_path``, output under ``output_root``."""
 
@@ -52,11 +65,24 @@ class IncrementalEtl:
     def checkpoint(self) -> str:
         return f"{self.root}/_state/checkpoint"
 
+    def _part(self, name: str) -> str:
+        return f"{self.root}/_state/{name}"
+
+    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            BatchFolderSink(self.state_path)(rows, batch_id)
+            for name, key in PARTS.items():
+                parts = rows.groupBy(key()).agg(*rollups.partial_measures())
+                BatchFolderSink(self._part(name))(parts, batch_id)
+        finally:
+            rows.unpersist()
+
     def catch_up(self) -> None:
-        """Judge and store every raw row landed since the last run."""
+        """Judge and store every raw row landed since the last run, with its partial sums."""
         stream = ticket_stream(self.spark, self.landing_path, self.max_files_per_trigger)
         query = (judged_tickets(stream).writeStream
-                 .foreachBatch(BatchFolderSink(self.state_path))
+                 .foreachBatch(self._store_batch)
                  .option("checkpointLocation", self.checkpoint)
                  .trigger(availableNow=True)
                  .start())
@@ -69,11 +95,24 @@ class IncrementalEtl:
         schema = judged_tickets(self.spark.createDataFrame([], RAW_SCHEMA)).schema
         return read_batches(self.spark, self.state_path, schema).drop(BATCH).select(*JUDGED_COLUMNS)
 
+    def merged(self, name: str) -> DataFrame:
+        """The four ticket measures per key of part ``name``, summed over all stored batches."""
+        key = PARTS[name]()
+        schema = judged_tickets(self.spark.createDataFrame([], RAW_SCHEMA)).groupBy(key) \
+            .agg(*rollups.partial_measures()).schema
+        stored = read_batches(self.spark, self._part(name), schema).drop(BATCH)
+        return stored.groupBy(stored.columns[0]).agg(*rollups.merged_measures())
+
     def publish(self) -> DataFrame:
-        """Write processed tickets and roll-ups over all stored rows; return the processed tickets."""
-        rows = self.judged()
-        processed = attach_customer_metrics(rows, customer_metrics(rows), self.broadcast_rows)
-        return write_outputs(processed, self.root)
+        """Write processed tickets, then the daily and category roll-ups; return the processed tickets."""
+        customers = self.merged("customers").select(
+            "customer_id", "total_tickets", "avg_satisfaction", "sla_breaches")
+        processed = attach_customer_metrics(self.judged(), customers, self.broadcast_rows)
+        processed_path = output_path(self.root, PROCESSED)
+        write_parquet(processed, processed_path)
+        write_parquet(self.merged("daily"), output_path(self.root, DAILY))
+        write_parquet(self.merged("category"), output_path(self.root, CATEGORY))
+        return scan_processed(self.spark, processed_path)
 
     def run(self) -> DataFrame:
         """One run: catch up with the landing folder, then publish the outputs."""
