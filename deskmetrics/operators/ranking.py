@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskmetrics.operators.materialize import computed_once, shared_folder
+from deskmetrics.operators.materialize import computed_once
 
 _PART = "__part"
 _ROW = "__row"
@@ -36,12 +36,10 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     """Add ``name`` = 1, 2, ... following ``order``, which must be a total order.
 
     The position column comes first. ``partitions`` defaults to the session's
-    shuffle partition count. Without a shared folder the rows are numbered
-    by one ordered window instead, which is exact but runs in a single task.
+    shuffle partition count. Without a shared folder the tagged rows are cached
+    instead of stored; a lost cache block is recomputed from the same range
+    shuffle, whose bounds are fixed once, so the numbering stays consistent.
     """
-    if shared_folder(df) is None:
-        position = F.row_number().over(Window.orderBy(*order)).cast("int")
-        return df.select(position.alias(name), *[F.col(c) for c in df.columns])
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)

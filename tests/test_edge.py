@@ -235,3 +235,12 @@ def test_priority_selection(edge):
     assert ids(["critical"]) == ["E08"]
     assert ids(["Critical", None]) == ["E01", "E02", "E09", "E12"]
     assert ids(["Urgent"]) == []
+
+
+def test_positions_without_a_shared_folder(spark, monkeypatch):
+    from deskmetrics.operators import materialize
+    monkeypatch.setattr(materialize, "shared_folder", lambda df: None)
+    df = spark.range(0, 3000).select((F.col("id") * 7919 % 3000).alias("v"))
+    ranked = with_position(df, [F.col("v").asc()], partitions=7)
+    assert [(r.position, r.v) for r in ranked.orderBy("position").collect()] == [
+        (i + 1, i) for i in range(3000)]
