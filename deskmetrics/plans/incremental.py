@@ -8,8 +8,9 @@ any partial attempt of the same batch:
 
 * ``tickets``: the judged rows (the per-ticket columns never change once
   computed);
-* ``customers``, ``daily``, ``category``: mergeable counts and sums of the
-  batch per customer, creation day and category.
+* ``parts``: mergeable counts and sums of the batch per customer, per creation
+  day and per category, computed in one grouping-sets aggregation and told
+  apart by their grouping id.
 
 After the query catches up, the run publishes the three ETL outputs. The
 per-customer, daily and category figures come from summing the stored parts,
@@ -37,12 +38,11 @@ from deskmetrics.streaming.sinks import BATCH, BatchFolderSink, read_batches
 from deskmetrics.streaming.source import ticket_stream
 
 
-# Partial sums kept per batch, and the key each is grouped by.
-PARTS = {
-    "customers": lambda: F.col("customer_id"),
-    "daily": rollups.day_label,
-    "category": lambda: F.col("issue_category"),
-}
+# Partial sums kept per batch: the key of each and its grouping id among
+# (customer_id, date, issue_category), where a set bit marks a column left out.
+PART_KEYS = ("customer_id", "date", "issue_category")
+PARTS = {"customers": ("customer_id", 0b011), "daily": ("date", 0b101),
+         "category": ("issue_category", 0b110)}
 
 
 class IncrementalEtl:
@@ -65,16 +65,22 @@ class IncrementalEtl:
     def checkpoint(self) -> str:
         return f"{self.root}/_state/checkpoint"
 
-    def _part(self, name: str) -> str:
-        return f"{self.root}/_state/{name}"
+    @property
+    def parts_path(self) -> str:
+        return f"{self.root}/_state/parts"
+
+    @staticmethod
+    def _parts(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("date", rollups.day_label())
+        sets = [[key] for key, _ in PARTS.values()]
+        return keyed.groupingSets(sets, *PART_KEYS).agg(
+            F.grouping_id().alias("gid"), *rollups.partial_measures())
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         try:
             BatchFolderSink(self.state_path)(rows, batch_id)
-            for name, key in PARTS.items():
-                parts = rows.groupBy(key()).agg(*rollups.partial_measures())
-                BatchFolderSink(self._part(name))(parts, batch_id)
+            BatchFolderSink(self.parts_path)(self._parts(rows), batch_id)
         finally:
             rows.unpersist()
 
@@ -97,11 +103,11 @@ class IncrementalEtl:
 
     def merged(self, name: str) -> DataFrame:
         """The four ticket measures per key of part ``name``, summed over all stored batches."""
-        key = PARTS[name]()
-        schema = judged_tickets(self.spark.createDataFrame([], RAW_SCHEMA)).groupBy(key) \
-            .agg(*rollups.partial_measures()).schema
-        stored = read_batches(self.spark, self._part(name), schema).drop(BATCH)
-        return stored.groupBy(stored.columns[0]).agg(*rollups.merged_measures())
+        key, gid = PARTS[name]
+        schema = self._parts(judged_tickets(self.spark.createDataFrame([], RAW_SCHEMA))).schema
+        stored = read_batches(self.spark, self.parts_path, schema)
+        return (stored.where(F.col("gid") == F.lit(gid))
+                .groupBy(key).agg(*rollups.merged_measures()))
 
     def publish(self) -> DataFrame:
         """Write processed tickets, then the daily and category roll-ups; return the processed tickets."""

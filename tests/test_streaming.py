@@ -127,6 +127,8 @@ def test_incremental_etl_matches_full_rebuild_after_a_stop(spark, tmp_path):
     full = spark.createDataFrame(all_rows(), RAW_SCHEMA)
     daily = rollups.daily_metrics(enrich.enrich_tickets(full))
     assert stored("daily_metrics") == sorted(map(tuple, daily.collect()), key=repr)
+    category = rollups.category_metrics(enrich.enrich_tickets(full))
+    assert stored("category_metrics") == sorted(map(tuple, category.collect()), key=repr)
 
 
 def test_compaction_keeps_content_and_later_batches_apply(spark, tmp_path):
