@@ -35,14 +35,15 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
                   partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order``, which must be a total order.
 
-    The position column comes first. ``partitions`` defaults to the session's
-    shuffle partition count. Without a shared folder the tagged rows are cached
-    instead of stored; a lost cache block is recomputed from the same range
-    shuffle, whose bounds are fixed once, so the numbering stays consistent.
+    The position column comes first. Without ``partitions`` the range exchange
+    uses the session's shuffle partitions and adaptive execution may merge
+    neighbouring ranges, which keeps them in order. Without a shared folder the
+    tagged rows are cached instead of stored; a lost cache block is recomputed
+    from the same range shuffle, whose bounds are fixed once, so the numbering
+    stays consistent.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ordered = ranged.sortWithinPartitions(*order)
     tagged = computed_once(ordered.select(
         "*",
         F.spark_partition_id().alias(_PART),

@@ -244,3 +244,10 @@ def test_positions_without_a_shared_folder(spark, monkeypatch):
     ranked = with_position(df, [F.col("v").asc()], partitions=7)
     assert [(r.position, r.v) for r in ranked.orderBy("position").collect()] == [
         (i + 1, i) for i in range(3000)]
+
+
+def test_positions_with_coalesced_ranges(spark):
+    df = spark.range(0, 20_000, numPartitions=9).select((F.col("id") * 7919 % 20_000).alias("v"))
+    ranked = with_position(df, [F.col("v").desc()])
+    got = [(r.position, r.v) for r in ranked.orderBy("position").collect()]
+    assert got == [(i + 1, 19_999 - i) for i in range(20_000)]
