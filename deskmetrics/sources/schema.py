@@ -125,8 +125,3 @@ def check_raw(df: DataFrame) -> DataFrame:
 def typed_tickets(spark, rows) -> DataFrame:
     """A ticket table with the fixed nine-column schema from Python rows."""
     return spark.createDataFrame(rows, TICKET_SCHEMA)
-
-
-def has_columns(df: DataFrame, names: list[str]) -> bool:
-    present = set(df.columns)
-    return all(n in present for n in names)
