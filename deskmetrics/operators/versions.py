@@ -63,3 +63,20 @@ def duplicate_ticket_ids(raw: DataFrame) -> DataFrame:
         F.max("loaded_at").alias("last_loaded_at"),
     )
     return per_id.where(F.col("row_count") >= 2)
+
+
+def reopened_tickets(raw: DataFrame) -> DataFrame:
+    """Tickets with an open version landing after a resolved one: they were reopened.
+
+    A version is resolved when its status is Resolved or Closed; any other
+    status, NULL included, is open. One row per reopened ticket id with the
+    first resolved landing, the last open landing and its row count. Plain
+    hash aggregates over landing times, so copies combine in every task.
+    """
+    resolved = F.coalesce(F.col("status").isin("Resolved", "Closed"), F.lit(False))
+    per_ticket = raw.groupBy("ticket_id").agg(
+        F.min(F.when(resolved, F.col("loaded_at"))).alias("first_resolved_at"),
+        F.max(F.when(~resolved, F.col("loaded_at"))).alias("last_open_at"),
+        F.count(F.lit(1)).alias("row_count"),
+    )
+    return per_ticket.where(F.col("last_open_at") > F.col("first_resolved_at"))

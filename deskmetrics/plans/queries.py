@@ -380,3 +380,7 @@ def order_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The breach table numbered by priority name, NULL last."""
     return with_position(rollups.breach_by_priority(_judged(spark, tables_dir)),
                          [asc_last("priority")])
+
+
+def reopened_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.reopened_tickets(_raw(spark, tables_dir))

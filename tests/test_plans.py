@@ -28,7 +28,8 @@ LAZY = ["scan_tickets", "enrich_tickets", "customer_metrics", "daily_metrics", "
         "plan_breach_rates", "region_breach_rates", "landing_delays", "open_ticket_backlog",
         "typed_tickets", "resolution_hours", "creation_hour", "creation_weekday", "sla_status",
         "attach_customer_metrics", "ticket_detail", "avg_resolution", "breach_rate",
-        "avg_satisfaction", "categories_ascending", "counts_descending", "order_by_key"]
+        "avg_satisfaction", "categories_ascending", "counts_descending", "order_by_key",
+        "reopened_tickets"]
 
 
 def plan(df) -> str:
