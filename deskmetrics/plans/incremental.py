@@ -34,7 +34,7 @@ from deskmetrics.operators.joins import DEFAULT_BROADCAST_ROWS
 from deskmetrics.sources.schema import RAW_SCHEMA
 from deskmetrics.sources.sinks import CATEGORY, DAILY, PROCESSED, output_path, write_parquet
 from deskmetrics.sources.tables import scan_processed
-from deskmetrics.streaming.sinks import BATCH, BatchFolderSink, read_batches
+from deskmetrics.streaming.sinks import BATCH, BatchFolderSink, compact, read_batches, read_current
 from deskmetrics.streaming.source import ticket_stream
 
 
@@ -101,14 +101,27 @@ class IncrementalEtl:
         schema = judged_tickets(self.spark.createDataFrame([], RAW_SCHEMA)).schema
         return read_batches(self.spark, self.state_path, schema).drop(BATCH).select(*JUDGED_COLUMNS)
 
+    def _parts_schema(self):
+        return self._parts(judged_tickets(self.spark.createDataFrame([], RAW_SCHEMA))).schema
+
+    @staticmethod
+    def _summed(rows: DataFrame) -> DataFrame:
+        """Partial sums added up per part and key; keeps the newest batch id."""
+        measures = [c for c in rows.columns if c not in (*PART_KEYS, "gid", BATCH)]
+        return rows.groupBy("gid", *PART_KEYS).agg(
+            *[F.sum(c).alias(c) for c in measures], F.max(BATCH).alias(BATCH))
+
     def merged(self, name: str) -> DataFrame:
         """The four ticket measures per key of part ``name``, summed over all stored batches."""
         key, gid = PARTS[name]
-        schema = self._parts(judged_tickets(self.spark.createDataFrame([], RAW_SCHEMA))).schema
-        stored = read_batches(self.spark, self.parts_path, schema)
+        stored = read_current(self.spark, self.parts_path, self._parts_schema(), lambda rows: rows)
         return (stored.where(F.col("gid") == F.lit(gid))
                 .groupBy(key).agg(*rollups.merged_measures()))
 
+    def compact(self) -> int | None:
+        """Fold the stored partial sums into one base, so later runs add up fewer rows."""
+        return compact(self.spark, self.parts_path, self._parts_schema(), self._summed)
+
     def publish(self) -> DataFrame:
         """Write processed tickets, then the daily and category roll-ups; return the processed tickets."""
         customers = self.merged("customers").select(

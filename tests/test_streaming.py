@@ -118,6 +118,7 @@ def test_incremental_etl_matches_full_rebuild_after_a_stop(spark, tmp_path):
 
     land(spark, landing, FIRST)
     assert sorted(map(tuple, etl.run().collect()), key=repr) == expected(FIRST)
+    assert etl.compact() == 0
     land(spark, landing, SECOND)
     land(spark, landing, LATE)
     etl.catch_up()  # stopped before publishing
