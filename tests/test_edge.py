@@ -251,3 +251,31 @@ def test_positions_with_coalesced_ranges(spark):
     ranked = with_position(df, [F.col("v").desc()])
     got = [(r.position, r.v) for r in ranked.orderBy("position").collect()]
     assert got == [(i + 1, 19_999 - i) for i in range(20_000)]
+
+
+def test_helpers_for_display_and_typed_rows(spark, edge):
+    from deskmetrics.operators.ranking import categories_ascending, counts_descending, order_by_key
+    from deskmetrics.operators.stack import rounded
+    from deskmetrics.sources.schema import TICKET_SCHEMA, typed_tickets
+
+    kpis = rounded(rollups.headline_kpis(enrich.judged_tickets(edge)), 2).first()
+    assert (kpis.avg_resolution_hours, kpis.sla_breach_rate) == (11.13, 27.27)
+    typed = typed_tickets(spark, [("T1", None, None, None, None, None, None, None, None)])
+    assert typed.schema == TICKET_SCHEMA
+    counts = rollups.category_counts(enrich.judged_tickets(edge))
+    assert [r.issue_category for r in categories_ascending(counts).collect()] == [
+        None, "Billing", "Security", "Storage"]
+    assert [r.issue_category for r in counts_descending(counts, "issue_category").collect()] == [
+        "Storage", "Billing", "Security", None]
+    assert [r.issue_category for r in order_by_key(counts, "issue_category").collect()] == [
+        "Billing", "Security", "Storage", None]
+
+
+def test_report_parts(spark, edge):
+    judged = enrich.judged_tickets(edge)
+    report = reports.filtered_report(judged, enrich.enrich_tickets(edge), ["High"])
+    assert sorted(r.ticket_id for r in report.detail.collect()) == ["E03", "E04"]
+    assert {r.priority for r in report.choices.collect()} == {"Critical", "High", "Medium", "Low",
+                                                              "critical", None}
+    profile = reports.raw_profile(edge)
+    assert [r.ticket_id for r in profile.preview.collect()] == ["E01", "E02", "E03", "E04", "E05"]
