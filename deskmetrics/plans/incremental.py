@@ -111,11 +111,15 @@ class IncrementalEtl:
         return rows.groupBy("gid", *PART_KEYS).agg(
             *[F.sum(c).alias(c) for c in measures], F.max(BATCH).alias(BATCH))
 
-    def merged(self, name: str) -> DataFrame:
-        """The four ticket measures per key of part ``name``, summed over all stored batches."""
+    def stored_parts(self) -> DataFrame:
+        """Every stored partial sum: the compacted base and the batches after it."""
+        return read_current(self.spark, self.parts_path, self._parts_schema(), lambda rows: rows)
+
+    @staticmethod
+    def merged(parts: DataFrame, name: str) -> DataFrame:
+        """The four ticket measures per key of part ``name``, summed over ``parts``."""
         key, gid = PARTS[name]
-        stored = read_current(self.spark, self.parts_path, self._parts_schema(), lambda rows: rows)
-        return (stored.where(F.col("gid") == F.lit(gid))
+        return (parts.where(F.col("gid") == F.lit(gid))
                 .groupBy(key).agg(*rollups.merged_measures()))
 
     def compact(self) -> int | None:
@@ -124,13 +128,14 @@ class IncrementalEtl:
 
     def publish(self) -> DataFrame:
         """Write processed tickets, then the daily and category roll-ups; return the processed tickets."""
-        customers = self.merged("customers").select(
+        parts = self.stored_parts()
+        customers = self.merged(parts, "customers").select(
             "customer_id", "total_tickets", "avg_satisfaction", "sla_breaches")
         processed = attach_customer_metrics(self.judged(), customers, self.broadcast_rows)
         processed_path = output_path(self.root, PROCESSED)
         write_parquet(processed, processed_path)
-        write_parquet(self.merged("daily"), output_path(self.root, DAILY))
-        write_parquet(self.merged("category"), output_path(self.root, CATEGORY))
+        write_parquet(self.merged(parts, "daily"), output_path(self.root, DAILY))
+        write_parquet(self.merged(parts, "category"), output_path(self.root, CATEGORY))
         return scan_processed(self.spark, processed_path)
 
     def run(self) -> DataFrame:
