@@ -10,7 +10,8 @@ The table keeps two datasets per version under its root:
   recomputed over the current versions.
 
 A merge writes version n + 1 from version n and the new rows, then appends one
-row to the commit log ``commits``. A version without a commit row is ignored
+row to the commit log ``commits``. Only the tickets named in the new rows are
+shuffled to resolve their newest version; the others are carried over. A version without a commit row is ignored
 and rewritten by the next attempt, and a batch id already in the log is not
 applied again, so a stopped and restarted merge applies each batch once.
 Merging is also idempotent: merging the same rows twice leaves the same state.
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskmetrics.operators.enrich import enrich_tickets
+from deskmetrics.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
+from deskmetrics.operators.materialize import computed_once
 from deskmetrics.operators.versions import latest_versions
 from deskmetrics.sources.schema import (
     PROCESSED_COLUMNS,
@@ -41,9 +44,11 @@ COMMIT_SCHEMA = T.StructType([
 class CurrentStateTable:
     """A versioned processed tickets table that accepts merges of raw rows."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str,
+                 broadcast_ids: int | None = DEFAULT_BROADCAST_ROWS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.broadcast_ids = broadcast_ids
 
     def _path(self, part: str, version: int) -> str:
         return f"{self.root}/{part}/v={version}"
@@ -74,6 +79,23 @@ class CurrentStateTable:
             return self.spark.createDataFrame([], PROCESSED_SCHEMA)
         return self.spark.read.parquet(self._path("processed", v)).select(*PROCESSED_COLUMNS)
 
+    def _merged_state(self, previous: DataFrame, incoming: DataFrame) -> DataFrame:
+        """Current versions after merging ``incoming`` into ``previous``.
+
+        Only tickets named in the batch can change. When the batch's ticket ids
+        pass a bounded size check they are broadcast: untouched tickets are
+        kept by an anti-join where they are read, and only the touched tickets
+        are shuffled to resolve their newest version. Otherwise the whole
+        state is resolved again.
+        """
+        ids = computed_once(incoming.select("ticket_id").distinct())
+        if not fits_broadcast(ids, self.broadcast_ids):
+            return latest_versions(previous.unionByName(incoming))
+        touched = F.broadcast(ids)
+        untouched = previous.join(touched, "ticket_id", "left_anti")
+        changed = previous.join(touched, "ticket_id", "left_semi").unionByName(incoming)
+        return untouched.unionByName(latest_versions(changed).select(*RAW_COLUMNS))
+
     def merge(self, new_rows: DataFrame, batch_id: str) -> int:
         """Merge raw rows as batch ``batch_id``; returns the committed version."""
         current, applied = self._status(batch_id)
@@ -81,13 +103,13 @@ class CurrentStateTable:
             return current
         incoming = check_raw(new_rows)
         if current is None:
-            candidates = incoming
+            new_state = latest_versions(incoming)
         else:
-            previous = self.spark.read.parquet(self._path("state", current))
-            candidates = previous.select(*RAW_COLUMNS).unionByName(incoming)
+            previous = self.spark.read.parquet(self._path("state", current)).select(*RAW_COLUMNS)
+            new_state = self._merged_state(previous, incoming)
         target = 0 if current is None else current + 1
         state_path = self._path("state", target)
-        latest_versions(candidates).write.mode("overwrite").parquet(state_path)
+        new_state.write.mode("overwrite").parquet(state_path)
         state = self.spark.read.parquet(state_path)
         enrich_tickets(state.select(*RAW_COLUMNS)).write.mode("overwrite").parquet(
             self._path("processed", target))

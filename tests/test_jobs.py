@@ -115,3 +115,13 @@ def test_daily_distinct_customers_within_five_percent(spark, sf001):
             assert r.customers == e
         else:
             assert abs(r.customers - e) <= 0.05 * e
+
+
+def test_upsert_without_a_broadcast_of_touched_ids(spark, sf001, tmp_path):
+    raw = tables.raw_tickets(spark, sf001)
+    cut = raw.agg(F.percentile_approx(F.unix_micros("loaded_at"), 0.5)).first()[0]
+    table = upsert.CurrentStateTable(spark, str(tmp_path / "t"), broadcast_ids=1)
+    table.merge(raw.where(F.unix_micros("loaded_at") <= cut), "first")
+    version = table.merge(raw.where(F.unix_micros("loaded_at") > cut), "second")
+    assert_same_rows(table.processed(version).toPandas(),
+                     duckdb_frame(reference_sql("upsert_processed_tickets"), sf001))
