@@ -88,18 +88,22 @@ def counts_by(rows: DataFrame, *keys: str | Column) -> DataFrame:
 
 
 def category_counts(rows: DataFrame) -> DataFrame:
+    """Processed tickets per issue category (exact text, NULL its own group)."""
     return counts_by(rows, "issue_category")
 
 
 def priority_counts(rows: DataFrame) -> DataFrame:
+    """Processed tickets per priority value (exact text, NULL its own group)."""
     return counts_by(rows, "priority")
 
 
 def hourly_counts(rows: DataFrame) -> DataFrame:
+    """Processed tickets per UTC hour of creation; NULL creation time is its own group."""
     return counts_by(rows, "creation_hour")
 
 
 def weekday_counts(rows: DataFrame) -> DataFrame:
+    """Processed tickets per UTC weekday of creation (Sunday = 1)."""
     return counts_by(rows, "creation_day")
 
 
@@ -224,10 +228,12 @@ def pair_breaches(rows: DataFrame, *keys: str | Column) -> DataFrame:
 
 
 def category_priority_breaches(rows: DataFrame) -> DataFrame:
+    """Tickets, breaches and breach rate per pair of issue category and priority."""
     return pair_breaches(rows, "issue_category", "priority")
 
 
 def daily_priority_breaches(rows: DataFrame) -> DataFrame:
+    """Daily SLA trend: tickets, breaches and breach rate per creation day and priority."""
     return pair_breaches(rows, day_label(), "priority")
 
 

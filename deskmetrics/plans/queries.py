@@ -43,14 +43,17 @@ def _processed(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Sources and processing.
 
 def scan_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read raw tickets from Parquet and return the nine ticket columns unchanged."""
     return tables.scan_tickets(spark, table_path(tables_dir, RAW_TICKETS))
 
 
 def enrich_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw tickets processed into the sixteen processed columns, customers present."""
     return _processed(spark, tables_dir)
 
 
 def run_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch ETL into a new output root; returns the processed tickets it wrote."""
     return etl.run_etl(spark, table_path(tables_dir, RAW_TICKETS), fresh_folder(spark, "etl"))
 
 
@@ -64,150 +67,186 @@ def analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Roll-ups of processed tickets.
 
 def customer_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-customer ticket count, mean satisfaction and breach count."""
     return processing.customer_metrics(_judged(spark, tables_dir))
 
 
 def daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per creation day: tickets, mean hours, mean score and breaches."""
     return rollups.daily_metrics(_judged(spark, tables_dir))
 
 
 def category_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per issue category: tickets, mean hours, mean score and breaches."""
     return rollups.category_metrics(_judged(spark, tables_dir))
 
 
 def ticket_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows and processed rows (raw rows with a customer), in one scan."""
     return rollups.ticket_count(_raw(spark, tables_dir))
 
 
 def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed tickets per issue category (exact text, NULL its own group)."""
     return rollups.category_counts(_judged(spark, tables_dir))
 
 
 def priority_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed tickets per priority value (exact text, NULL its own group)."""
     return rollups.priority_counts(_judged(spark, tables_dir))
 
 
 def priority_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each non-NULL priority's count and percentage of the non-NULL total."""
     return rollups.priority_share(_judged(spark, tables_dir))
 
 
 def category_counts_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category counts numbered largest first, ties by category with NULL last."""
     return rollups.category_counts_ranked(_judged(spark, tables_dir))
 
 
 def sla_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets per priority and SLA verdict, Unknown included."""
     return rollups.sla_counts(_judged(spark, tables_dir))
 
 
 def sla_counts_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`sla_counts` numbered by priority (NULL last), then verdict."""
     return rollups.sla_counts_ordered(_judged(spark, tables_dir))
 
 
 def sla_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Within-SLA and breached counts side by side per priority, zero when none."""
     return rollups.sla_pivot(_judged(spark, tables_dir))
 
 
 def hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed tickets per UTC hour of creation."""
     return rollups.hourly_counts(_judged(spark, tables_dir))
 
 
 def weekday_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed tickets per UTC weekday of creation (Sunday = 1)."""
     return rollups.weekday_counts(_judged(spark, tables_dir))
 
 
 def weekday_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets and breaches per weekday and hour of creation."""
     return rollups.weekday_hour_counts(_judged(spark, tables_dir))
 
 
 def headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: tickets, mean hours, breach rate in percent and mean score."""
     return rollups.headline_kpis(_judged(spark, tables_dir))
 
 
 def resolution_by_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean hours per priority over tickets with a duration; others get no row."""
     return rollups.resolution_by_priority(_judged(spark, tables_dir))
 
 
 def resolution_by_priority_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean hours per non-NULL priority; a priority without durations keeps a NULL mean."""
     return rollups.resolution_by_priority_all(_judged(spark, tables_dir))
 
 
 def breach_by_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Breach count and breach percentage per priority."""
     return rollups.breach_by_priority(_judged(spark, tables_dir))
 
 
 def breach_kinds_by_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per priority with a target: within SLA, breaches still open, breaches resolved late."""
     return rollups.breach_kinds_by_priority(_judged(spark, tables_dir))
 
 
 def category_satisfaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean score per category and the summed per-customer breach column."""
     return rollups.category_satisfaction(_judged(spark, tables_dir))
 
 
 def distinct_priorities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct priority values, NULL included when present."""
     return rollups.distinct_priorities(_judged(spark, tables_dir))
 
 
 def top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``k`` categories with the most tickets, numbered from 1."""
     return rollups.top_categories(_judged(spark, tables_dir))
 
 
 def category_priority_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets, breaches and breach rate per pair of issue category and priority."""
     return rollups.category_priority_breaches(_judged(spark, tables_dir))
 
 
 def daily_priority_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily SLA trend: tickets, breaches and breach rate per creation day and priority."""
     return rollups.daily_priority_breaches(_judged(spark, tables_dir))
 
 
 def customer_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer and creation day: tickets, breaches and mean score."""
     return rollups.customer_daily_metrics(_judged(spark, tables_dir))
 
 
 def satisfaction_by_sla_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per SLA verdict: tickets, rated tickets and mean score."""
     return rollups.satisfaction_by_sla_status(_judged(spark, tables_dir))
 
 
 def customer_breach_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``k`` customers with the most breaches, then most tickets, then by id."""
     return rollups.customer_breach_top(processing.customer_metrics(_judged(spark, tables_dir)))
 
 
 # Raw-ticket roll-ups.
 
 def resolution_whole_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw resolved tickets projected to priority and complete hours to resolve."""
     return rollups.resolution_whole_hours(_raw(spark, tables_dir))
 
 
 def whole_hours_by_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean complete hours per priority over raw resolved tickets."""
     return rollups.whole_hours_by_priority(_raw(spark, tables_dir))
 
 
 def preview_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first ``n`` raw rows by ticket id, then landing time, then every other column."""
     return reports.preview_tickets(_raw(spark, tables_dir))
 
 
 def raw_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw-ticket profile: row count, counts per category and priority, mean whole hours."""
     return reports.raw_profile(_raw(spark, tables_dir)).summary
 
 
 # Filters.
 
 def resolved_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets with a resolution duration, negative ones included."""
     return filters.resolved_tickets(_processed(spark, tables_dir))
 
 
 def rated_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets with any satisfaction score."""
     return filters.rated_tickets(_processed(spark, tables_dir))
 
 
 def breached_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets whose verdict is Breached SLA, still-open ones included."""
     return filters.breached_tickets(_processed(spark, tables_dir))
 
 
 def filter_priorities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets of the selected priorities; an empty selection keeps all tickets."""
     return filters.filter_priorities(_processed(spark, tables_dir), DEFAULT_SELECTION)
 
 
 def filtered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures and distribution tables over selected rows, NULL groups dropped."""
     judged = _judged(spark, tables_dir)
     return reports.filtered_summary(filters.filter_priorities(judged, DEFAULT_SELECTION))
 
@@ -215,14 +254,17 @@ def filtered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Versions, duplicates and data quality.
 
 def latest_ticket_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per ``key``: the most recently landed version, ties broken by TIE_ORDER."""
     return versions.latest_versions(_raw(spark, tables_dir))
 
 
 def distinct_raw_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows with exact copies removed (NULL equal to NULL); distinct versions stay."""
     return versions.distinct_rows(_raw(spark, tables_dir))
 
 
 def duplicate_ticket_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticket ids on two or more rows, with row and version counts and landing span."""
     return versions.duplicate_ticket_ids(_raw(spark, tables_dir))
 
 
@@ -234,30 +276,36 @@ def ticket_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unknown_customer_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed tickets whose customer id matches no account exactly."""
     return quality.unknown_customer_tickets(_judged(spark, tables_dir),
                                             tables.accounts(spark, tables_dir))
 
 
 def customer_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account with its ticket figures; accounts without tickets show 0 and NULL."""
     return quality.customer_report(tables.accounts(spark, tables_dir),
                                    processing.customer_metrics(_judged(spark, tables_dir)))
 
 
 def sla_status_with_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each processed ticket with its policy target and the verdict under that target."""
     return policies.sla_status_with_policy(_judged(spark, tables_dir), tables.policy(spark, tables_dir))
 
 
 # Estimates.
 
 def sampled_breach_by_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticket count and breach rate per priority, estimated from a Bernoulli sample."""
     return approx.sampled_breach_by_priority(_judged(spark, tables_dir))
 
 
 def approx_resolution_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of resolution hours per priority."""
     return approx.approx_resolution_quantiles(_judged(spark, tables_dir))
 
 
 def approx_daily_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets (exact) and distinct customers (HyperLogLog estimate) per creation day."""
     return approx.approx_daily_customers(_judged(spark, tables_dir))
 
 
@@ -274,20 +322,24 @@ def upsert_processed_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Account attributes and landing behaviour.
 
 def plan_breach_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets, breaches, breach rate and mean score per account attribute ``by``."""
     return quality.account_breach_rates(_judged(spark, tables_dir),
                                         tables.accounts(spark, tables_dir), "support_plan")
 
 
 def region_breach_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets, breaches, breach rate and mean score per account attribute ``by``."""
     return quality.account_breach_rates(_judged(spark, tables_dir),
                                         tables.accounts(spark, tables_dir), "region")
 
 
 def landing_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows per whole days between a ticket's last change and its landing."""
     return quality.landing_delays(_raw(spark, tables_dir))
 
 
 def open_ticket_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open tickets per priority and age band as of the latest landing, and how many are past target."""
     return quality.open_ticket_backlog(versions.latest_versions(_raw(spark, tables_dir)))
 
 
@@ -324,43 +376,52 @@ def _derived(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolution_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw ticket with its resolution hours (whole epoch seconds apart / 3600)."""
     return _derived(spark, tables_dir).select(
         "ticket_id", "creation_date", "resolution_date", "resolution_time_hours")
 
 
 def creation_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw ticket with its UTC hour of creation."""
     return _derived(spark, tables_dir).select("ticket_id", "creation_date", "creation_hour")
 
 
 def creation_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw ticket with its UTC weekday of creation (Sunday = 1)."""
     return _derived(spark, tables_dir).select("ticket_id", "creation_date", "creation_day")
 
 
 def sla_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw ticket with its resolution hours and SLA verdict."""
     return _derived(spark, tables_dir).select(
         "ticket_id", "priority", "resolution_time_hours", "sla_status")
 
 
 def attach_customer_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inner-join tickets to their customer's figures, in processed column order."""
     judged = _judged(spark, tables_dir)
     return processing.attach_customer_metrics(judged, processing.customer_metrics(judged))
 
 
 def ticket_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inner-join tickets to their customer's figures, in processed column order."""
     judged = _judged(spark, tables_dir)
     processed = processing.attach_customer_metrics(judged, processing.customer_metrics(judged))
     return reports.filtered_report(judged, processed, DEFAULT_SELECTION).detail
 
 
 def avg_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: mean resolution hours over tickets with a duration (NULL if none)."""
     return rollups.avg_resolution(_judged(spark, tables_dir))
 
 
 def breach_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: breached tickets as a percentage of all tickets (NULL on no tickets)."""
     return rollups.breach_rate(_judged(spark, tables_dir))
 
 
 def avg_satisfaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: mean satisfaction score over scored tickets (NULL if none)."""
     return rollups.avg_satisfaction(_judged(spark, tables_dir))
 
 
@@ -383,4 +444,5 @@ def order_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reopened_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets with an open version landing after a resolved one: they were reopened."""
     return versions.reopened_tickets(_raw(spark, tables_dir))
