@@ -4,16 +4,17 @@ Each ``<query>.sql`` file states what one query returns over the tables
 registered as views under their own names (``support_tickets``,
 ``customer_accounts``, ``sla_policy``). Files may use the shared common table
 expressions ``judged`` (processed rows without the per-customer figures),
-``processed`` (all sixteen processed columns) and ``raw_derived`` (every raw
-row with its per-ticket columns and target); :func:`reference_sql` puts them
-in front.
+``processed`` (all sixteen processed columns), ``raw_derived`` (every raw
+row with its per-ticket columns and target) and ``current_versions`` (the
+newest landed version of every ticket); :func:`reference_sql` puts them in
+front.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-_SHARED = ("judged", "processed", "raw_derived")
+_SHARED = ("judged", "processed", "raw_derived", "current_versions")
 
 
 def _read(name: str) -> str:

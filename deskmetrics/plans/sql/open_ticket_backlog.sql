@@ -1,19 +1,8 @@
-WITH cur AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY ticket_id
-      ORDER BY loaded_at DESC, status ASC NULLS LAST, issue_category ASC NULLS LAST,
-               priority ASC NULLS LAST, customer_id ASC NULLS LAST, description ASC NULLS LAST,
-               creation_date ASC NULLS LAST, resolution_date ASC NULLS LAST,
-               satisfaction_score ASC NULLS LAST) AS rn
-    FROM support_tickets
-  ) v WHERE rn = 1
-),
-aged AS (
+WITH aged AS (
   SELECT priority,
-         (epoch_us((SELECT max(loaded_at) FROM cur)) // 1000000 - epoch_us(creation_date) // 1000000) / 3600 AS age,
+         (epoch_us((SELECT max(loaded_at) FROM current_versions)) // 1000000 - epoch_us(creation_date) // 1000000) / 3600 AS age,
          CASE priority WHEN 'Critical' THEN 4 WHEN 'High' THEN 8 WHEN 'Medium' THEN 24 WHEN 'Low' THEN 48 END AS target
-  FROM cur
+  FROM current_versions
   WHERE customer_id IS NOT NULL AND (status IS NULL OR status NOT IN ('Resolved', 'Closed'))
 )
 SELECT priority,

@@ -1,15 +1,4 @@
-WITH cur AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY ticket_id
-      ORDER BY loaded_at DESC, status ASC NULLS LAST, issue_category ASC NULLS LAST,
-               priority ASC NULLS LAST, customer_id ASC NULLS LAST, description ASC NULLS LAST,
-               creation_date ASC NULLS LAST, resolution_date ASC NULLS LAST,
-               satisfaction_score ASC NULLS LAST) AS rn
-    FROM support_tickets
-  ) v WHERE rn = 1
-),
-cj AS (
+WITH cj AS (
   SELECT customer_id, ticket_id, issue_category, priority, status, creation_date, resolution_date,
          satisfaction_score, description, resolution_time_hours, creation_hour, creation_day,
          CASE WHEN target IS NULL THEN 'Unknown'
@@ -21,7 +10,7 @@ cj AS (
            CAST((epoch_us(creation_date) % 86400000000) // 3600000000 AS INTEGER) AS creation_hour,
            CAST((epoch_us(creation_date) // 86400000000 + 4) % 7 + 1 AS INTEGER) AS creation_day,
            CASE priority WHEN 'Critical' THEN 4 WHEN 'High' THEN 8 WHEN 'Medium' THEN 24 WHEN 'Low' THEN 48 END AS target
-    FROM cur WHERE customer_id IS NOT NULL
+    FROM current_versions WHERE customer_id IS NOT NULL
   ) t
 )
 SELECT j.customer_id, j.ticket_id, j.issue_category, j.priority, j.status, j.creation_date,
