@@ -3,6 +3,8 @@
     python -m deskmetrics etl RAW_PATH OUTPUT_ROOT
     python -m deskmetrics analysis PROCESSED_PATH OUTPUT_PATH
     python -m deskmetrics query NAME TABLES_DIR OUTPUT_PATH
+    python -m deskmetrics stream JOB LANDING SINK CHECKPOINT [--every "1 minute" | --once]
+    python -m deskmetrics compact JOB SINK
     python -m deskmetrics list
 
 On a cluster, submit the same file: ``spark-submit --py-files deskmetrics.zip
@@ -27,6 +29,26 @@ def query_names() -> list[str]:
     )
 
 
+# Streaming jobs by name: the roll-ups, and the other sinks.
+STREAM_JOBS = ("daily_metrics", "breach_by_priority", "hourly_counts", "headline_kpis",
+               "customer_metrics", "breach_alerts", "windowed_breaches", "latest_versions",
+               "enrichment")
+
+
+def start_stream(spark, job: str, landing: str, sink: str, checkpoint: str, trigger: dict):
+    """Start streaming job ``job``; returns its queries."""
+    from deskmetrics.streaming import jobs
+
+    if job in jobs.ROLLUPS:
+        return [jobs.start_rollup(spark, job, landing, sink, checkpoint, trigger)]
+    if job == "enrichment":
+        return jobs.start_enrichment(spark, landing, sink, checkpoint, trigger)
+    start = {"breach_alerts": jobs.start_breach_alerts,
+             "windowed_breaches": jobs.start_windowed_breaches,
+             "latest_versions": jobs.start_latest_versions}[job]
+    return [start(spark, landing, sink, checkpoint, trigger=trigger)]
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="deskmetrics", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -40,6 +62,18 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("name", choices=query_names())
     p.add_argument("tables_dir")
     p.add_argument("output_path")
+    p = sub.add_parser("stream", help="run a streaming job over a landing folder")
+    p.add_argument("job", choices=STREAM_JOBS)
+    p.add_argument("landing")
+    p.add_argument("sink")
+    p.add_argument("checkpoint")
+    when = p.add_mutually_exclusive_group()
+    when.add_argument("--every", default="1 minute", help="processing-time trigger interval")
+    when.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    p = sub.add_parser("compact", help="compact a roll-up or current-versions sink")
+    p.add_argument("job", choices=("daily_metrics", "breach_by_priority", "hourly_counts",
+                                   "headline_kpis", "customer_metrics", "latest_versions"))
+    p.add_argument("sink")
     sub.add_parser("list", help="print the query names")
     args = parser.parse_args(argv)
 
@@ -54,9 +88,22 @@ def main(argv: list[str] | None = None) -> None:
         etl.run_etl(spark, args.raw_path, args.output_root)
     elif args.command == "analysis":
         etl.run_analysis(spark, args.processed_path).write.mode("overwrite").parquet(args.output_path)
-    else:
+    elif args.command == "query":
         result = getattr(queries, args.name)(spark, args.tables_dir)
         result.write.mode("overwrite").parquet(args.output_path)
+    elif args.command == "stream":
+        from deskmetrics.streaming import jobs
+
+        trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
+        jobs.await_all(start_stream(spark, args.job, args.landing, args.sink, args.checkpoint,
+                                    trigger))
+    else:
+        from deskmetrics.streaming import jobs
+
+        if args.job == "latest_versions":
+            jobs.compact_latest_versions(spark, args.sink)
+        else:
+            jobs.compact_rollup(spark, args.job, args.sink)
 
 
 if __name__ == "__main__":

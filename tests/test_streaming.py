@@ -151,3 +151,18 @@ def test_compaction_keeps_content_and_later_batches_apply(spark, tmp_path):
         map(tuple, versions.latest_versions(full).collect()))
     got = sorted(map(tuple, jobs.read_rollup(spark, "customer_metrics", f"{sink}-c").collect()))
     assert got == sorted(map(tuple, enrich.customer_metrics(enrich.judged_tickets(full)).collect()))
+
+
+def test_streamed_processed_tickets_see_later_tickets_of_their_customer(spark, tmp_path):
+    landing, sink, ckpt = (str(tmp_path / n) for n in ("landing", "sink", "ckpt"))
+    land(spark, landing, FIRST)
+    jobs.await_all(jobs.start_enrichment(spark, landing, sink, ckpt))
+    land(spark, landing, SECOND)
+    land(spark, landing, LATE)
+    jobs.await_all(jobs.start_enrichment(spark, landing, sink, ckpt, max_files_per_trigger=1))
+    got = sorted(map(tuple, jobs.read_enriched(spark, sink).collect()), key=repr)
+    full = enrich.enrich_tickets(spark.createDataFrame(all_rows(), RAW_SCHEMA))
+    assert got == sorted(map(tuple, full.collect()), key=repr)
+    # The first T1 row arrived alone, yet carries all five C1 rows seen since.
+    assert {r.total_tickets for r in jobs.read_enriched(spark, sink).collect()
+            if r.customer_id == "C1"} == {5}
