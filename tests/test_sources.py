@@ -73,3 +73,31 @@ def test_second_write_replaces_the_first(spark, tmp_path):
     sinks.write_tickets(raw, path)
     sinks.write_tickets(raw.limit(1), path)
     assert tables.scan_raw(spark, path).count() == 1
+
+
+class _Conf:
+    def get(self, key, default=None):
+        return default
+
+
+class _Context:
+    def __init__(self, master):
+        self.master, self.applicationId = master, f"app-{master}"
+
+    def getCheckpointDir(self):
+        return None
+
+
+class _Session:
+    """A stand-in session that names no checkpoint folder."""
+
+    def __init__(self, master):
+        self.conf, self.sparkContext = _Conf(), _Context(master)
+
+
+def test_local_sessions_without_a_shared_folder_get_one_folder_per_application():
+    from deskmetrics.sources.scratch import shared_root
+    local = _Session("local[2]")
+    assert shared_root(local) == shared_root(local)
+    with pytest.raises(RuntimeError):
+        shared_root(_Session("yarn"))
