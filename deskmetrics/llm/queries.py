@@ -6,10 +6,13 @@ Every function reads its whole table and returns one row per document or page.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmetrics.llm import source_mix
+from deskmetrics.llm import neighbour_quality, quality_rules, source_mix, token_codec
 from deskmetrics.llm.words import word_count
 from deskmetrics.operators.materialize import computed_once
 
@@ -30,3 +33,41 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     mixture = source_mix.mixed(sized, source_mix.mix_thresholds(sized), F.col("draw"))
     return mixture.select("doc_id", "size", "source_size", "target",
                           (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def _tokenizer(name: str) -> str:
+    """The text of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_text()
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    definition = _tokenizer("byte_bpe_50k.json")
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = docs.select("doc_id", token_codec.encode(F.col("text"), definition).alias("ids"))
+    decoded = encoded.select("doc_id", "ids", token_codec.decode(F.col("ids"), definition).alias("decoded"))
+    return decoded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text counts of every document and whether the base filter and the learned rules keep it."""
+    docs = _table(spark, tables_dir, "documents")
+    counted = computed_once(docs.select("doc_id", quality_rules.text_counts(F.col("text")).alias("c"))
+                            .select("doc_id", "c.*"))
+    rules = quality_rules.fit_rules(counted, _table(spark, tables_dir, "labels"))
+    failed = quality_rules.base_failed()
+    return counted.select("doc_id", *quality_rules.COUNTS[:5], failed.alias("base_failed"),
+                          (~failed & quality_rules.verdict(rules)).alias("kept"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score from a model that never saw the held-out quarter's labels."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = neighbour_quality.fit_neighbours(docs, _table(spark, tables_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", neighbour_quality.quality_score(model, docs).alias("score"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
