@@ -12,9 +12,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmetrics.llm import neighbour_quality, quality_rules, source_mix, token_codec
+from deskmetrics.llm import (
+    license_scan,
+    neighbour_quality,
+    page_text,
+    quality_rules,
+    scaled_sketch,
+    simhash_groups,
+    source_mix,
+    token_codec,
+    token_shards,
+)
 from deskmetrics.llm.words import word_count
 from deskmetrics.operators.materialize import computed_once
+from deskmetrics.sources.scratch import fresh_folder
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -71,3 +82,60 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = docs.select("doc_id", neighbour_quality.quality_score(model, docs).alias("score"))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the smallest id in its near-duplicate group."""
+    docs = _table(spark, tables_dir, "documents")
+    marked = computed_once(docs.select("doc_id", simhash_groups.simhash(F.col("text")).alias("mark")))
+    return simhash_groups.near_groups(marked).select(
+        "doc_id", F.lpad(F.lower(F.hex("mark")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def license_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's licence statements; ``licenses`` has each licence once, null without any."""
+    docs = _table(spark, tables_dir, "documents")
+    scanned = docs.select("doc_id", license_scan.license_statements(F.col("text")).alias("statements"))
+    names = F.array_distinct(F.transform("statements", lambda s: s["license"]))
+    return scanned.select("doc_id", F.when(F.size("statements") > 0, F.array_join(names, ",")).alias("licenses"),
+                          F.size("statements").alias("n_statements"), "statements")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's main text, with the templates of its site removed."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    found = page_text.page_text(pages, computed_once(page_text.site_templates(pages)))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def document_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How like every document's fingerprint is to an edited version's and to the next document's.
+
+    The edited version has its last third replaced by the start of the next
+    document in descending order of ids.
+    """
+    docs = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    placed, order = scaled_sketch.with_next(docs, 8 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    followed = (placed.withColumn("follower", F.coalesce(F.lead("text").over(order), F.lit("")))
+                .withColumn("hashes", scaled_sketch.sketch(F.col("text")))
+                .withColumn("next_hashes", F.lead("hashes").over(order)).where(~F.col("_guest")))
+    size = F.char_length("text")
+    third = F.floor(size / 3).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), size - third), F.substring("follower", F.lit(1), third))
+    compared = followed.select("doc_id", size.cast("bigint").alias("n_chars"), "hashes", "next_hashes", edited.alias("edited"))
+    compared = compared.withColumn("edited_hashes", scaled_sketch.sketch(F.col("edited")))
+    return compared.select(
+        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        scaled_sketch.written(F.col("hashes")).alias("fingerprint"),
+        scaled_sketch.written(F.col("edited_hashes")).alias("edited_fingerprint"),
+        scaled_sketch.likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
+        scaled_sketch.likeness(F.col("hashes"), F.col("next_hashes")).alias("near_next"))
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the corpus' token ids to shards and report every document as the shards hold it."""
+    docs = _table(spark, tables_dir, "documents")
+    ids = token_shards.packed_ids(F.col("text"), _tokenizer("word_bpe_49k.json"), end_id=1)
+    path = fresh_folder(spark, "tokens")
+    token_shards.write_shards(docs.select("doc_id", ids.alias("ids")), path)
+    return token_shards.shard_documents(token_shards.read_shards(spark, path))
