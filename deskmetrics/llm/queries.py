@@ -23,6 +23,7 @@ from deskmetrics.llm import (
     token_codec,
     token_shards,
 )
+from deskmetrics.llm import repeated_passages as repeated
 from deskmetrics.llm.words import word_count
 from deskmetrics.operators.materialize import computed_once
 from deskmetrics.sources.scratch import fresh_folder
@@ -139,3 +140,13 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_folder(spark, "tokens")
     token_shards.write_shards(docs.select("doc_id", ids.alias("ids")), path)
     return token_shards.shard_documents(token_shards.read_shards(spark, path))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without the passages of 50 bytes that an earlier one has."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint")
+    return repeated.without_repeats(docs).select(
+        "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+        F.coalesce(F.size("spans") / 2, F.lit(0)).cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))

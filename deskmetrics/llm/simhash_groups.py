@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskmetrics.llm.buckets import in_tiles
 from deskmetrics.llm.components import connected_components
 from deskmetrics.operators.joins import broadcast_if_small
 from deskmetrics.operators.materialize import computed_once
@@ -135,15 +136,7 @@ def near_links(marked: DataFrame, max_distance: int = 4, pieces: int | None = No
         while pieces < max_distance + 4 and rows > 8 << (BITS * (pieces - max_distance) // pieces):
             pieces += 1
     spread = marked.select(F.explode(_bucket_keys(F.col("mark"), max_distance, pieces)).alias("bucket"), "mark", "node")
-    sizes = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows"))
-    crowded = computed_once(sizes.where(F.col("rows") > TILE_ROWS)
-                            .select(F.col("bucket").alias("crowded"), F.ceil(F.col("rows") / TILE_ROWS).alias("tiles")))
-    split = (spread.join(broadcast_if_small(crowded), F.col("bucket") == F.col("crowded"), "left")
-             .withColumn("tile", F.pmod(F.xxhash64("mark"), F.coalesce("tiles", F.lit(1)))))
-    meets = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("tiles", F.lit(1)).cast("bigint") - 1))
-    pair = F.xxhash64("bucket", F.least("tile", "other"), F.greatest("tile", "other"))
-    tiled = split.select("*", meets.alias("other")).select(
-        F.when(F.col("tiles").isNull(), F.col("bucket")).otherwise(pair).alias("bucket"), "mark", "node")
+    tiled = in_tiles(spread, "bucket", F.xxhash64("mark"), TILE_ROWS)
     return (tiled.repartition("bucket").sortWithinPartitions("bucket", "node")
             .mapInArrow(lambda rows: _links(rows, max_distance), "a bigint, b bigint").distinct())
 
