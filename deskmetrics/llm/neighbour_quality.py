@@ -140,8 +140,7 @@ def quality_score(model: NeighbourModel, docs: DataFrame, text: str = "text") ->
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = shared.value
         for batch in batches:
-            blocks = [known.score(np.array([term_counts(t.as_py()) for t in batch.slice(i, BLOCK)]))
-                      for i in range(0, len(batch), BLOCK)]
-            yield pa.array(np.concatenate(blocks) if blocks else [], pa.float64())
+            for i in range(0, len(batch), BLOCK):
+                yield pa.array(known.score(np.array([term_counts(t.as_py()) for t in batch.slice(i, BLOCK)])), pa.float64())
 
     return score(F.col(text).cast("binary"))

@@ -10,6 +10,7 @@ same ids as for the whole text, for a fraction of the work.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,10 +21,12 @@ from tokenizers import Tokenizer
 
 SPACES = list(b" \t\n\v\f\r")
 # A worker keeps the ids of at most this many fragments, each of at most so many bytes.
-KEPT_FRAGMENTS = 300_000
+KEPT_FRAGMENTS = 200_000
 KEPT_BYTES = 64
-# Texts of about this many bytes are handled at a time.
-CHUNK_BYTES = 2 << 20
+BATCH_FRAGMENTS = 4096
+# Texts of about this many bytes are handled, and their results handed on, at a time.
+CHUNK_BYTES = 1 << 20
+DECODED_ROWS = 256
 
 
 def _byte_letters() -> dict[str, int]:
@@ -61,6 +64,8 @@ class Encoder:
     """Encodes texts fragment by fragment; ids are held as little-endian 32-bit integers."""
 
     def __init__(self, definition: str):
+        # A Spark task has one core; threads of the library's own would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -78,8 +83,10 @@ class Encoder:
         if len(self.known) > KEPT_FRAGMENTS:
             self.known.clear()
         new = list({f for fragments in cut for f in fragments} - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast([f.decode("utf-8", "replace") for f in new], add_special_tokens=False)
-        self.known.update((f, np.array(e.ids, "<i4").tobytes()) for f, e in zip(new, encoded))
+        for i in range(0, len(new), BATCH_FRAGMENTS):
+            batch = new[i:i + BATCH_FRAGMENTS]
+            encoded = self.tokenizer.encode_batch_fast([f.decode("utf-8", "replace") for f in batch], add_special_tokens=False)
+            self.known.update((f, np.array(e.ids, "<i4").tobytes()) for f, e in zip(batch, encoded))
         found = [b"".join(map(self.known.__getitem__, fragments)) for fragments in cut]
         for fragment in new:
             if len(fragment) > KEPT_BYTES:
@@ -116,7 +123,7 @@ def encode(text: Column, definition: str) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(definition)
         for batch in batches:
-            yield id_lists([ids for chunk in chunks(batch) for ids in encoder.encode(chunk)])
+            yield from (id_lists(encoder.encode(chunk)) for chunk in chunks(batch))
 
     return ids(text.cast("binary"))
 
@@ -130,7 +137,8 @@ def decode(ids: Column, definition: str) -> Column:
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = token_bytes(definition)
         for batch in batches:
-            yield pa.array([b"".join(map(tokens.__getitem__, row.values.to_numpy().tolist() if row.is_valid else []))
-                            .decode("utf-8", "replace") for row in batch], pa.string())
+            for i in range(0, len(batch), DECODED_ROWS):
+                rows = (row.values.to_numpy().tolist() if row.is_valid else [] for row in batch.slice(i, DECODED_ROWS))
+                yield pa.array([b"".join(map(tokens.__getitem__, row)).decode("utf-8", "replace") for row in rows], pa.string())
 
     return texts(ids)

@@ -122,8 +122,9 @@ def packed_ids(text: Column, definition: str, end_id: int) -> Column:
             raise ValueError(f"token ids need more than {ID_BITS} bits")
         end = np.array([end_id], "<u2").tobytes()
         for batch in batches:
-            yield pa.array([np.frombuffer(found, "<i4").astype("<u2").tobytes() + end
-                            for chunk in chunks(batch) for found in encoder.encode(chunk)], pa.binary())
+            for chunk in chunks(batch):
+                yield pa.array([np.frombuffer(found, "<i4").astype("<u2").tobytes() + end for found in encoder.encode(chunk)],
+                               pa.binary())
 
     return ids(text.cast("binary"))
 
