@@ -73,18 +73,23 @@ def text_counts(text: Column) -> Column:
     return counts(text.cast("binary"))
 
 
-def base_failed() -> Column:
-    """Fewer than ten words, or over a fifth of them repeated."""
-    return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+def base_failed(inside: str = "") -> Column:
+    """Fewer than ten words, or over a fifth of them repeated.
+
+    ``inside`` goes before the names of the columns ``COUNTS``, such as ``"counts."``.
+    """
+    words = F.col(f"{inside}n_words")
+    return (words < 10) | (100 * F.col(f"{inside}n_repeat_words") > 20 * words)
 
 
-def statistics() -> dict[str, Column]:
+def statistics(inside: str = "") -> dict[str, Column]:
     """The statistics that rules may test, from the columns ``COUNTS``; 0 where undefined."""
     def share(part: str, of: str) -> Column:
-        return F.when(F.col(of) > 0, F.col(part) / F.col(of)).otherwise(0.0)
+        part, of = F.col(inside + part), F.col(inside + of)
+        return F.when(of > 0, part / of).otherwise(0.0)
 
     return dict(zip(STATISTICS, (
-        F.col("n_words").cast("double"), share("word_chars", "n_words"), share("n_symbols", "n_words"),
+        F.col(f"{inside}n_words").cast("double"), share("word_chars", "n_words"), share("n_symbols", "n_words"),
         share("n_dup_lines", "n_lines"), share("n_repeat_words", "n_words"),
         share("n_capitals", "word_chars"), share("n_exclamations", "n_words"))))
 
@@ -175,11 +180,11 @@ def fit_rules(counted: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
     return learn_rules({name: rows[name].to_numpy(float) for name in STATISTICS}, (rows["quality"] == 0).to_numpy())
 
 
-def verdict(rules: list[Rule]) -> Column:
+def verdict(rules: list[Rule], inside: str = "") -> Column:
     """The rules as one conditional expression: false for the first rule that holds, else true."""
     if not rules:
         return F.lit(True)
-    columns, chain = statistics(), F
+    columns, chain = statistics(inside), F
     for rule in rules:
         holds = F.lit(True)
         for condition in rule:
@@ -192,3 +197,15 @@ def describe(rules: list[Rule]) -> list[str]:
     """The rules as text, in order."""
     return [" and ".join(f"{c.statistic} {'>' if c.above else '<='} {c.threshold:g}" for c in rule) + " -> poor"
             for rule in rules]
+
+
+def kept_documents(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
+    """The documents that pass the base filter and the rules learned from ``labels``.
+
+    ``docs`` has ``doc_id`` and ``text``; all its columns are returned as they are.
+    """
+    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id", "left_semi")
+    counted = labelled.select("doc_id", text_counts(F.col("text")).alias("c")).select("doc_id", "c.*")
+    rules = fit_rules(counted, labels, max_rows)
+    judged = docs.withColumn("_counts", text_counts(F.col("text")))
+    return judged.where(~base_failed("_counts.") & verdict(rules, "_counts.")).drop("_counts")

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType
 
 from deskmetrics.llm.buckets import in_tiles
 from deskmetrics.llm.run_length_index import RunLengthIndex
@@ -235,6 +235,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             .agg(F.collect_list("place").alias("places")).select("doc", "mark", _spans("places").alias("spans")))
 
 
+@F.arrow_udf(StringType())
+def readable(kept: pa.Array) -> pa.Array:
+    """Bytes as text, without the characters that a removed passage has cut in two."""
+    return pa.array([k.as_py().decode("utf-8", "ignore") for k in kept], pa.string())
+
+
 @F.arrow_udf(BinaryType())
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
     found = []

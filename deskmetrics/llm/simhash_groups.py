@@ -155,3 +155,26 @@ def near_groups(marked: DataFrame, max_distance: int = 4) -> DataFrame:
               .select(F.col("mark").alias("_mark"), F.coalesce("component", "node").alias("component_id")))
     return (marked.drop("component_id").join(broadcast_if_small(computed_once(groups)), F.col("mark") == F.col("_mark"))
             .drop("_mark"))
+
+
+def one_of_each_group(docs: DataFrame, words_per_shingle: int = 4, max_distance: int = 4) -> DataFrame:
+    """``docs`` with only the first document of every near-duplicate group, all columns as they are.
+
+    The first has the smallest ``doc_id``; documents without an id come last, and of
+    rows with equal ids and texts one stays. Texts aren't shuffled, but for such
+    repeated rows and where the chosen ids are too many to broadcast.
+    """
+    content = F.xxhash64("text")
+    marked = computed_once(docs.select("doc_id", content.alias("content"), simhash(F.col("text"), words_per_shingle).alias("mark")))
+    groups = near_groups(marked, max_distance)
+    alone = F.when(F.col("component_id").isNull(), F.col("mark"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "content")
+    rows = groups.groupBy("component_id", alone.alias("alone"), "doc_id", "content").agg(F.count(F.lit(1)).alias("rows"))
+    chosen = computed_once(rows.groupBy("component_id", "alone").agg(F.min_by(F.struct("doc_id", "content", "rows"), order).alias("c"))
+                           .select(F.col("c.doc_id").alias("_id"), F.col("c.content").alias("_content"), "c.rows"))
+    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (content == F.col("_content"))
+    once = docs.join(broadcast_if_small(chosen.where("rows = 1")), same, "left_semi")
+    repeated = chosen.where("rows > 1")
+    if repeated.isEmpty():
+        return once
+    return once.unionByName(docs.join(broadcast_if_small(repeated), same, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -120,3 +120,16 @@ def mixed(docs: DataFrame, thresholds: DataFrame, drawn: Column) -> DataFrame:
     copies = F.col("whole") + (F.col("_drawn") < F.col("below")).cast("int")
     return (joined.withColumns({"source_size": F.col("_total"), "target": F.col("_target"), "copies": copies})
             .drop("_drawn", "_of", "_total", "_target", "whole", "below"))
+
+
+def mixture(docs: DataFrame, size: Column, share: float = 1.5, most: float = 2.0,
+            weights: Sequence[float] = (5, 2, 1)) -> DataFrame:
+    """The mixed corpus itself: every document of ``docs`` as many times as it is taken.
+
+    ``size`` is a document's size in ``docs``. All columns are returned as they are.
+    """
+    drawn = draw(F.col("doc_id"), F.col("text"))
+    sized = computed_once(docs.select("source", size.alias("size"), drawn.alias("draw")))
+    below = mix_thresholds(sized, share, most, weights)
+    taken = mixed(docs.select(F.struct("*").alias("_doc"), "source", drawn.alias("_draw")), below, F.col("_draw"))
+    return taken.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select("_doc.*")
