@@ -135,10 +135,8 @@ def document_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the corpus' token ids to shards and report every document as the shards hold it."""
-    docs = _table(spark, tables_dir, "documents")
-    ids = token_shards.packed_ids(F.col("text"), _tokenizer("word_bpe_49k.json"), end_id=1)
     path = fresh_folder(spark, "tokens")
-    token_shards.write_shards(docs.select("doc_id", ids.alias("ids")), path)
+    token_shards.write_shards(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"), 1, path)
     return token_shards.shard_documents(token_shards.read_shards(spark, path))
 
 

@@ -160,9 +160,9 @@ def near_groups(marked: DataFrame, max_distance: int = 4) -> DataFrame:
 def one_of_each_group(docs: DataFrame, words_per_shingle: int = 4, max_distance: int = 4) -> DataFrame:
     """``docs`` with only the first document of every near-duplicate group, all columns as they are.
 
-    The first has the smallest ``doc_id``; documents without an id come last, and of
-    rows with equal ids and texts one stays. Texts aren't shuffled, but for such
-    repeated rows and where the chosen ids are too many to broadcast.
+    The first has the smallest ``doc_id``; documents without an id come last. Rows
+    with equal ids count as one document, of which one row stays. Texts aren't
+    shuffled, but for repeated rows and where the chosen ids are too many to broadcast.
     """
     content = F.xxhash64("text")
     marked = computed_once(docs.select("doc_id", content.alias("content"), simhash(F.col("text"), words_per_shingle).alias("mark")))

@@ -1,16 +1,18 @@
 """Encoding and decoding texts with byte-pair vocabularies.
 
 A byte pair that occurs inside no token of the vocabulary can't be merged, so a
-text may be cut there. Where such a pair also ends a word, the tokenizer's own
-splitting starts afresh. The fragments between these forced boundaries are
-encoded independently, each distinct one once, and their ids are joined: the
-same ids as for the whole text, for a fraction of the work.
+text may be cut there. Where such a pair also ends a word or a run of punctuation,
+the tokenizer's own splitting starts afresh. The fragments between these forced
+boundaries are encoded independently, each distinct one once, and their ids are
+joined: the same ids as for the whole text, for a fraction of the work.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +22,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 SPACES = list(b" \t\n\v\f\r")
+LETTERS = list(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
+PUNCTUATION = list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
 # A worker keeps the ids of at most this many fragments, each of at most so many bytes.
-KEPT_FRAGMENTS = 200_000
+KEPT_FRAGMENTS = 300_000
 KEPT_BYTES = 64
 BATCH_FRAGMENTS = 4096
 # Texts of about this many bytes are handled, and their results handed on, at a time.
@@ -29,6 +33,14 @@ CHUNK_BYTES = 1 << 20
 DECODED_ROWS = 256
 
 
+# A word of ASCII and Latin-1 letters, after a space or not; it is encoded without any further splitting.
+_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}i", *ids)
+
+
 def _byte_letters() -> dict[str, int]:
     """The letter that byte-level vocabularies write for each byte.
 
@@ -50,10 +62,14 @@ def token_bytes(definition: str) -> list[bytes]:
 
 
 def forced_boundaries(tokens: list[bytes]) -> np.ndarray:
-    """A table over byte pairs, true where a word ends before white space and no token holds the pair."""
+    """A table over byte pairs, true where a word or a run of punctuation ends and no token holds the pair.
+
+    Only ASCII can follow a cut, as other characters may combine with what stands before.
+    """
     cuts = np.zeros((256, 256), bool)
     cuts[:, SPACES] = True
     cuts[SPACES, :] = False
+    cuts[np.ix_(LETTERS, PUNCTUATION)] = cuts[np.ix_(PUNCTUATION, LETTERS)] = True
     for token in tokens:
         for pair in zip(token, token[1:]):
             cuts[pair] = False
@@ -71,6 +87,20 @@ class Encoder:
         self.tokenizer.no_padding()
         self.cuts = forced_boundaries(token_bytes(definition))
         self.known: dict[bytes, bytes] = {}
+        # How the tokenizer writes a word of letters before it looks for merges.
+        self.letters = {byte: letter for letter, byte in _byte_letters().items()}
+        self.lowers = self._library(["A"]) == self._library(["a"])
+        self.drops_space = self._library([" a"]) == self._library(["a"])
+
+    def _library(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _word(self, fragment: bytes) -> list[int]:
+        """The ids of a word of plain letters: the vocabulary's merges are all that is left to do."""
+        text = fragment.decode()
+        text = text.lower() if self.lowers else text
+        written = (text.lstrip() if self.drops_space else text).encode().decode("latin-1").translate(self.letters)
+        return [token.id for token in self.tokenizer.model.tokenize(written)]
 
     def fragments(self, text: bytes) -> list[bytes]:
         codes = np.frombuffer(text, np.uint8)
@@ -83,10 +113,13 @@ class Encoder:
         if len(self.known) > KEPT_FRAGMENTS:
             self.known.clear()
         new = list({f for fragments in cut for f in fragments} - self.known.keys())
-        for i in range(0, len(new), BATCH_FRAGMENTS):
-            batch = new[i:i + BATCH_FRAGMENTS]
-            encoded = self.tokenizer.encode_batch_fast([f.decode("utf-8", "replace") for f in batch], add_special_tokens=False)
-            self.known.update((f, np.array(e.ids, "<i4").tobytes()) for f, e in zip(batch, encoded))
+        words, others = [], []
+        for fragment in new:
+            (words if _WORD.fullmatch(fragment) else others).append(fragment)
+        self.known.update((f, _packed(self._word(f))) for f in words)
+        for i in range(0, len(others), BATCH_FRAGMENTS):
+            batch = others[i:i + BATCH_FRAGMENTS]
+            self.known.update(zip(batch, map(_packed, self._library([f.decode("utf-8", "replace") for f in batch]))))
         found = [b"".join(map(self.known.__getitem__, fragments)) for fragments in cut]
         for fragment in new:
             if len(fragment) > KEPT_BYTES:

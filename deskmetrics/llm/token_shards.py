@@ -156,10 +156,15 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield shard()
 
 
-def write_shards(docs: DataFrame, path: str) -> None:
-    """Write documents (``doc_id``, packed ``ids``) in ascending order of their ids, null first."""
-    ordered = docs.select("doc_id", "ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-    ordered.mapInArrow(_shards, SHARD_SCHEMA).write.parquet(path)
+def write_shards(docs: DataFrame, definition: str, end_id: int, path: str) -> None:
+    """Write the token ids of documents (``doc_id``, ``text``) in ascending order of their ids, null first.
+
+    Texts are sorted before they are encoded: finding the ranges reads its input
+    twice, which must not include the encoding.
+    """
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    encoded = ordered.select("doc_id", packed_ids(F.col("text"), definition, end_id).alias("ids"))
+    encoded.mapInArrow(_shards, SHARD_SCHEMA).write.parquet(path)
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
