@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.operators.joins import broadcast_if_small
+from deskmetrics.operators.materialize import computed_once
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text runs on with the text around them; all others are blocks.
@@ -201,8 +202,9 @@ def site_templates(pages: DataFrame, least_pages: int = 5, share: float = 0.1) -
     counted = (parts.select("host", F.explode(F.array_append("digests", F.lit(-1).cast("bigint"))).alias("digest"))
                .groupBy("host", "digest").agg(F.count(F.lit(1)).alias("pages")))
     # The digest -1 is on every page: its count is the host's number of pages.
+    counted = computed_once(counted.where((F.col("digest") == -1) | (F.col("pages") >= least_pages)))
     total = counted.where("digest = -1").select(F.col("host").alias("_host"), F.col("pages").alias("_all"))
-    often = counted.where((F.col("digest") >= 0) & (F.col("pages") >= least_pages))
+    often = counted.where("digest >= 0")
     return (often.join(broadcast_if_small(total), F.col("host") == F.col("_host"))
             .where(F.col("pages") >= share * F.col("_all"))
             .groupBy("host").agg(F.collect_set("digest").alias("templates")))
