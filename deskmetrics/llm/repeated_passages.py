@@ -3,8 +3,8 @@
 A byte goes if it is covered by ``LENGTH`` bytes that also start in a document with
 a smaller id. Comparing all places of a corpus takes three steps:
 
-1. Every run of ``LENGTH`` bytes has an anchor, the 16 bytes in it whose hash is
-   least. Neighbouring places share anchors, so a text falls into short segments
+1. Every run of ``LENGTH`` bytes has an anchor, the 24 bytes in it whose hash is
+   least: long enough to recur by chance only rarely. Neighbouring places share anchors, so a text falls into short segments
    with one anchor each, and equal runs always lie in segments with equal anchors.
 2. Segments meet by anchor. Most anchors occur in one document and are done; where
    equal segments meet, all but the earliest document's are repeats.
@@ -27,7 +27,7 @@ from deskmetrics.llm.run_length_index import RunLengthIndex
 from deskmetrics.operators.materialize import computed_once
 
 LENGTH = 50
-ANCHOR = 16
+ANCHOR = 24
 # Texts are handled in pieces of at most this many bytes.
 PIECE = 1 << 19
 PLACE_BITS = 20
@@ -49,14 +49,15 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 
 def _hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the 16 and of the 32 bytes from each place on."""
+    """Hashes of the ``ANCHOR`` and of the 32 bytes from each place on."""
     found, factor, by = data.astype(np.uint64) + np.uint64(1), 0x9E3779B97F4A7C15, 1
     kept = []
     while by < 32:
         found = _mixed(found[:-by] * np.uint64(factor) + found[by:])
         by, factor = 2 * by, factor * 0xD6E8FEB86659FD93 % 2 ** 64 | 1
         kept.append(found)
-    return kept[3], kept[4]
+    half = kept[3]
+    return _mixed(half[:-(ANCHOR - 16)] * np.uint64(0x9E3779B97F4A7C15) + half[ANCHOR - 16:]), kept[4]
 
 
 def segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:

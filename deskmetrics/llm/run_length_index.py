@@ -28,17 +28,24 @@ def _ahead(values: np.ndarray, by: int) -> np.ndarray:
 
 
 class RunLengthIndex:
-    """The index of ``data``, which may hold several texts; ``length`` is from 33 to 64 bytes."""
+    """The index of ``data``, which may hold several texts; ``length`` is from 30 to 56 bytes.
+
+    Values are up to 510, so that texts can be parted by values that no byte has.
+    """
 
     def __init__(self, data: np.ndarray, length: int):
         self.length, size = length, len(data)
-        ranks = data.astype(np.int64) + 1
-        for by in (1, 2, 4, 8, 16):
+        # Seven bytes fit into one number; then runs of equal length are joined.
+        seven, values = np.zeros(size, np.int64), data.astype(np.int64) + 1
+        for by in range(7):
+            seven = seven << 9 | _ahead(values, by)
+        ranks = np.unique(seven, return_inverse=True)[1] + 1
+        for by in (7, 14):
             ranks = _ranks(ranks, _ahead(ranks, by)) + 1
-        # Two overlapping runs of 32 bytes cover the whole length, or all but its last byte.
-        whole = _ranks(ranks, _ahead(ranks, length - 32))
+        # Two overlapping runs of 28 bytes cover the whole length, or all but its last byte.
+        whole = _ranks(ranks, _ahead(ranks, length - 28))
         order = np.argsort(whole, kind="stable")
-        short = np.stack([ranks, _ahead(ranks, length - 33)])[:, order]
+        short = np.stack([ranks, _ahead(ranks, length - 29)])[:, order]
         fresh = np.concatenate([[True], whole[order][1:] != whole[order][:-1]])
         self.group = np.cumsum(fresh) - 1
         self.first_place = order[fresh]

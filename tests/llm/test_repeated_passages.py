@@ -42,7 +42,7 @@ def repetitive(seed, n):
 @pytest.mark.parametrize("seed", range(20))
 def test_index_finds_the_first_place_of_every_run(seed):
     rng = np.random.default_rng(seed)
-    length = int(rng.integers(33, 65))
+    length = int(rng.integers(30, 57))
     texts = [t.encode() for t in repetitive(seed, 12)]
     data = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int16)
     sizes = np.array([len(t) for t in texts])
