@@ -37,6 +37,8 @@ MARKED = re.compile(
     r"subscribe|signup|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|comments?|disqus|replies|respond|related|"
     r"recommended|share|sharing|social|complementary|contentinfo|search|pagination|pager|skip|toolbar|masthead)(?:$|[\s_-])",
     re.IGNORECASE)
+# A tag that the end of the page cuts off.
+CUT_OFF = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 CONTENT = frozenset("article main".split())
 # Elements that frame a whole page; a class on them says nothing about its parts.
 FRAME = frozenset("html body main".split())
@@ -90,7 +92,7 @@ class _Tree(HTMLParser):
 def parsed(html: str) -> Node:
     """The root of a page's tree, with the digest of every subtree: its tags and words."""
     tree = _Tree()
-    tree.feed(html)
+    tree.feed(CUT_OFF.sub("", html))
     tree.close()
     root = tree.open[0]
     order, at = [root], 0

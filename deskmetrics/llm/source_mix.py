@@ -74,8 +74,9 @@ def mix_thresholds(sized: DataFrame, share: float = 1.5, most: float = 2.0,
     for level in range(1, LEVELS + 1):
         plan = computed_once(_narrowed(sized, plan, DRAW_BITS - level * LEVEL_BITS))
     # The last bucket holds next to nothing; it is taken when that brings the sum nearer.
-    return plan.select("source", "source_size", "target", "whole",
-                       (F.col("_prefix") + (F.col("_left") * 2 > F.col("_bucket")).cast("int")).alias("below"))
+    below = F.col("_prefix") + (F.col("_left") * 2 > F.col("_bucket")).cast("int")
+    more = F.col("target") > F.col("whole") * F.col("source_size")
+    return plan.select("source", "source_size", "target", "whole", F.when(more, below).otherwise(0).alias("below"))
 
 
 def _narrowed(sized: DataFrame, plan: DataFrame, shift: int) -> DataFrame:

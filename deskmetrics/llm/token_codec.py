@@ -14,6 +14,7 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,7 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+@lru_cache(maxsize=2)
 def token_bytes(definition: str) -> list[bytes]:
     """The bytes of every token by id, from a byte-level ``tokenizers`` JSON file's text."""
     described, letters = json.loads(definition), _byte_letters()
@@ -99,8 +101,10 @@ class Encoder:
         """The ids of a word of plain letters: the vocabulary's merges are all that is left to do."""
         text = fragment.decode()
         text = text.lower() if self.lowers else text
-        written = (text.lstrip() if self.drops_space else text).encode().decode("latin-1").translate(self.letters)
-        return [token.id for token in self.tokenizer.model.tokenize(written)]
+        text = text.lstrip() if self.drops_space else text
+        if not text.isalpha() or not text.isascii():
+            text = text.encode().decode("latin-1").translate(self.letters)
+        return [token.id for token in self.tokenizer.model.tokenize(text)]
 
     def fragments(self, text: bytes) -> list[bytes]:
         codes = np.frombuffer(text, np.uint8)
@@ -111,8 +115,10 @@ class Encoder:
         """The ids of each text."""
         cut = [self.fragments(t) if t else [] for t in texts]
         if len(self.known) > KEPT_FRAGMENTS:
-            self.known.clear()
-        new = list({f for fragments in cut for f in fragments} - self.known.keys())
+            # Common words come first, so the later half is given up.
+            for fragment in list(self.known)[KEPT_FRAGMENTS // 2:]:
+                del self.known[fragment]
+        new = set().union(*cut) - self.known.keys()
         words, others = [], []
         for fragment in new:
             (words if _WORD.fullmatch(fragment) else others).append(fragment)
@@ -127,6 +133,12 @@ class Encoder:
         return found
 
 
+@lru_cache(maxsize=2)
+def encoder(definition: str) -> Encoder:
+    """The process' encoder for a tokenizer; Spark's workers go on with what earlier tasks have met."""
+    return Encoder(definition)
+
+
 def chunks(texts: pa.Array) -> Iterator[list[bytes]]:
     """A binary array as lists of about ``CHUNK_BYTES``; null becomes empty."""
     chunk, size = [], 0
@@ -154,9 +166,8 @@ def encode(text: Column, definition: str) -> Column:
     """
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(definition)
         for batch in batches:
-            yield from (id_lists(encoder.encode(chunk)) for chunk in chunks(batch))
+            yield from (id_lists(encoder(definition).encode(chunk)) for chunk in chunks(batch))
 
     return ids(text.cast("binary"))
 

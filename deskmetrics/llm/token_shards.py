@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskmetrics.llm.token_codec import Encoder, chunks
+from deskmetrics.llm.token_codec import chunks, encoder
 
 ID_BITS = 16
 # A shard is closed at this many tokens; a longer document has a shard of its own.
@@ -117,13 +117,13 @@ def packed_ids(text: Column, definition: str, end_id: int) -> Column:
     """
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(definition)
-        if max(encoder.tokenizer.get_vocab_size() - 1, end_id) >> ID_BITS:
+        known = encoder(definition)
+        if max(known.tokenizer.get_vocab_size() - 1, end_id) >> ID_BITS:
             raise ValueError(f"token ids need more than {ID_BITS} bits")
         end = np.array([end_id], "<u2").tobytes()
         for batch in batches:
             for chunk in chunks(batch):
-                yield pa.array([np.frombuffer(found, "<i4").astype("<u2").tobytes() + end for found in encoder.encode(chunk)],
+                yield pa.array([np.frombuffer(found, "<i4").astype("<u2").tobytes() + end for found in known.encode(chunk)],
                                pa.binary())
 
     return ids(text.cast("binary"))

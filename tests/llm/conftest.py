@@ -21,7 +21,7 @@ def documents(spark):
 @pytest.fixture(scope="session")
 def odd_documents(spark):
     """Made-up rows with nulls, empty and very long texts, repeated rows and clashing extra columns."""
-    words = [f"w{i * i % 997}" for i in range(30_000)]
+    words = [f"w{i}" for i in range(30_000)]
     long = " ".join(words)
     rows = [
         (1, "", "en", "a", 0), (2, None, None, None, None), (None, "a text without an id " * 5, "en", "b", None),

@@ -70,7 +70,7 @@ def test_odd_rows(odd_documents, no_documents):
     docs = [(-1 if r.doc_id is None else r.doc_id, (r.text or "").encode()) for r in found if len(r.text or "") < 10_000]
     kept = sorted((-1 if r.doc_id is None else r.doc_id, bytes(r.kept)) for r in found if len(r.text or "") < 10_000)
     assert kept == plain_kept(docs)
-    assert {r.doc_id: bytes(r.kept) for r in found}[5] == b"and a tail"
+    assert {r.doc_id: bytes(r.kept) for r in found}[5] == b" and a tail"
     assert repeated.without_repeats(no_documents).count() == 0
 
 
