@@ -2,7 +2,7 @@
 
     python -m deskmetrics etl RAW_PATH OUTPUT_ROOT
     python -m deskmetrics analysis PROCESSED_PATH OUTPUT_PATH
-    python -m deskmetrics query NAME TABLES_DIR OUTPUT_PATH
+    python -m deskmetrics query NAME TABLES_DIR OUTPUT_PATH [--priority High ...] [--no-priority]
     python -m deskmetrics stream JOB LANDING SINK CHECKPOINT [--every "1 minute" | --once]
     python -m deskmetrics compact JOB SINK
     python -m deskmetrics list
@@ -36,17 +36,16 @@ STREAM_JOBS = ("daily_metrics", "breach_by_priority", "hourly_counts", "headline
 
 
 def start_stream(spark, job: str, landing: str, sink: str, checkpoint: str, trigger: dict):
-    """Start streaming job ``job``; returns its queries."""
+    """Start streaming job ``job``; returns its query."""
     from deskmetrics.streaming import jobs
 
     if job in jobs.ROLLUPS:
-        return [jobs.start_rollup(spark, job, landing, sink, checkpoint, trigger)]
-    if job == "enrichment":
-        return jobs.start_enrichment(spark, landing, sink, checkpoint, trigger)
-    start = {"breach_alerts": jobs.start_breach_alerts,
+        return jobs.start_rollup(spark, job, landing, sink, checkpoint, trigger)
+    start = {"enrichment": jobs.start_enrichment,
+             "breach_alerts": jobs.start_breach_alerts,
              "windowed_breaches": jobs.start_windowed_breaches,
              "latest_versions": jobs.start_latest_versions}[job]
-    return [start(spark, landing, sink, checkpoint, trigger=trigger)]
+    return start(spark, landing, sink, checkpoint, trigger=trigger)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -62,6 +61,10 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("name", choices=query_names())
     p.add_argument("tables_dir")
     p.add_argument("output_path")
+    p.add_argument("--priority", action="append", default=[], metavar="NAME",
+                   help="priority to select, may be repeated; for reports over chosen priorities")
+    p.add_argument("--no-priority", action="store_true", help="select tickets without a priority too")
+    p.add_argument("--all-priorities", action="store_true", help="select every ticket")
     p = sub.add_parser("stream", help="run a streaming job over a landing folder")
     p.add_argument("job", choices=STREAM_JOBS)
     p.add_argument("landing")
@@ -76,6 +79,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("sink")
     sub.add_parser("list", help="print the query names")
     args = parser.parse_args(argv)
+    if args.command == "query" and (args.priority or args.no_priority or args.all_priorities) \
+            and "priorities" not in inspect.signature(getattr(queries, args.name)).parameters:
+        parser.error(f"{args.name} doesn't select priorities")
 
     if args.command == "list":
         print("\n".join(query_names()))
@@ -89,7 +95,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "analysis":
         etl.run_analysis(spark, args.processed_path).write.mode("overwrite").parquet(args.output_path)
     elif args.command == "query":
-        result = getattr(queries, args.name)(spark, args.tables_dir)
+        chosen = [*args.priority, *[None] * args.no_priority]
+        options = {"priorities": chosen} if chosen or args.all_priorities else {}
+        result = getattr(queries, args.name)(spark, args.tables_dir, **options)
         result.write.mode("overwrite").parquet(args.output_path)
     elif args.command == "stream":
         from deskmetrics.streaming import jobs

@@ -16,18 +16,28 @@ QUANTILE_ACCURACY = 10_000
 # log2 of the distinct-count sketch's bucket count: about 0.8% standard error,
 # and small groups are counted exactly.
 DISTINCT_LG_K = 14
+DRAW = "draw"
 
 
-def sampled_breach_by_priority(rows: DataFrame, fraction: float = 0.1,
-                               seed: int = 42) -> DataFrame:
+def with_draw(scan: DataFrame, seed: int = 42) -> DataFrame:
+    """Rows read from files with ``draw``, a pseudo-random number from 0 to below 1.
+
+    It is a hash of the seed, the file's name and the row's place in the file, so it
+    doesn't depend on how files are split into tasks.
+    """
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return scan.withColumn(DRAW, F.shiftrightunsigned(place, 11) / F.lit(float(1 << 53)))
+
+
+def sampled_breach_by_priority(rows: DataFrame, fraction: float = 0.1) -> DataFrame:
     """Ticket count and breach rate per priority, estimated from a Bernoulli sample.
 
-    Each row is kept independently with probability ``fraction``; the same
-    seed over the same input gives the same sample.
+    Each row is kept independently with probability ``fraction``, by its ``draw``
+    (see :func:`with_draw`): the same seed over the same files gives the same sample.
     """
     if not 0.0 < fraction <= 1.0:
         raise ValueError("fraction must be in (0, 1]")
-    sample = rows.sample(withReplacement=False, fraction=fraction, seed=seed)
+    sample = rows.where(F.col(DRAW) < fraction)
     return sample.groupBy("priority").agg(
         (F.count(F.lit(1)) / F.lit(float(fraction))).alias("est_tickets"),
         percent(breaches(), F.count(F.lit(1))).alias("breach_rate"),
@@ -48,7 +58,9 @@ def approx_resolution_quantiles(rows: DataFrame,
 
 def approx_daily_customers(rows: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Tickets (exact) and distinct customers (HyperLogLog estimate) per creation day."""
+    # The sketch ignores empty strings, which are ids like any other here.
+    customer = F.concat(F.lit("id "), "customer_id")
     return rows.groupBy(day_label()).agg(
         F.count(F.lit(1)).alias("total_tickets"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(customer, lg_k)).alias("customers"),
     )

@@ -13,13 +13,12 @@ DEFAULT_BROADCAST_ROWS = 500_000
 def fits_broadcast(df: DataFrame, max_rows: int | None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Counts at most ``max_rows + 1`` rows, so the check itself stays bounded.
-    ``None`` disables the check and the decision is left to the planner and
-    adaptive execution, which use their own measured sizes.
+    A plain count sends one number per task, so it suits a side of any size; the
+    side should be stored, as counting computes it. ``None`` disables the check and
+    the decision is left to the planner and adaptive execution, which use their
+    own measured sizes.
     """
-    if max_rows is None:
-        return False
-    return df.limit(max_rows + 1).count() <= max_rows
+    return max_rows is not None and df.count() <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:

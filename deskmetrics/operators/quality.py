@@ -5,7 +5,7 @@ The checks only report; processing itself keeps its rules and its results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.functions import sla
@@ -130,18 +130,17 @@ def landing_delays(raw: DataFrame) -> DataFrame:
 AGE_BANDS = (("0-4h", 0), ("4-8h", 4), ("8-24h", 8), ("24-48h", 24), ("48h+", 48))
 
 
-def open_ticket_backlog(current: DataFrame, policy=None) -> DataFrame:
-    """Open tickets per priority and age band as of the latest landing, and how many are past target.
+def open_ticket_backlog(current: DataFrame, as_of: Column, policy=None) -> DataFrame:
+    """Open tickets per priority and age band at ``as_of``, and how many are past target.
 
     ``current`` holds one current version per ticket (see
     :func:`~deskmetrics.operators.versions.latest_versions`). A ticket is open
     when its status is neither Resolved nor Closed (NULL included) and it has
     a customer. Its age is measured in whole epoch seconds from creation to
-    the latest ``loaded_at`` of the table; a ticket without a creation time has
+    ``as_of``, a timestamp; a ticket without a creation time has
     a NULL band. ``past_target`` counts open tickets older than their
     priority's target.
     """
-    as_of = current.agg(F.max("loaded_at")).scalar()
     resolved = F.coalesce(F.col("status").isin(list(sla.RESOLVED_STATUSES)), F.lit(False))
     open_rows = current.where(F.col("customer_id").isNotNull() & ~resolved)
     age = (F.unix_seconds(as_of) - F.unix_seconds("creation_date")) / F.lit(3600)

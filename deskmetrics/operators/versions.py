@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskmetrics.operators.joins import broadcast_if_small
+from deskmetrics.operators.materialize import computed_once
 from deskmetrics.sources.schema import RAW_COLUMNS
 
 # Order that picks one version among rows landed at the same instant.
@@ -51,18 +53,20 @@ def distinct_rows(raw: DataFrame) -> DataFrame:
 def duplicate_ticket_ids(raw: DataFrame) -> DataFrame:
     """Ticket ids on two or more rows, with row and version counts and landing span.
 
-    Two aggregations: exact copies collapse to versions first (combined inside
-    each task), then versions roll up per ticket id.
+    Repeated ids are found by counting ids alone. Only their rows, a few percent,
+    are then compared in full: exact copies collapse to versions, combined inside
+    each task, and versions roll up per ticket id.
     """
     cols = [c for c in RAW_COLUMNS if c in raw.columns]
-    versions = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    per_id = versions.groupBy("ticket_id").agg(
+    repeated = raw.groupBy("ticket_id").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select("ticket_id")
+    rows = raw.join(broadcast_if_small(computed_once(repeated)), "ticket_id", "left_semi")
+    versions = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    return versions.groupBy("ticket_id").agg(
         F.sum("copies").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_versions"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
-    return per_id.where(F.col("row_count") >= 2)
 
 
 def reopened_tickets(raw: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskmetrics.operators import quality
 from deskmetrics.operators.enrich import enrich_tickets
 from deskmetrics.operators.joins import DEFAULT_BROADCAST_ROWS
 from deskmetrics.operators.rollups import category_metrics, daily_metrics
@@ -52,3 +53,15 @@ def run_etl(spark: SparkSession, input_path: str, output_root: str,
 def run_analysis(spark: SparkSession, processed_path: str, top: int = 5) -> DataFrame:
     """Read a processed tickets dataset and return the stacked analysis report."""
     return analysis_report(scan_processed(spark, processed_path), top=top)
+
+
+def write_quarantine(raw: DataFrame, root: str) -> DataFrame:
+    """Write flagged raw rows to ``root/rows`` and their number per rule to ``root/counts``.
+
+    Returns the flagged rows, read back; the counts are taken from what was written.
+    """
+    spark = raw.sparkSession
+    write_parquet(quality.ticket_anomalies(raw), f"{root}/rows")
+    flagged = spark.read.parquet(f"{root}/rows")
+    write_parquet(quality.anomaly_counts(flagged), f"{root}/counts")
+    return flagged

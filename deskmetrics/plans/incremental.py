@@ -34,7 +34,14 @@ from deskmetrics.operators.joins import DEFAULT_BROADCAST_ROWS
 from deskmetrics.sources.schema import RAW_SCHEMA
 from deskmetrics.sources.sinks import CATEGORY, DAILY, PROCESSED, output_path, write_parquet
 from deskmetrics.sources.tables import scan_processed
-from deskmetrics.streaming.sinks import BATCH, BatchFolderSink, compact, read_batches, read_current
+from deskmetrics.streaming.sinks import (
+    BATCH,
+    BatchFolderSink,
+    batch_folder,
+    compact,
+    read_batches,
+    read_current,
+)
 from deskmetrics.streaming.source import ticket_stream
 
 
@@ -77,12 +84,9 @@ class IncrementalEtl:
             F.grouping_id().alias("gid"), *rollups.partial_measures())
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        try:
-            BatchFolderSink(self.state_path)(rows, batch_id)
-            BatchFolderSink(self.parts_path)(self._parts(rows), batch_id)
-        finally:
-            rows.unpersist()
+        BatchFolderSink(self.state_path)(batch, batch_id)
+        stored = self.spark.read.schema(batch.schema).parquet(batch_folder(self.state_path, batch_id))
+        BatchFolderSink(self.parts_path)(self._parts(stored), batch_id)
 
     def catch_up(self) -> None:
         """Judge and store every raw row landed since the last run, with its partial sums."""

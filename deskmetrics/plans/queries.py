@@ -2,13 +2,15 @@
 
 ``tables_dir`` is a folder holding ``support_tickets.parquet`` and, where a
 query needs them, ``customer_accounts.parquet`` and ``sla_policy.parquet``.
-Each function reads the whole tables and returns a lazy DataFrame; the few
-that are jobs (ETL runs, quarantine writes) write under the session's shared
-checkpoint folder first.
+Each function reads the whole tables and returns a DataFrame. Jobs such as ETL
+runs and reports with several tables write under the session's shared checkpoint
+folder first, and so do queries that read an intermediate table more than once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -219,8 +221,12 @@ def preview_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw-ticket profile: row count, counts per category and priority, mean whole hours."""
-    return reports.raw_profile(_raw(spark, tables_dir)).summary
+    """Raw-ticket profile: row count, counts per category and priority, mean whole hours.
+
+    The figures and a preview of the first rows are written as two tables.
+    """
+    profile = reports.raw_profile(_raw(spark, tables_dir))
+    return reports.write_tables(profile, fresh_folder(spark, "raw-profile"))
 
 
 # Filters.
@@ -240,21 +246,29 @@ def breached_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filters.breached_tickets(_processed(spark, tables_dir))
 
 
-def filter_priorities(spark: SparkSession, tables_dir: str) -> DataFrame:
+def filter_priorities(spark: SparkSession, tables_dir: str,
+                      priorities: Iterable[str | None] = DEFAULT_SELECTION) -> DataFrame:
     """Tickets of the selected priorities; an empty selection keeps all tickets."""
-    return filters.filter_priorities(_processed(spark, tables_dir), DEFAULT_SELECTION)
+    return filters.filter_priorities(_processed(spark, tables_dir), priorities)
 
 
-def filtered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Headline figures and distribution tables over selected rows, NULL groups dropped."""
+def filtered_report(spark: SparkSession, tables_dir: str,
+                    priorities: Iterable[str | None] = DEFAULT_SELECTION) -> DataFrame:
+    """Headline figures and distribution tables over selected rows, NULL groups dropped.
+
+    The figures, the selected tickets and the priorities on offer are written as
+    three tables.
+    """
     judged = _judged(spark, tables_dir)
-    return reports.filtered_summary(filters.filter_priorities(judged, DEFAULT_SELECTION))
+    processed = processing.attach_customer_metrics(judged, processing.customer_metrics(judged))
+    report = reports.filtered_report(judged, processed, priorities)
+    return reports.write_tables(report, fresh_folder(spark, "filtered-report"))
 
 
 # Versions, duplicates and data quality.
 
 def latest_ticket_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per ``key``: the most recently landed version, ties broken by TIE_ORDER."""
+    """The most recently landed version of every ticket."""
     return versions.latest_versions(_raw(spark, tables_dir))
 
 
@@ -269,10 +283,8 @@ def duplicate_ticket_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ticket_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the quarantine table of flagged rows and return it, read back."""
-    path = fresh_folder(spark, "quarantine")
-    write_parquet(quality.ticket_anomalies(_raw(spark, tables_dir)), path)
-    return spark.read.parquet(path)
+    """Write the quarantine table of flagged rows and its counts per rule; return the table."""
+    return etl.write_quarantine(_raw(spark, tables_dir), fresh_folder(spark, "quarantine"))
 
 
 def unknown_customer_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,7 +308,8 @@ def sla_status_with_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sampled_breach_by_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticket count and breach rate per priority, estimated from a Bernoulli sample."""
-    return approx.sampled_breach_by_priority(_judged(spark, tables_dir))
+    scan = approx.with_draw(spark.read.parquet(table_path(tables_dir, RAW_TICKETS)))
+    return approx.sampled_breach_by_priority(processing.judged_tickets(scan, keep=(approx.DRAW,)))
 
 
 def approx_resolution_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -322,13 +335,13 @@ def upsert_processed_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Account attributes and landing behaviour.
 
 def plan_breach_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tickets, breaches, breach rate and mean score per account attribute ``by``."""
+    """Tickets, breaches, breach rate and mean score per support plan."""
     return quality.account_breach_rates(_judged(spark, tables_dir),
                                         tables.accounts(spark, tables_dir), "support_plan")
 
 
 def region_breach_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tickets, breaches, breach rate and mean score per account attribute ``by``."""
+    """Tickets, breaches, breach rate and mean score per account region."""
     return quality.account_breach_rates(_judged(spark, tables_dir),
                                         tables.accounts(spark, tables_dir), "region")
 
@@ -340,7 +353,8 @@ def landing_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def open_ticket_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open tickets per priority and age band as of the latest landing, and how many are past target."""
-    return quality.open_ticket_backlog(versions.latest_versions(_raw(spark, tables_dir)))
+    raw = _raw(spark, tables_dir)
+    return quality.open_ticket_backlog(versions.latest_versions(raw), raw.agg(F.max("loaded_at")).scalar())
 
 
 # Single operators, each over the whole tables.
@@ -351,11 +365,9 @@ def typed_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw tickets written twice to one place and read back: the second write replaces the first."""
+    """Raw tickets written to a new folder and read back."""
     path = fresh_folder(spark, "raw-copy")
-    raw = _raw(spark, tables_dir)
-    write_parquet(raw, path)
-    write_parquet(raw, path)
+    write_parquet(_raw(spark, tables_dir), path)
     return tables.scan_raw(spark, path)
 
 
@@ -403,11 +415,12 @@ def attach_customer_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return processing.attach_customer_metrics(judged, processing.customer_metrics(judged))
 
 
-def ticket_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Inner-join tickets to their customer's figures, in processed column order."""
+def ticket_detail(spark: SparkSession, tables_dir: str,
+                  priorities: Iterable[str | None] = DEFAULT_SELECTION) -> DataFrame:
+    """The dashboard's detail table: the processed tickets of the selected priorities."""
     judged = _judged(spark, tables_dir)
     processed = processing.attach_customer_metrics(judged, processing.customer_metrics(judged))
-    return reports.filtered_report(judged, processed, DEFAULT_SELECTION).detail
+    return reports.filtered_report(judged, processed, priorities).detail
 
 
 def avg_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:

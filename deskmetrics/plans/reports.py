@@ -12,7 +12,7 @@ tickets are scanned once per report however many sections it has.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ from deskmetrics.operators.rollups import (
     share_of_total,
 )
 from deskmetrics.operators.stack import Section, stack, text_key
+from deskmetrics.sources.sinks import write_parquet
 
 _N = "n"
 
@@ -163,6 +164,13 @@ def filtered_report(judged: DataFrame, processed: DataFrame,
     )
 
 
+def write_tables(report: FilteredReport | RawProfile, root: str) -> DataFrame:
+    """Write each table of a report to ``root/<name>``; returns the summary, read back."""
+    for field in fields(report):
+        write_parquet(getattr(report, field.name), f"{root}/{field.name}")
+    return report.summary.sparkSession.read.parquet(f"{root}/summary")
+
+
 PREVIEW_ORDER = ["ticket_id", "loaded_at", "customer_id", "issue_category", "priority",
                  "status", "creation_date", "resolution_date", "satisfaction_score",
                  "description"]

@@ -1,20 +1,21 @@
 """Merging newly landed raw tickets into the processed tickets table by ticket id.
 
-The table keeps two datasets per version under its root:
-
-* ``state/v=<n>``: the current raw version of every ticket (newest ``loaded_at``
-  wins, see :func:`~deskmetrics.operators.versions.latest_versions`), tickets
-  without a customer included, so that an older version arriving late can
-  never replace a newer one that dropped its customer;
+The table keeps two datasets under its root:
+
+* ``state``: the current raw version of every ticket (newest ``loaded_at`` wins,
+  see :func:`~deskmetrics.operators.versions.latest_versions`), tickets without a
+  customer included, so that an older version arriving late can never replace a
+  newer one that dropped its customer. Merge n stores only the tickets that its
+  rows name, in ``state/batch_id=<n>``; a ticket's newest batch holds its current
+  version. :meth:`CurrentStateTable.compact` folds the batches now and then;
 * ``processed/v=<n>``: that state processed, with per-customer figures
   recomputed over the current versions.
 
-A merge writes version n + 1 from version n and the new rows, then appends one
-row to the commit log ``commits``. Only the tickets named in the new rows are
-shuffled to resolve their newest version; the others are carried over. A version without a commit row is ignored
-and rewritten by the next attempt, and a batch id already in the log is not
-applied again, so a stopped and restarted merge applies each batch once.
-Merging is also idempotent: merging the same rows twice leaves the same state.
+A merge ends with one row in the commit log ``commits``. What an unfinished merge
+has written is ignored and rewritten by the next attempt, and a batch id already
+in the log is not applied again, so a stopped and restarted merge applies each
+batch once. Merging is also idempotent: merging the same rows twice leaves the
+same state.
 """
 
 from __future__ import annotations
@@ -25,15 +26,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskmetrics.operators.enrich import enrich_tickets
-from deskmetrics.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
+from deskmetrics.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from deskmetrics.operators.materialize import computed_once
 from deskmetrics.operators.versions import latest_versions
 from deskmetrics.sources.schema import (
     PROCESSED_COLUMNS,
     PROCESSED_SCHEMA,
     RAW_COLUMNS,
+    RAW_SCHEMA,
     check_raw,
 )
+from deskmetrics.streaming.sinks import BATCH, BatchFolderSink, compact, read_current
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.IntegerType(), False),
@@ -50,8 +53,8 @@ class CurrentStateTable:
         self.root = root.rstrip("/")
         self.broadcast_ids = broadcast_ids
 
-    def _path(self, part: str, version: int) -> str:
-        return f"{self.root}/{part}/v={version}"
+    def _path(self, version: int) -> str:
+        return f"{self.root}/processed/v={version}"
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -77,24 +80,27 @@ class CurrentStateTable:
         v = self.version() if version is None else version
         if v is None:
             return self.spark.createDataFrame([], PROCESSED_SCHEMA)
-        return self.spark.read.parquet(self._path("processed", v)).select(*PROCESSED_COLUMNS)
+        return self.spark.read.parquet(self._path(v)).select(*PROCESSED_COLUMNS)
 
-    def _merged_state(self, previous: DataFrame, incoming: DataFrame) -> DataFrame:
-        """Current versions after merging ``incoming`` into ``previous``.
+    def _newest_batch(self, rows: DataFrame) -> DataFrame:
+        """Of stored rows, those of each ticket's newest batch.
 
-        Only tickets named in the batch can change. When the batch's ticket ids
-        pass a bounded size check they are broadcast: untouched tickets are
-        kept by an anti-join where they are read, and only the touched tickets
-        are shuffled to resolve their newest version. Otherwise the whole
-        state is resolved again.
+        Only tickets that a later batch than the first names can have several
+        rows. There are few of them between compactions, so they are broadcast
+        after a size check, and the large first batch is filtered where it is read.
         """
-        ids = computed_once(incoming.select("ticket_id").distinct())
-        if not fits_broadcast(ids, self.broadcast_ids):
-            return latest_versions(previous.unionByName(incoming))
-        touched = F.broadcast(ids)
-        untouched = previous.join(touched, "ticket_id", "left_anti")
-        changed = previous.join(touched, "ticket_id", "left_semi").unionByName(incoming)
-        return untouched.unionByName(latest_versions(changed).select(*RAW_COLUMNS))
+        first = rows.agg(F.min(BATCH)).scalar()
+        again = computed_once(rows.where(F.col(BATCH) > first).groupBy("ticket_id").agg(F.max(BATCH).alias("_newest")))
+        return (rows.join(broadcast_if_small(again, self.broadcast_ids), "ticket_id", "left")
+                .where(F.col("_newest").isNull() | (F.col(BATCH) == F.col("_newest"))).drop("_newest"))
+
+    def state(self, version: int) -> DataFrame:
+        """The current raw version of every ticket as of a merge."""
+        return read_current(self.spark, f"{self.root}/state", RAW_SCHEMA, self._newest_batch, version).select(*RAW_COLUMNS)
+
+    def compact(self) -> int | None:
+        """Fold the state's batches into one, so later merges read fewer files."""
+        return compact(self.spark, f"{self.root}/state", RAW_SCHEMA, self._newest_batch)
 
     def merge(self, new_rows: DataFrame, batch_id: str) -> int:
         """Merge raw rows as batch ``batch_id``; returns the committed version."""
@@ -102,17 +108,12 @@ class CurrentStateTable:
         if applied:
             return current
         incoming = check_raw(new_rows)
-        if current is None:
-            new_state = latest_versions(incoming)
-        else:
-            previous = self.spark.read.parquet(self._path("state", current)).select(*RAW_COLUMNS)
-            new_state = self._merged_state(previous, incoming)
         target = 0 if current is None else current + 1
-        state_path = self._path("state", target)
-        new_state.write.mode("overwrite").parquet(state_path)
-        state = self.spark.read.parquet(state_path)
-        enrich_tickets(state.select(*RAW_COLUMNS)).write.mode("overwrite").parquet(
-            self._path("processed", target))
+        if current is not None:
+            named = broadcast_if_small(computed_once(incoming.select("ticket_id").distinct()), self.broadcast_ids)
+            incoming = self.state(current).join(named, "ticket_id", "left_semi").unionByName(incoming)
+        BatchFolderSink(f"{self.root}/state", latest_versions)(incoming, target)
+        enrich_tickets(self.state(target)).write.mode("overwrite").parquet(self._path(target))
         self.spark.createDataFrame([(target, batch_id)], COMMIT_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
         return target

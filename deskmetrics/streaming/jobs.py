@@ -19,9 +19,9 @@ folder, so a stopped job restarts where it left off.
 * A compaction job (:func:`compact_rollup`, :func:`compact_latest_versions`)
   stores the current content, so reads cost the current state plus the
   batches since the last compaction rather than the whole history.
-* Processed tickets are the judged rows (an append sink) joined at read time
-  to the per-customer roll-up, so a ticket's per-customer figures always cover
-  every ticket of its customer seen so far.
+* Processed tickets are the judged rows (an append sink), joined at read time
+  to their customers' figures over the same rows, so a ticket's per-customer
+  figures always cover every ticket of its customer seen so far.
 """
 
 from __future__ import annotations
@@ -176,23 +176,22 @@ def compact_latest_versions(spark: SparkSession, sink_path: str) -> int | None:
 
 # Processed tickets.
 
-def start_enrichment(spark: SparkSession, landing_path: str, sink_root: str,
-                     checkpoint_root: str, trigger: dict | None = None,
-                     max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Two queries: judged rows appended to ``tickets``, per-customer roll-up in ``customers``."""
+def start_enrichment(spark: SparkSession, landing_path: str, sink_path: str,
+                     checkpoint: str, trigger: dict | None = None,
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append every arriving row with a customer, judged."""
     rows = _judged(ticket_stream(spark, landing_path, max_files_per_trigger))
-    tickets = _start(rows.writeStream.format("parquet").outputMode("append"),
-                     f"{checkpoint_root}/tickets", trigger, f"{sink_root}/tickets")
-    customers = start_rollup(spark, "customer_metrics", landing_path, f"{sink_root}/customers",
-                             f"{checkpoint_root}/customers", trigger, max_files_per_trigger)
-    return [tickets, customers]
-
-
-def read_enriched(spark: SparkSession, sink_root: str) -> DataFrame:
-    """Processed tickets: judged rows joined to their customer's current figures."""
-    rows = spark.read.parquet(f"{sink_root}/tickets").select(*enrich.JUDGED_COLUMNS)
-    customers = read_rollup(spark, "customer_metrics", f"{sink_root}/customers")
-    return enrich.attach_customer_metrics(rows, customers)
+    return _start(rows.writeStream.format("parquet").outputMode("append"), checkpoint, trigger, sink_path)
+
+
+def read_enriched(spark: SparkSession, sink_path: str) -> DataFrame:
+    """Processed tickets: judged rows joined to their customers' figures.
+
+    The figures come from the same stored rows, so no ticket waits for a second
+    stream to catch up.
+    """
+    rows = spark.read.parquet(sink_path).select(*enrich.JUDGED_COLUMNS)
+    return enrich.attach_customer_metrics(rows, enrich.customer_metrics(rows))
 
 
 def await_all(queries: list[StreamingQuery] | StreamingQuery) -> None:

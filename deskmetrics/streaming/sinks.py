@@ -25,6 +25,11 @@ from pyspark.sql import types as T
 BATCH = "batch_id"
 
 
+def batch_folder(path: str, batch_id: int) -> str:
+    """Where a sink at ``path`` keeps one batch."""
+    return f"{path}/{BATCH}={int(batch_id)}"
+
+
 class BatchFolderSink:
     """``foreachBatch`` function writing each micro-batch under ``path/batch_id=<n>``.
 
@@ -38,7 +43,7 @@ class BatchFolderSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch if self.transform is None else self.transform(batch)
-        rows.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={int(batch_id)}")
+        rows.write.mode("overwrite").parquet(batch_folder(self.path, batch_id))
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -88,16 +93,18 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType,
 
 def compact(spark: SparkSession, path: str, schema: T.StructType,
             resolve: Callable[[DataFrame], DataFrame]) -> int | None:
-    """Store the current content through the newest stored batch; returns that batch id.
+    """Store the current content of all complete batches; returns the last one's id, or None.
 
-    Later reads start from the stored state, so their cost follows the size of
-    the current content and the batches since, not the whole history. The
-    state is written before its commit row, so a compaction stopped part-way
-    is never read; running it again rewrites it.
+    Only batches that a later one follows are known to be complete: the newest may
+    still be being written by a running stream. Later reads start from the stored
+    state, so their cost follows the size of the current content and the batches
+    since, not the whole history. The state is written before its commit row, so
+    a compaction stopped part-way is never read; running it again rewrites it.
     """
-    upto = read_batches(spark, path, schema).agg(F.max(BATCH)).first()[0]
-    if upto is None:
-        return None
+    ids = read_batches(spark, path, schema).select(BATCH).distinct()
+    upto = ids.where(F.col(BATCH) < ids.agg(F.max(BATCH)).scalar()).agg(F.max(BATCH)).first()[0]
+    if upto is None or upto == _compacted_upto(spark, path):
+        return upto
     current = read_current(spark, path, schema, resolve, through=upto)
     current.write.mode("overwrite").parquet(f"{path}/_compacted/upto={upto}")
     spark.createDataFrame([(int(upto),)], _COMMITS).coalesce(1) \

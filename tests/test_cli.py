@@ -1,5 +1,7 @@
 """The command line writes a query's result as Parquet and runs streaming jobs."""
 
+import pytest
+
 from deskmetrics.__main__ import main, query_names
 from deskmetrics.operators import enrich, rollups
 from deskmetrics.plans import queries
@@ -31,3 +33,11 @@ def test_stream_and_compact_commands(spark, tmp_path):
     got = sorted(map(tuple, jobs.read_rollup(spark, "hourly_counts", sink).collect()), key=repr)
     rows = enrich.judged_tickets(spark.createDataFrame(FIRST + SECOND, RAW_SCHEMA))
     assert got == sorted(map(tuple, rollups.hourly_counts(rows).collect()), key=repr)
+
+
+def test_priorities_are_chosen_on_the_command_line(spark, sf0001, tmp_path):
+    out = str(tmp_path / "low")
+    main(["query", "filter_priorities", sf0001, out, "--priority", "Low", "--no-priority"])
+    assert {r.priority for r in spark.read.parquet(out).select("priority").distinct().collect()} == {"Low", None}
+    with pytest.raises(SystemExit):
+        main(["query", "daily_metrics", sf0001, out, "--priority", "Low"])

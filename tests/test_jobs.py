@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskmetrics.operators import approx, enrich, quality, rollups
-from deskmetrics.plans import etl, upsert
+from deskmetrics.plans import etl, reports, upsert
 from deskmetrics.plans.sql import reference_sql
 from deskmetrics.sources import tables
 from deskmetrics.sources.synthetic import synthetic_tickets
@@ -67,7 +67,32 @@ def test_quarantine_counts_cover_every_flag(spark, odd):
     flagged = quality.ticket_anomalies(tables.raw_tickets(spark, odd))
     counts = {r.rule: r["count"] for r in quality.anomaly_counts(flagged).collect()}
     assert set(counts) <= set(quality.RULES)
-    assert sum(counts.values()) == flagged.count()
+    raw = duckdb_frame("SELECT * FROM support_tickets", odd)
+    assert counts["no_customer"] == raw.customer_id.isna().sum()
+    assert counts["no_creation"] == raw.creation_date.isna().sum()
+    assert counts["negative_duration"] == (raw.resolution_date < raw.creation_date).sum()
+
+
+def test_quarantine_is_written_with_its_counts(spark, sf0001, tmp_path):
+    root = str(tmp_path / "quarantine")
+    flagged = etl.write_quarantine(tables.raw_tickets(spark, sf0001), root)
+    counts = spark.read.parquet(f"{root}/counts")
+    assert sorted_rows(counts) == sorted_rows(flagged.groupBy("rule").count())
+
+
+def test_reports_write_all_their_tables(spark, sf0001, tmp_path):
+    raw = tables.raw_tickets(spark, sf0001)
+    judged = enrich.judged_tickets(raw)
+    report = reports.filtered_report(judged, enrich.enrich_tickets(raw), ["High", None])
+    root = str(tmp_path / "filtered")
+    assert reports.write_tables(report, root).count() > 0
+    detail = spark.read.parquet(f"{root}/detail")
+    assert detail.count() == judged.where("priority = 'High' or priority is null").count() and len(detail.columns) == 16
+    assert sorted_rows(spark.read.parquet(f"{root}/choices")) == sorted_rows(judged.select("priority").distinct())
+    root = str(tmp_path / "profile")
+    reports.write_tables(reports.raw_profile(raw), root)
+    first = sorted(r.ticket_id for r in raw.select("ticket_id").collect())[:5]
+    assert sorted(r.ticket_id for r in spark.read.parquet(f"{root}/preview").collect()) == first
 
 
 def _exact(spark, tables_dir):
@@ -77,11 +102,16 @@ def _exact(spark, tables_dir):
 
 
 def test_sampled_estimates_stay_within_bounds(spark, sf001):
-    rows, exact = _exact(spark, sf001)
-    f = 0.1
-    got = {r.priority: r for r in approx.sampled_breach_by_priority(rows, f, seed=11).collect()}
-    again = {r.priority: tuple(r) for r in approx.sampled_breach_by_priority(rows, f, seed=11).collect()}
-    assert {k: tuple(v) for k, v in got.items()} == again
+    _, exact = _exact(spark, sf001)
+    f, samples = 0.1, []
+    for size in ("128m", "100k", "17k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        scan = approx.with_draw(spark.read.parquet(f"{sf001}/support_tickets.parquet"), seed=11)
+        rows = enrich.judged_tickets(scan, keep=(approx.DRAW,))
+        samples.append(sorted_rows(approx.sampled_breach_by_priority(rows, f)))
+        got = {r.priority: r for r in approx.sampled_breach_by_priority(rows, f).collect()}
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert samples[0] == samples[1] == samples[2]
     for priority, (n, b) in exact.items():
         if n < 1000:
             continue
@@ -125,3 +155,36 @@ def test_upsert_without_a_broadcast_of_touched_ids(spark, sf001, tmp_path):
     version = table.merge(raw.where(F.unix_micros("loaded_at") > cut), "second")
     assert_same_rows(table.processed(version).toPandas(),
                      duckdb_frame(reference_sql("upsert_processed_tickets"), sf001))
+
+
+def test_an_empty_customer_id_counts_as_a_customer(spark):
+    rows = spark.createDataFrame([("2026-11-02 01:00:00", c) for c in ("a", "b", "", "a")], "creation_date string, customer_id string")
+    days = rows.select(F.to_timestamp("creation_date").alias("creation_date"), "customer_id")
+    assert approx.approx_daily_customers(days).first().customers == 3
+
+
+def test_upsert_stopped_part_way_starts_again(spark, sf0001, tmp_path, monkeypatch):
+    raw = tables.raw_tickets(spark, sf0001)
+    cut = raw.agg(F.percentile_approx(F.unix_micros("loaded_at"), 0.6)).first()[0]
+    table = upsert.CurrentStateTable(spark, str(tmp_path / "t"))
+    table.merge(raw.where(F.unix_micros("loaded_at") <= cut), "first")
+    rest = raw.where(F.unix_micros("loaded_at") > cut)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(upsert, "enrich_tickets", lambda state: state.select("no such column"))
+        with pytest.raises(Exception):
+            table.merge(rest, "second")
+    assert table.version() == 0
+    table.merge(rest, "second")
+    expected = duckdb_frame(reference_sql("upsert_processed_tickets"), sf0001)
+    assert_same_rows(table.processed().toPandas(), expected)
+    assert table.compact() == 0
+    table.merge(rest, "again")
+    assert_same_rows(table.processed().toPandas(), expected)
+
+
+def test_a_small_merge_stores_only_its_tickets(spark, sf0001, tmp_path):
+    raw = tables.raw_tickets(spark, sf0001)
+    table = upsert.CurrentStateTable(spark, str(tmp_path / "t"))
+    table.merge(raw, "all")
+    table.merge(raw.limit(3), "few")
+    assert spark.read.parquet(str(tmp_path / "t/state/batch_id=1")).count() <= 3

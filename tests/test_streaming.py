@@ -1,11 +1,14 @@
 """Streaming jobs on small landing folders built by the tests (rows are made up)."""
 
 import datetime as dt
+import os
+
+import pytest
 
 from deskmetrics.operators import enrich, rollups, versions
 from deskmetrics.sources.schema import RAW_SCHEMA
 from deskmetrics.streaming import jobs
-from deskmetrics.streaming.sinks import BatchFolderSink, read_latest_per_key
+from deskmetrics.streaming.sinks import BatchFolderSink, compact, read_current, read_latest_per_key
 
 UTC = dt.timezone.utc
 
@@ -118,10 +121,11 @@ def test_incremental_etl_matches_full_rebuild_after_a_stop(spark, tmp_path):
 
     land(spark, landing, FIRST)
     assert sorted(map(tuple, etl.run().collect()), key=repr) == expected(FIRST)
-    assert etl.compact() == 0
+    assert etl.compact() is None
     land(spark, landing, SECOND)
     land(spark, landing, LATE)
     etl.catch_up()  # stopped before publishing
+    assert etl.compact() == 1
     final = sorted(map(tuple, etl.run().collect()), key=repr)
     assert final == expected(all_rows())
     assert sorted(map(tuple, etl.run().collect()), key=repr) == final
@@ -140,8 +144,8 @@ def test_compaction_keeps_content_and_later_batches_apply(spark, tmp_path):
     jobs.await_all(jobs.start_rollup(spark, "customer_metrics", landing, f"{sink}-c", f"{ckpt}-c",
                                      max_files_per_trigger=1))
     before = sorted(map(tuple, jobs.read_latest_versions(spark, sink).collect()))
-    assert jobs.compact_latest_versions(spark, sink) == 1
-    assert jobs.compact_rollup(spark, "customer_metrics", f"{sink}-c") == 1
+    assert jobs.compact_latest_versions(spark, sink) == 0
+    assert jobs.compact_rollup(spark, "customer_metrics", f"{sink}-c") == 0
     assert sorted(map(tuple, jobs.read_latest_versions(spark, sink).collect())) == before
     land(spark, landing, LATE)
     jobs.await_all(jobs.start_latest_versions(spark, landing, sink, ckpt))
@@ -166,3 +170,51 @@ def test_streamed_processed_tickets_see_later_tickets_of_their_customer(spark, t
     # The first T1 row arrived alone, yet carries all five C1 rows seen since.
     assert {r.total_tickets for r in jobs.read_enriched(spark, sink).collect()
             if r.customer_id == "C1"} == {5}
+
+
+def test_files_with_old_modification_times_are_read(spark, tmp_path):
+    from deskmetrics.plans.incremental import IncrementalEtl
+
+    landing = tmp_path / "landing"
+    land(spark, str(landing), FIRST)
+    IncrementalEtl(spark, str(landing), str(tmp_path / "out")).run()
+    jobs.await_all(jobs.start_rollup(spark, "headline_kpis", str(landing), str(tmp_path / "sink"), str(tmp_path / "ckpt")))
+    known = set(landing.glob("*.parquet"))
+    land(spark, str(landing), SECOND)
+    for path in set(landing.glob("*.parquet")) - known:
+        then = path.stat().st_mtime - 8 * 86_400
+        os.utime(path, (then, then))
+    assert IncrementalEtl(spark, str(landing), str(tmp_path / "out")).run().count() == 5
+    jobs.await_all(jobs.start_rollup(spark, "headline_kpis", str(landing), str(tmp_path / "sink"), str(tmp_path / "ckpt")))
+    assert jobs.read_rollup(spark, "headline_kpis", str(tmp_path / "sink")).first().total_tickets == 5
+
+
+def test_compaction_leaves_a_half_written_batch_alone(spark, tmp_path):
+    path = str(tmp_path / "sink")
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    sink = BatchFolderSink(path)
+    sink(rows, 0)
+    sink(rows.where("k = 'a'"), 1)  # its second file is still missing
+    assert compact(spark, path, rows.schema, lambda stored: stored) == 0
+    rows.where("k = 'b'").write.mode("append").parquet(f"{path}/batch_id=1")
+    assert read_current(spark, path, rows.schema, lambda stored: stored).count() == 4
+
+
+def test_incremental_run_stopped_between_its_two_writes(spark, tmp_path, monkeypatch):
+    from deskmetrics.plans.incremental import IncrementalEtl
+
+    landing = str(tmp_path / "landing")
+    etl = IncrementalEtl(spark, landing, str(tmp_path / "out"))
+    land(spark, landing, FIRST)
+    etl.run()
+    land(spark, landing, SECOND)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(IncrementalEtl, "_parts", staticmethod(lambda rows: rows.select("no such column")))
+        with pytest.raises(Exception):
+            etl.catch_up()
+    got = sorted(map(tuple, etl.run().collect()), key=repr)
+    full = enrich.enrich_tickets(spark.createDataFrame(FIRST + SECOND, RAW_SCHEMA))
+    assert got == sorted(map(tuple, full.collect()), key=repr)
+    daily = rollups.daily_metrics(full)
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "out/daily_metrics")).collect()), key=repr) == sorted(
+        map(tuple, daily.collect()), key=repr)
