@@ -31,9 +31,10 @@ ANCHOR = 24
 # Texts are handled in pieces of at most this many bytes.
 PIECE = 1 << 19
 PLACE_BITS = 20
-# Segments that meet in one tile of a crowded anchor, and bytes that one index holds, about.
-TILE_SEGMENTS = 20_000
-INDEX_BYTES = 1 << 20
+# Segments that meet in one tile of a crowded anchor, and segments that one index holds, about.
+# Small indexes stay in the processor's cache.
+TILE_SEGMENTS = 5_000
+INDEX_SEGMENTS = 1_500
 # Lists with at most this many numbers in total may be broadcast.
 BROADCAST_NUMBERS = 4_000_000
 
@@ -152,20 +153,19 @@ def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(doc[own[begin]]), pa.array(packed)], names=["doc", "place"])
 
     kept: list[pa.RecordBatch] = []
+    last, rows = 0, 0
     for batch in batches:
-        if not batch.num_rows:
-            continue
         buckets = batch["bucket"].to_numpy()
-        last = int(np.searchsorted(buckets, buckets[-1]))
-        if kept and buckets[0] == kept[-1]["bucket"][-1].as_py() and not last:
-            kept.append(batch)
-            continue
-        kept.append(batch.slice(0, last))
-        if sum(k.nbytes for k in kept) > INDEX_BYTES:
-            yield found(pa.Table.from_batches(kept))
-            kept = []
-        kept.append(batch.slice(last))
-    if kept and sum(k.num_rows for k in kept):
+        borders = np.flatnonzero(np.concatenate([[last], buckets[:-1]]) != buckets) if len(buckets) else []
+        done = 0
+        for border in borders:
+            if rows + border - done >= INDEX_SEGMENTS:
+                yield found(pa.Table.from_batches([*kept, batch.slice(done, border - done)]))
+                kept, rows, done = [], 0, border
+        kept.append(batch.slice(done))
+        rows += batch.num_rows - done
+        last = buckets[-1] if len(buckets) else last
+    if rows:
         yield found(pa.Table.from_batches(kept))
 
 

@@ -55,11 +55,11 @@ def test_index_finds_the_first_place_of_every_run(seed):
             assert found[i] == (whole.find(whole[i:i + length]) if i + length <= end else -1)
 
 
-@pytest.mark.parametrize("piece, tile, index", [(1 << 19, 20_000, 1 << 20), (70, 20_000, 1), (1 << 19, 3, 1)])
+@pytest.mark.parametrize("piece, tile, index", [(1 << 19, 5_000, 1_500), (70, 5_000, 1), (1 << 19, 3, 7)])
 def test_matches_a_comparison_of_all_runs(documents, monkeypatch, piece, tile, index):
     monkeypatch.setattr(repeated, "PIECE", piece)
     monkeypatch.setattr(repeated, "TILE_SEGMENTS", tile)
-    monkeypatch.setattr(repeated, "INDEX_BYTES", index)
+    monkeypatch.setattr(repeated, "INDEX_SEGMENTS", index)
     texts = repetitive(piece, 60)
     found = repeated.without_repeats(documents(texts)).select("doc_id", "kept").collect()
     assert sorted((r.doc_id, bytes(r.kept)) for r in found) == plain_kept([(i, t.encode()) for i, t in enumerate(texts)])
