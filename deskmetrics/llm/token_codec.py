@@ -26,16 +26,15 @@ SPACES = list(b" \t\n\v\f\r")
 LETTERS = list(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
 PUNCTUATION = list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
 # A worker keeps the ids of at most this many fragments, each of at most so many bytes.
-KEPT_FRAGMENTS = 300_000
+KEPT_FRAGMENTS = 500_000
 KEPT_BYTES = 64
-BATCH_FRAGMENTS = 4096
 # Texts of about this many bytes are handled, and their results handed on, at a time.
 CHUNK_BYTES = 1 << 20
 DECODED_ROWS = 256
 
 
-# A word of ASCII and Latin-1 letters, after a space or not; it is encoded without any further splitting.
-_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
+# An ASCII or Latin-1 letter in UTF-8. Words of such letters are encoded without any further splitting.
+LETTER = rb"(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])"
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -93,6 +92,7 @@ class Encoder:
         self.letters = {byte: letter for letter, byte in _byte_letters().items()}
         self.lowers = self._library(["A"]) == self._library(["a"])
         self.drops_space = self._library([" a"]) == self._library(["a"])
+        self.word = re.compile((rb"[ \t-\r]*" if self.drops_space else rb" ?") + LETTER + rb"+")
 
     def _library(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -107,31 +107,35 @@ class Encoder:
         return [token.id for token in self.tokenizer.model.tokenize(text)]
 
     def fragments(self, text: bytes) -> list[bytes]:
-        codes = np.frombuffer(text, np.uint8)
-        borders = [0, *(np.flatnonzero(self.cuts[codes[:-1], codes[1:]]) + 1).tolist(), len(text)]
+        codes = np.frombuffer(text, np.uint8).astype(np.intp)
+        borders = [0, *(np.flatnonzero(self.cuts.take(codes[:-1] << 8 | codes[1:])) + 1).tolist(), len(text)]
         return [text[a:b] for a, b in zip(borders, borders[1:])]
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text."""
-        cut = [self.fragments(t) if t else [] for t in texts]
-        if len(self.known) > KEPT_FRAGMENTS:
-            # Common words come first, so the later half is given up.
-            for fragment in list(self.known)[KEPT_FRAGMENTS // 2:]:
-                del self.known[fragment]
-        new = set().union(*cut) - self.known.keys()
-        words, others = [], []
-        for fragment in new:
-            (words if _WORD.fullmatch(fragment) else others).append(fragment)
-        self.known.update((f, _packed(self._word(f))) for f in words)
-        for i in range(0, len(others), BATCH_FRAGMENTS):
-            batch = others[i:i + BATCH_FRAGMENTS]
-            self.known.update(zip(batch, map(_packed, self._library([f.decode("utf-8", "replace") for f in batch]))))
-        found = [b"".join(map(self.known.__getitem__, fragments)) for fragments in cut]
-        for fragment in new:
-            if len(fragment) > KEPT_BYTES:
-                del self.known[fragment]
+    def _encoded(self, fragments: set[bytes]) -> dict[bytes, bytes]:
+        words = {f for f in fragments if self.word.fullmatch(f)}
+        others = list(fragments - words)
+        found = {f: _packed(self._word(f)) for f in words}
+        found.update(zip(others, map(_packed, self._library([f.decode("utf-8", "replace") for f in others]))))
         return found
 
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a text."""
+        if not text:
+            return b""
+        fragments = self.fragments(text)
+        ids = list(map(self.known.get, fragments))
+        missing = [i for i, found in enumerate(ids) if found is None]
+        if missing:
+            new = self._encoded({fragments[i] for i in missing})
+            for i in missing:
+                ids[i] = new[fragments[i]]
+            self.known.update((f, found) for f, found in new.items() if len(f) <= KEPT_BYTES)
+            if len(self.known) > KEPT_FRAGMENTS:
+                # Common words come first, so the later half is given up.
+                for fragment in list(self.known)[KEPT_FRAGMENTS // 2:]:
+                    del self.known[fragment]
+        return b"".join(ids)
+
 
 @lru_cache(maxsize=2)
 def encoder(definition: str) -> Encoder:
@@ -167,7 +171,7 @@ def encode(text: Column, definition: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from (id_lists(encoder(definition).encode(chunk)) for chunk in chunks(batch))
+            yield from (id_lists(list(map(encoder(definition).encode, chunk))) for chunk in chunks(batch))
 
     return ids(text.cast("binary"))
 

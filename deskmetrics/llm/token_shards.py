@@ -43,7 +43,8 @@ class WaveletMatrix:
             ones = (tokens >> bit & 1).astype(bool)
             packed = np.packbits(ones, bitorder="little")
             planes.append(np.concatenate([packed, np.zeros(-len(packed) % 8, np.uint8)]).view("<u8"))
-            tokens = np.concatenate([tokens[~ones], tokens[ones]])
+            # Places found first: several times faster than masks where bits alternate at random.
+            tokens = np.concatenate([tokens[np.flatnonzero(~ones)], tokens[np.flatnonzero(ones)]])
         return cls(size, np.array(planes, "<u8").reshape(ID_BITS, -1))
 
     @classmethod
@@ -105,7 +106,8 @@ class WaveletMatrix:
         for plane in reversed(range(ID_BITS)):
             bits, back = self._bits(plane), np.empty_like(found)
             zeros = int(self.zeros[plane])
-            back[~bits], back[bits] = found[:zeros], found[zeros:] | np.uint16(1 << (ID_BITS - 1 - plane))
+            back[np.flatnonzero(~bits)] = found[:zeros]
+            back[np.flatnonzero(bits)] = found[zeros:] | np.uint16(1 << (ID_BITS - 1 - plane))
             found = back
         return found
 
@@ -123,7 +125,7 @@ def packed_ids(text: Column, definition: str, end_id: int) -> Column:
         end = np.array([end_id], "<u2").tobytes()
         for batch in batches:
             for chunk in chunks(batch):
-                yield pa.array([np.frombuffer(found, "<i4").astype("<u2").tobytes() + end for found in known.encode(chunk)],
+                yield pa.array([np.frombuffer(found, "<i4").astype("<u2").tobytes() + end for found in map(known.encode, chunk)],
                                pa.binary())
 
     return ids(text.cast("binary"))

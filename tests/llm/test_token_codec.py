@@ -20,7 +20,7 @@ def both(request):
 
 
 def ids(encoder, text):
-    found = encoder.encode([text.encode()])[0]
+    found = encoder.encode(text.encode())
     return [int.from_bytes(found[i:i + 4], "little") for i in range(0, len(found), 4)]
 
 
