@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskmetrics.operators.joins import broadcast_if_small
+
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\v\f\r"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -204,7 +206,8 @@ def kept_documents(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -
 
     ``docs`` has ``doc_id`` and ``text``; all its columns are returned as they are.
     """
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id", "left_semi")
+    known = broadcast_if_small(labels.where("quality is not null").select("doc_id"))
+    labelled = docs.select("doc_id", "text").join(known, "doc_id", "left_semi")
     counted = labelled.select("doc_id", text_counts(F.col("text")).alias("c")).select("doc_id", "c.*")
     rules = fit_rules(counted, labels, max_rows)
     judged = docs.withColumn("_counts", text_counts(F.col("text")))

@@ -28,9 +28,11 @@ from deskmetrics.operators.materialize import computed_once
 
 LENGTH = 50
 ANCHOR = 24
-# Texts are handled in pieces of at most this many bytes.
-PIECE = 1 << 19
-PLACE_BITS = 20
+# Texts are handled in pieces of at most this many bytes, and so many bytes together.
+PIECE = 1 << 18
+PLACE_BITS = 19
+# Rows whose results Python hands back at a time.
+ROWS = 256
 # Segments that meet in one tile of a crowded anchor, and segments that one index holds, about.
 # Small indexes stay in the processor's cache.
 TILE_SEGMENTS = 5_000
@@ -51,14 +53,11 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 def _hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the ``ANCHOR`` and of the 32 bytes from each place on."""
-    found, factor, by = data.astype(np.uint64) + np.uint64(1), 0x9E3779B97F4A7C15, 1
-    kept = []
-    while by < 32:
-        found = _mixed(found[:-by] * np.uint64(factor) + found[by:])
-        by, factor = 2 * by, factor * 0xD6E8FEB86659FD93 % 2 ** 64 | 1
-        kept.append(found)
-    half = kept[3]
-    return _mixed(half[:-(ANCHOR - 16)] * np.uint64(0x9E3779B97F4A7C15) + half[ANCHOR - 16:]), kept[4]
+    found, factor = data.astype(np.uint64) + np.uint64(1), 0x9E3779B97F4A7C15
+    for by in (1, 2, 4, 8, 16):
+        half, found = found, _mixed(found[:-by] * np.uint64(factor) + found[by:])
+        factor = factor * 0xD6E8FEB86659FD93 % 2 ** 64 | 1
+    return _mixed(half[:-(ANCHOR - 16)] * np.uint64(0x9E3779B97F4A7C15) + half[ANCHOR - 16:]), found
 
 
 def segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -169,7 +168,14 @@ def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield found(pa.Table.from_batches(kept))
 
 
-def _cut(text: bytes, places: list[int]) -> pa.Array:
+def _few(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[tuple[pa.Array, ...]]:
+    """Batches in slices of ``ROWS`` rows."""
+    for columns in batches:
+        for i in range(0, len(columns[0]), ROWS):
+            yield tuple(column.slice(i, ROWS) for column in columns)
+
+
+def _cut(text: bytes, places: list[int]) -> list[bytes]:
     """Segment texts at packed places."""
     found = []
     for place in places:
@@ -179,8 +185,9 @@ def _cut(text: bytes, places: list[int]) -> pa.Array:
 
 
 @F.arrow_udf(ArrayType(BinaryType()))
-def _segment_texts(texts: pa.Array, places: pa.Array) -> pa.Array:
-    return pa.array([_cut(t.as_py(), p.as_py()) for t, p in zip(texts, places)], pa.list_(pa.binary()))
+def _segment_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for texts, places in _few(batches):
+        yield pa.array([_cut(t.as_py(), p.as_py()) for t, p in zip(texts, places)], pa.list_(pa.binary()))
 
 
 @F.arrow_udf(ArrayType(LongType()))
@@ -222,12 +229,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                            .select("doc", "place", F.when(~repeat, F.col("anchor")).alias("anchor")))
 
     unclear = (shared.where("anchor is not null").groupBy("doc", _mark(F.col("place")).alias("mark"))
-               .agg(F.collect_list(F.struct("place", "anchor")).alias("open")))
-    texts = (docs.join(_listed(computed_once(unclear), "open"), ["doc", "mark"])
-             .select("doc", "open", _segment_texts("text", "open.place").alias("texts"))
-             .select("doc", F.explode(F.arrays_zip("open", "texts")).alias("s"))
-             .select("doc", F.col("s.open.place").alias("place"), F.col("s.open.anchor").alias("bucket"),
-                     F.col("s.texts").alias("segment")))
+               .agg(F.collect_list(F.struct("place", "anchor")).alias("open"))
+               .select("doc", "mark", F.col("open.place").alias("place"), F.col("open.anchor").alias("bucket")))
+    texts = (docs.join(_listed(computed_once(unclear), "place"), ["doc", "mark"])
+             .select("doc", "place", "bucket", _segment_texts("text", "place").alias("segment"))
+             .select("doc", F.explode(F.arrays_zip("place", "bucket", "segment")).alias("s")).select("doc", "s.*"))
     tiled = in_tiles(computed_once(texts), "bucket", F.xxhash64("doc", "place"), TILE_SEGMENTS)
     judged = (tiled.repartition("bucket").sortWithinPartitions("bucket")
               .mapInArrow(_judged, "doc bigint, place bigint"))
@@ -243,12 +249,13 @@ def readable(kept: pa.Array) -> pa.Array:
 
 
 @F.arrow_udf(BinaryType())
-def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    found = []
-    for text, span in zip(texts, spans):
-        text, borders = text.as_py(), [0, *(span.as_py() or []), None]
-        found.append(b"".join(text[a:b] for a, b in zip(borders[::2], borders[1::2])))
-    return pa.array(found, pa.binary())
+def _without(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for texts, spans in _few(batches):
+        found = []
+        for text, span in zip(texts, spans):
+            text, borders = text.as_py(), [0, *(span.as_py() or []), None]
+            found.append(b"".join(text[a:b] for a, b in zip(borders[::2], borders[1::2])))
+        yield pa.array(found, pa.binary())
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

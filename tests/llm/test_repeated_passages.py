@@ -55,7 +55,7 @@ def test_index_finds_the_first_place_of_every_run(seed):
             assert found[i] == (whole.find(whole[i:i + length]) if i + length <= end else -1)
 
 
-@pytest.mark.parametrize("piece, tile, index", [(1 << 19, 5_000, 1_500), (70, 5_000, 1), (1 << 19, 3, 7)])
+@pytest.mark.parametrize("piece, tile, index", [(1 << 18, 5_000, 1_500), (70, 5_000, 1), (1 << 18, 3, 7)])
 def test_matches_a_comparison_of_all_runs(documents, monkeypatch, piece, tile, index):
     monkeypatch.setattr(repeated, "PIECE", piece)
     monkeypatch.setattr(repeated, "TILE_SEGMENTS", tile)
