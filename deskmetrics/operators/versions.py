@@ -20,7 +20,7 @@ TIE_ORDER = ["status", "issue_category", "priority", "customer_id", "description
              "creation_date", "resolution_date", "satisfaction_score"]
 
 
-def _version_key(columns: list[str], key: str) -> Column:
+def version_order(columns: list[str], key: str = "ticket_id") -> Column:
     """A struct whose minimum is the current version, holding every column once.
 
     The newest ``loaded_at`` comes first (negated epoch microseconds), then the
@@ -41,7 +41,7 @@ def latest_versions(raw: DataFrame, key: str = "ticket_id") -> DataFrame:
     Columns and values are unchanged; identical rows collapse to one.
     """
     columns = raw.columns
-    best = raw.groupBy(key).agg(F.min(_version_key(columns, key)).alias("best"))
+    best = raw.groupBy(key).agg(F.min(version_order(columns, key)).alias("best"))
     return best.select(*[F.col(key) if c == key else F.col(f"best.{c}").alias(c) for c in columns])
 
 

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from deskmetrics.operators import approx, filters, quality, rollups, versions
 from deskmetrics.operators import enrich as processing
 from deskmetrics.operators import policy as policies
-from deskmetrics.plans import etl, reports, upsert
+from deskmetrics.operators import service, states
+from deskmetrics.plans import audit, etl, reports, upsert
 from deskmetrics.operators.ranking import asc_last, desc_last, with_position
 from deskmetrics.sources import tables
 from deskmetrics.sources.schema import check_tickets
 from deskmetrics.sources.scratch import fresh_folder
-from deskmetrics.sources.sinks import write_parquet
+from deskmetrics.sources.sinks import DAILY, output_path, write_parquet
 from deskmetrics.sources.tables import RAW_TICKETS, table_path
 
 # The priorities the dashboard report and detail view select by default:
@@ -459,3 +460,58 @@ def order_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reopened_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tickets with an open version landing after a resolved one: they were reopened."""
     return versions.reopened_tickets(_raw(spark, tables_dir))
+
+
+# Cleaning, history and audits.
+
+def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.latest_versions(_raw(spark, tables_dir))
+
+
+def standardize_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current version of every ticket with its values under one spelling."""
+    return states.standardize_tickets(_current(spark, tables_dir))
+
+
+def ticket_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of every ticket with the period in which it was valid."""
+    return states.ticket_history(_raw(spark, tables_dir))
+
+
+def reconcile_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the ETL, then audit what it has stored against the raw tickets, per creation day."""
+    root = fresh_folder(spark, "audited")
+    processed = etl.run_etl(spark, table_path(tables_dir, RAW_TICKETS), root)
+    return audit.reconcile_outputs(_raw(spark, tables_dir), processed, spark.read.parquet(output_path(root, DAILY)))
+
+
+# How the service desk copes.
+
+def agent_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets assigned, those still open and replies written, per agent."""
+    return service.agent_workload(_current(spark, tables_dir), tables.activity(spark, tables_dir))
+
+
+def first_response_by_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets, answered tickets and mean hours to an agent's first reply, per priority."""
+    return service.first_response_by_priority(_current(spark, tables_dir), tables.activity(spark, tables_dir))
+
+
+def daily_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets opened, resolved and still open at the end of each UTC day."""
+    return service.daily_backlog(_current(spark, tables_dir))
+
+
+def repeat_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of resolved tickets that the same customer follows up within seven days, per category."""
+    return service.repeat_contacts(_current(spark, tables_dir))
+
+
+def category_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words per issue category, with their tickets and how typical they are for it."""
+    return service.category_terms(_current(spark, tables_dir))
+
+
+def ticket_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected tickets per hour of the last and the coming seven days, beside the true counts."""
+    return service.ticket_volume_forecast(_current(spark, tables_dir))

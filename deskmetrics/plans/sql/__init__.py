@@ -2,7 +2,7 @@
 
 Each ``<query>.sql`` file states what one query returns over the tables
 registered as views under their own names (``support_tickets``,
-``customer_accounts``, ``sla_policy``). Files may use the shared common table
+``customer_accounts``, ``sla_policy``, ``ticket_activity``). Files may use the shared common table
 expressions ``judged`` (processed rows without the per-customer figures),
 ``processed`` (all sixteen processed columns), ``raw_derived`` (every raw
 row with its per-ticket columns and target) and ``current_versions`` (the

@@ -35,6 +35,14 @@ POLICY_SCHEMA = T.StructType([
     T.StructField("target_hours", T.IntegerType(), False),
 ])
 
+ACTIVITY_SCHEMA = T.StructType([
+    T.StructField("activity_id", T.LongType(), False),
+    T.StructField("ticket_id", T.StringType()),
+    T.StructField("agent_id", T.LongType()),
+    T.StructField("activity_type", T.StringType()),
+    T.StructField("occurred_at", T.TimestampType()),
+])
+
 
 def table_path(tables_dir: str, table: str) -> str:
     """Location of one table inside a tables folder."""
@@ -80,3 +88,8 @@ def accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def policy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_policy(spark, table_path(tables_dir, POLICY))
+
+
+def activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What agents did on tickets."""
+    return conform(spark.read.parquet(table_path(tables_dir, "ticket_activity")), ACTIVITY_SCHEMA)

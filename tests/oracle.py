@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("support_tickets", "customer_accounts", "sla_policy")
+TABLES = ("support_tickets", "customer_accounts", "sla_policy", "ticket_activity")
 
 
 def duckdb_frame(sql: str, tables_dir: str) -> pd.DataFrame:

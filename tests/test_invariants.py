@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from deskmetrics.operators import enrich, rollups
-from deskmetrics.plans import queries
+from deskmetrics.operators import enrich, rollups, service, states, versions
+from deskmetrics.plans import audit, queries
 from deskmetrics.sources import tables
+from deskmetrics.sources.schema import TICKET_COLUMNS
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -91,3 +92,42 @@ def test_unknown_customers_are_the_accounts_gap(spark, folder):
     known = total(report, "total_tickets")
     n = queries.ticket_count(spark, folder).first().processed_rows
     assert known + unknown == n
+
+
+def test_forecast_beats_the_mean(spark, sf001):
+    rows = queries.ticket_volume_forecast(spark, sf001).orderBy("hour_start").collect()
+    assert len(rows) == 336 and all(r.forecast >= 0 for r in rows)
+    assert [r.actual is None for r in rows] == [False] * 168 + [True] * 168
+    created = [r[0] for r in versions.latest_versions(tables.raw_tickets(spark, sf001))
+               .where("creation_date is not null").select("creation_date").collect()]
+    before = [c for c in created if c < rows[0].hour_start]
+    hours = ((rows[0].hour_start.date() - min(before).date()).days) * 24
+    error = sum(abs(r.forecast - r.actual) for r in rows[:168])
+    assert error <= 0.9 * sum(abs(len(before) / hours - r.actual) for r in rows[:168])
+
+
+def test_forecast_of_no_tickets_is_empty(spark, sf001):
+    none = tables.raw_tickets(spark, sf001).limit(0)
+    assert service.ticket_volume_forecast(none).count() == 0
+    assert service.daily_backlog(none).count() == 0
+
+
+def test_audit_notices_a_deleted_row(spark, sf001):
+    raw = tables.raw_tickets(spark, sf001)
+    processed = enrich.enrich_tickets(raw)
+    daily = rollups.daily_metrics(processed)
+    one = processed.where("creation_date is not null").limit(1)
+    found = audit.reconcile_outputs(raw, processed.exceptAll(one), daily)
+    assert found.agg(F.sum("missing_rows"), F.sum("surplus_rows")).first()[:] == (1, 0)
+
+
+def test_history_ends_with_the_current_versions(spark, odd):
+    raw = tables.raw_tickets(spark, odd)
+    history, current = states.ticket_history(raw), versions.latest_versions(raw)
+    last = history.where("valid_to is null").select(*TICKET_COLUMNS)
+    assert last.exceptAll(current.select(*TICKET_COLUMNS)).isEmpty() and last.count() == current.count()
+
+
+def test_standardizing_twice_changes_nothing(spark, odd):
+    once = states.standardize_tickets(versions.latest_versions(tables.raw_tickets(spark, odd)))
+    assert states.standardize_tickets(once).exceptAll(once).isEmpty()
