@@ -25,8 +25,9 @@ from tokenizers import Tokenizer
 SPACES = list(b" \t\n\v\f\r")
 LETTERS = list(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
 PUNCTUATION = list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
-# A worker keeps the ids of at most this many fragments, each of at most so many bytes.
-KEPT_FRAGMENTS = 500_000
+# An encoder keeps the ids of about this many fragments, each of at most so many bytes.
+# It stays with its worker, also while other operators run, so it must be small.
+KEPT_FRAGMENTS = 100_000
 KEPT_BYTES = 64
 # Texts of about this many bytes are handled, and their results handed on, at a time.
 CHUNK_BYTES = 1 << 20
@@ -80,7 +81,8 @@ def forced_boundaries(tokens: list[bytes]) -> np.ndarray:
 class Encoder:
     """Encodes texts fragment by fragment; ids are held as little-endian 32-bit integers."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, kept: int = KEPT_FRAGMENTS):
+        self.kept = kept
         # A Spark task has one core; threads of the library's own would only take memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
@@ -130,17 +132,17 @@ class Encoder:
             for i in missing:
                 ids[i] = new[fragments[i]]
             self.known.update((f, found) for f, found in new.items() if len(f) <= KEPT_BYTES)
-            if len(self.known) > KEPT_FRAGMENTS:
+            if len(self.known) > self.kept:
                 # Common words come first, so the later half is given up.
-                for fragment in list(self.known)[KEPT_FRAGMENTS // 2:]:
+                for fragment in list(self.known)[self.kept // 2:]:
                     del self.known[fragment]
         return b"".join(ids)
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str) -> Encoder:
+def encoder(definition: str, kept: int = KEPT_FRAGMENTS) -> Encoder:
     """The process' encoder for a tokenizer; Spark's workers go on with what earlier tasks have met."""
-    return Encoder(definition)
+    return Encoder(definition, kept)
 
 
 def chunks(texts: pa.Array) -> Iterator[list[bytes]]:

@@ -24,6 +24,8 @@ from deskmetrics.llm.token_codec import chunks, encoder
 ID_BITS = 16
 # A shard is closed at this many tokens; a longer document has a shard of its own.
 SHARD_TOKENS = 1 << 20
+# Fragments whose ids a worker keeps: writing a corpus is mostly encoding, so it gets more room.
+KEPT_FRAGMENTS = 500_000
 SHARD_SCHEMA = "shard bigint, doc_ids array<bigint>, lengths array<bigint>, planes binary"
 
 
@@ -119,7 +121,7 @@ def packed_ids(text: Column, definition: str, end_id: int) -> Column:
     """
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = encoder(definition)
+        known = encoder(definition, KEPT_FRAGMENTS)
         if max(known.tokenizer.get_vocab_size() - 1, end_id) >> ID_BITS:
             raise ValueError(f"token ids need more than {ID_BITS} bits")
         end = np.array([end_id], "<u2").tobytes()
