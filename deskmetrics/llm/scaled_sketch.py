@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from deskmetrics.llm.words import word_list
 
@@ -96,7 +97,7 @@ def in_order_ranges(docs: DataFrame, ranges: int, coarse: int = 256) -> DataFram
             .drop("_seat", "_host", "_first", "_cell"))
 
 
-def with_next(docs: DataFrame, ranges: int) -> tuple[DataFrame, Window]:
+def with_next(docs: DataFrame, ranges: int) -> tuple[DataFrame, WindowSpec]:
     """``docs`` in ranges, and the window in which ``lead`` gives the next document by descending id.
 
     Filter on ``not _guest`` after the last use of the window. Texts are shuffled
