@@ -97,8 +97,10 @@ _END = re.compile(r"(?<=[.!?:;])\s+|\n\s*\n")
 _OTHER = re.compile(r"[^a-z0-9]+")
 _KNOWN = re.compile("|".join(f"({pattern})" for pattern in SENTENCES.values()))
 _NAMES = tuple(SENTENCES)
-# Words of which every known sentence has one; others needn't be matched.
-_HINT = re.compile(r"licen[sc]e|permi|copyright|rights reserved|software|program|redistribut|public domain|mpl|cc0", re.IGNORECASE)
+# Words of which every known sentence has one; others needn't be matched. Each is a
+# single word, as line breaks and comment marks may stand between two.
+_HINT = re.compile(r"licen[sc]e|permi|copyright|reserved|software|program|redistribut|domain|liable|mpl|cc0|gpl|bsd|"
+                   r"(?<![a-z0-9])mit(?![a-z0-9])", re.IGNORECASE)
 RESULT = "array<struct<license: string, sentences: array<string>, first: bigint>>"
 
 

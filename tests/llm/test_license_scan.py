@@ -25,6 +25,51 @@ CASES = [
     ("He has a licence to drive. The MIT license is short.", []), ("", []), (None, []),
 ]
 
+# The shortest forms of every known sentence.
+EXAMPLES = {
+    "mit-name": ["Released under MIT.", "This code is available under the _MIT_"],
+    "mit-grant": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+                  "documentation files (the"],
+    "mit-notice": ["The above copyright notice and this permission notice shall be included in all copies or substantial portions "
+                   "of the Software."],
+    "isc-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+                  "granted, provided"],
+    "as-is": ['The software is provided "as is", without warranty of any kind, express'],
+    "no-liability": ["In no event shall the authors be liable for any claim."],
+    "apache2-name": ["Licensed under the Apache License, Version 2.0"],
+    "apache2-comply": ["you may not use this file except in compliance with the License."],
+    "apache2-copy": ["You may obtain a copy of the License at"],
+    "apache2-basis": ["Unless required by applicable law or agreed to in writing, software distributed under the License is "
+                      'distributed on an "AS IS" BASIS, without'],
+    "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+                  "the following conditions are met:"],
+    "bsd-source": ["Redistributions of source code must retain the above copyright notice, this"],
+    "bsd-binary": ["Redistributions in binary form must reproduce the above copyright notice, this"],
+    "bsd-endorse": ["Neither the name of X may be used to endorse or promote products derived from this software without"],
+    "bsd-as-is": ['This software is provided by the copyright holders and contributors "as is" and'],
+    "bsd3-name": ["Released under the 3-clause BSD.", "distributed under the New BSD"],
+    "bsd2-name": ["Released under the 2-clause BSD.", "distributed under the simplified BSD"],
+    "gpl3-name": ["This project is released under the GPL v3.", "distributed under the GNU GPL 3.0"],
+    "gpl2-name": ["This project is released under the GPL v2.", "distributed under the GNU GPL 2 or later"],
+    "gpl-grant": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+                  "License as published by the Free Software Foundation, either version 3 of the License, or"],
+    "gpl-hope": ["This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without"],
+    "gpl-received": ["You should have received a copy of the GNU General Public License along with this program."],
+    "lgpl-name": ["Released under the GNU Lesser General Public License"],
+    "agpl3-name": ["Released under the GNU Affero General Public License"],
+    "mpl2-name": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "mpl2-copy": ["If a copy of the MPL was not distributed with this file, You can obtain one at https"],
+    "cc0-name": ["Released under CC0.", "Placed in the public\ndomain"],
+    "cc-by-nc-nd": ["licensed under CC BY-NC-ND"], "cc-by-nc-sa": ["licensed under CC BY-NC-SA"], "cc-by-nc": ["licensed under CC BY-NC"],
+    "cc-by-sa": ["licensed under CC BY-SA"], "cc-by-nd": ["licensed under CC BY-ND"], "cc-by": ["licensed under CC BY"],
+    "reserved": ["All rights\nreserved"],
+}
+
+
+@pytest.mark.parametrize("name", scan.SENTENCES)
+def test_every_known_sentence_is_recognised(name):
+    assert [scan.sentence_id(example) for example in EXAMPLES[name]] == [name] * len(EXAMPLES[name])
+
 
 @pytest.mark.parametrize("text, names", CASES)
 def test_statements(text, names):
