@@ -91,12 +91,19 @@ RULES = (
     ("All-Rights-Reserved", ("reserved",)),
 )
 
-# A sentence ends at a blank line, or after a full stop, exclamation or question mark,
-# colon or semicolon before white space. Other line breaks may be mere wrapping.
-_END = re.compile(r"(?<=[.!?:;])\s+|\n\s*\n")
+# A sentence ends after a full stop, exclamation or question mark, colon or semicolon before
+# white space, at lines without letters and digits (blank, or with comment marks only), and
+# before a copyright line. Other line breaks may be mere wrapping. "License: MIT" stays whole.
+_END = re.compile(
+    r"(?<=[.!?:;])(?!(?:(?<=license:)|(?<=license[^a-z0-9]:))\s+[^a-z0-9]*mit(?![a-z0-9]))\s+"
+    r"|\n(?:[\W_]*\n)+|\n(?=[^\w\n]*(?:copyright|\(c\)|©)[^\w\n]*(?:c\W+)?\d{4})", re.IGNORECASE)
 _OTHER = re.compile(r"[^a-z0-9]+")
 _KNOWN = re.compile("|".join(f"({pattern})" for pattern in SENTENCES.values()))
 _NAMES = tuple(SENTENCES)
+# Sentences with a fixed beginning; the others match with any text before them. As they are tried
+# at every line, what they leave open before their end is bounded, or long texts take quadratic time.
+_OPENED_NAMES = tuple(name for name, pattern in SENTENCES.items() if not pattern.startswith("(?:.* )?"))
+_OPENED = re.compile("|".join(f"({re.sub(r'[.][*](?![)]?[?]?$)', '.{0,1000}', SENTENCES[name])})" for name in _OPENED_NAMES))
 # Words of which every known sentence has one; others needn't be matched. Each is a
 # single word, as line breaks and comment marks may stand between two.
 _HINT = re.compile(r"licen[sc]e|permi|copyright|reserved|software|program|redistribut|domain|liable|mpl|cc0|gpl|bsd|"
@@ -112,17 +119,32 @@ def sentence_id(sentence: str) -> str | None:
     return match and _NAMES[match.lastindex - 1]
 
 
-def sentence_ids(text: str) -> list[tuple[int, str]]:
-    """The number and identifier of every known sentence in a text, in order.
+def _line_ids(sentence: str) -> Iterator[str]:
+    """The identifiers in lines that are no known sentence together.
 
-    Where several lines are no known sentence together, each is tried on its own.
+    Each line is tried with all that follow, as a heading or a copyright line may stand
+    right before a wrapped sentence, and then on its own.
     """
+    lines = [_OTHER.sub(" ", line.lower()).strip() for line in sentence.split("\n")]
+    rest, at = " ".join(filter(None, lines)), 0
+    for line in filter(None, lines):
+        if match := _OPENED.fullmatch(rest, at):
+            yield _OPENED_NAMES[match.lastindex - 1]
+            return
+        if name := sentence_id(line):
+            yield name
+        at += len(line) + 1
+
+
+def sentence_ids(text: str) -> list[tuple[int, str]]:
+    """The number and identifier of every known sentence in a text, in order."""
     found = []
     if _HINT.search(text):
         for number, sentence in enumerate(_END.split(text)):
-            whole = sentence_id(sentence)
-            parts = [whole] if whole or "\n" not in sentence else map(sentence_id, sentence.split("\n"))
-            found += [(number, part) for part in parts if part]
+            if whole := sentence_id(sentence):
+                found.append((number, whole))
+            elif "\n" in sentence and _HINT.search(sentence):
+                found += [(number, part) for part in _line_ids(sentence)]
     return found
 
 

@@ -17,7 +17,26 @@ APACHE = """# Licensed under the Apache License, Version 2.0 (the "License");
 # You may obtain a copy of the License at
 #
 #     http://www.apache.org/licenses/LICENSE-2.0"""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+# Made up for the tests.
+HOLDER = "Copyright (c) 2020 Jane Doe"
+
+
+def comment(text):
+    """A text as the comment block at the start of a source file."""
+    return "/*\n" + "".join(f" * {line}".rstrip() + "\n" for line in text.split("\n")) + " */\nint main() { return 0; }"
+
+
 CASES = [
+    *[(form(f"{HOLDER}{gap}{text}"), [name]) for text, name in ((MIT, "MIT"), (ISC, "ISC")) for gap in ("\n\n", "\n")
+      for form in (str, comment)],
+    (comment(f"The MIT License\n{HOLDER}\nand the other authors\n{MIT}"), ["MIT"]),
+    (f"Released under the\nMIT License\n{HOLDER}", ["MIT"]), (f"{HOLDER}. All rights\nreserved.", ["All-Rights-Reserved"]),
+    (f"{HOLDER}\nThis file is licensed\nunder the Apache License, Version 2.0.", ["Apache-2.0"]),
+    ("License: MIT", ["MIT"]), (comment(f"A module\nLicense: MIT\n{HOLDER}"), ["MIT"]), ('{"license": "MIT",\n "name": "x"}', ["MIT"]),
+    ("Under this license: Mitigations follow.", []), (f"He chose a license: {MIT}", ["MIT"]),
     (MIT, ["MIT"]), (APACHE, ["Apache-2.0"]),
     ("Text before.\nReleased under the MIT License.\nAnd after.", ["MIT"]),
     ("no full stop here\nAll rights reserved", ["All-Rights-Reserved"]),
