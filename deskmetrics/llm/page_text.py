@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -31,12 +32,18 @@ DROPPED = frozenset("head script style noscript template iframe object svg canva
 # An open element of these closes when another one starts or a block around it ends.
 CLOSED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
              "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
-# Words in a class, id or role that mark a part as something else than the article.
-MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|overlay|newsletter|"
-    r"subscribe|signup|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|comments?|disqus|replies|respond|related|"
-    r"recommended|share|sharing|social|complementary|contentinfo|search|pagination|pager|skip|toolbar|masthead)(?:$|[\s_-])",
-    re.IGNORECASE)
+# Names in a class, id or role that mark a part as something else than the article. A name counts as a
+# whole, with words that only say where or what kind of box it is: "site-footer", but not "no-sidebar".
+_OTHERS = r"comments?|disqus|replies|respond|related|recommended"
+_PARTS = (r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|overlay|newsletter|"
+          r"subscribe|signup|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|share|sharing|social|complementary|"
+          r"contentinfo|search|pagination|pager|skip|toolbar|masthead|" + _OTHERS)
+_PLACES = (r"site|page|main|global|primary|secondary|top|bottom|left|right|inner|outer|header|sub|mobile|desktop|post|posts|"
+           r"article|articles|entry|stories|story|user|reader|list|area|wrap|wrapper|container|section|box|bar|block|row|item|"
+           r"items|widgets?|links?|buttons?|icons?|form|slot|unit|thread|trail|text|body|title|message|gdpr|js|\d+")
+MARKED = re.compile(rf"(?:(?:{_PLACES})[_-]+)*(?:{_PARTS})(?:[_-]+(?:{_PARTS}|{_PLACES}))*", re.IGNORECASE)
+# Marked parts that may hold articles of their own: readers' comments and teasers.
+OTHERS = re.compile(rf"(?:^|[_-])(?:{_OTHERS})(?:$|[_-])", re.IGNORECASE)
 # A tag that the end of the page cuts off.
 CUT_OFF = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 CONTENT = frozenset("article main".split())
@@ -44,11 +51,18 @@ CONTENT = frozenset("article main".split())
 FRAME = frozenset("html body main".split())
 
 
+@lru_cache(4096)
+def _mark(said: str) -> int:
+    """What the names of an element make it: 0 nothing special, 1 not the article, 2 a place of other articles."""
+    marked = [name for name in said.split() if MARKED.fullmatch(name)]
+    return 2 if any(map(OTHERS.search, marked)) else int(bool(marked))
+
+
 class Node:
-    """An element with its children: nodes and texts."""
+    """An element with its children: nodes and texts. ``marked`` is as from ``_mark``, 2 if hidden."""
     __slots__ = ("tag", "marked", "children", "digest", "size")
 
-    def __init__(self, tag: str, marked: bool = False):
+    def __init__(self, tag: str, marked: int = 0):
         self.tag, self.marked, self.children = tag, marked, []
         self.digest, self.size = 0, 0
 
@@ -69,7 +83,7 @@ class _Tree(HTMLParser):
                 pass
         said = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
         hidden = any(name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attrs)
-        node = Node(tag, hidden or bool(said and MARKED.search(said)))
+        node = Node(tag, 2 if hidden else _mark(said) if said else 0)
         self.open[-1].children.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -112,11 +126,11 @@ def parsed(html: str) -> Node:
     return root
 
 
-def _blocks(root: Node, templates: frozenset[int]) -> list[str]:
+def _blocks(root: Node, templates: frozenset[int], forms: bool = False) -> list[str]:
     """The text of each block in page order, without dropped parts and templates.
 
     Paragraphs, headings and the like inside an article stay even if they recur:
-    sites publish a text on several pages.
+    sites publish a text on several pages. ``forms`` keeps what forms hold.
     """
     blocks: list[list[str]] = [[]]
     stack: list[tuple[Node | str | None, bool]] = [(root, False)]
@@ -127,7 +141,8 @@ def _blocks(root: Node, templates: frozenset[int]) -> list[str]:
         elif isinstance(item, str):
             blocks[-1].append(item)
         else:
-            if item is not root and (item.tag in DROPPED or (item.marked and item.tag not in FRAME)):
+            if item is not root and (item.tag in DROPPED and not (forms and item.tag == "form")
+                                     or item.marked and item.tag not in FRAME):
                 continue
             if item.tag == "header" and not inside:
                 continue
@@ -144,19 +159,28 @@ def _blocks(root: Node, templates: frozenset[int]) -> list[str]:
     return [text for block in blocks if (text := " ".join("".join(block).split()))]
 
 
-def _articles(root: Node) -> list[Node]:
-    """The outermost article elements outside of dropped parts, or else the main elements, or the root."""
-    found: dict[str, list[Node]] = {"article": [], "main": []}
-    stack = [(root, False)]
+def _articles(root: Node) -> tuple[list[Node], list[Node]]:
+    """The outermost article elements, or else the main element, or the root; and articles among others' parts.
+
+    Articles in marked parts count only if there are none elsewhere: then the mark is
+    on something around the article. Forms may frame a whole page.
+    """
+    found: tuple[list[Node], ...] = ([], [], [])
+    main: list[Node] = []
+    stack = [(root, 0)]
     while stack:
-        node, inside = stack.pop()
-        if node.tag in DROPPED or (node.marked and node.tag not in FRAME):
+        node, mark = stack.pop()
+        if node.tag in DROPPED and node.tag != "form":
+            continue
+        if node.tag not in FRAME:
+            mark = max(mark, node.marked)
+        if node.tag == "article":
+            found[mark].append(node)
             continue
-        if node.tag in found and not (inside and node.tag == "article"):
-            found[node.tag].append(node)
-        inside = inside or node.tag == "article"
-        stack += [(c, inside) for c in reversed(node.children) if isinstance(c, Node)]
-    return found["article"] or found["main"][:1] or [root]
+        if node.tag == "main":
+            main.append(node)
+        stack += [(c, mark) for c in reversed(node.children) if isinstance(c, Node)]
+    return found[0] or found[1] or main[:1] or [root], found[2]
 
 
 def main_text(html: str | None, templates: frozenset[int] = frozenset()) -> str:
@@ -166,7 +190,14 @@ def main_text(html: str | None, templates: frozenset[int] = frozenset()) -> str:
     """
     if not html:
         return ""
-    return "\n".join(block for node in _articles(parsed(html)) for block in _blocks(node, templates))
+    root = parsed(html)
+    articles, others = _articles(root)
+    blocks = [block for node in articles for block in _blocks(node, templates)]
+    if not blocks and articles[0].tag != "article":
+        # The whole text is in a part that is usually something else.
+        blocks = ([block for node in others for block in _blocks(node, templates)]
+                  or _blocks(articles[0], templates, forms=True))
+    return "\n".join(blocks)
 
 
 def host(url: Column) -> Column:
@@ -183,7 +214,7 @@ def subtree_digests(html: Column) -> Column:
             seen, stack = set(), [parsed(page.as_py() or "")]
             while stack:
                 node = stack.pop()
-                if node.size and node.tag not in DROPPED:
+                if node.size and (node.tag not in DROPPED or node.tag == "form"):
                     seen.add(node.digest)
                     stack += [c for c in node.children if isinstance(c, Node)]
             found.append(sorted(seen))

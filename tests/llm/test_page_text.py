@@ -10,6 +10,16 @@ CASES = [
     ("<article><p>Kept</p><section class='comments'><article><p>reader</p></article></section></article>", "Kept"),
     ("<article><p>a</p><script>var t='</p>';</script><ul><li>b<li>c</ul></article>", "a\nb\nc"),
     ("<article><p>cut &am", "cut &am"), ("<article><p><b>open<p>next</article>", "open\nnext"),
+    ("<article class='post comments-open'><p>Open</p></article>", "Open"), ("<article class='notice'><p>Is one</p></article>", "Is one"),
+    ("<div class='site no-sidebar'><p>Wide</p><div class='site-footer'>end</div></div>", "Wide"),
+    ("<div class='search'><nav>menu</nav><article><p>Held</p></article></div>", "Held"),
+    ("<body><form><nav>menu</nav><article><p>In a form</p><form>ask</form></article></form></body>", "In a form"),
+    ("<body><form><nav>menu</nav><main><p>Main in a form</p></main></form></body>", "Main in a form"),
+    ("<body><form><nav>menu</nav><div><p>All in a form</p></div></form></body>", "All in a form"),
+    ("<main><h1>Top</h1><div class='overlay'><article><p>Under it</p></article></div></main>", "Under it"),
+    ("<article><p>Own</p></article><div class='promo'><article><p>Teaser</p></article></div>", "Own"),
+    ("<main><p>Own</p><div class='post-comments'><article><p>reader</p></article></div></main>", "Own"),
+    ("<div class='related'><article><p>Only one</p></article></div>", "Only one"),
     ("plain text", "plain text"), ("", ""), (None, ""), ("<p", ""), ("<article></article>", ""),
 ]
 
