@@ -49,6 +49,13 @@ CUT_OFF = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 CONTENT = frozenset("article main".split())
 # Elements that frame a whole page; a class on them says nothing about its parts.
 FRAME = frozenset("html body main".split())
+# Elements that are deleted inside an article if they recur, and what stays of them: sites
+# publish a text on several pages.
+BOXES = frozenset("div section ul".split())
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6".split())
+# How templates apply in a part of the page: to all elements, to boxes only or not at all;
+# in a deleted box only prose is left.
+ALL, SOME, NONE, DELETED = range(4)
 
 
 @lru_cache(4096)
@@ -129,33 +136,44 @@ def parsed(html: str) -> Node:
 def _blocks(root: Node, templates: frozenset[int], forms: bool = False) -> list[str]:
     """The text of each block in page order, without dropped parts and templates.
 
-    Paragraphs, headings and the like inside an article stay even if they recur:
-    sites publish a text on several pages. ``forms`` keeps what forms hold.
+    Inside an article only recurring boxes go, without their headings and paragraphs.
+    An article or main element that recurs as a whole is a text published on several
+    pages and stays as it is. ``forms`` keeps what forms hold.
     """
     blocks: list[list[str]] = [[]]
-    stack: list[tuple[Node | str | None, bool]] = [(root, False)]
+    stack: list[tuple[Node | str | None, bool, int]] = [(root, False, ALL)]
     while stack:
-        item, inside = stack.pop()
+        item, inside, rule = stack.pop()
         if item is None:
             blocks.append([])
         elif isinstance(item, str):
-            blocks[-1].append(item)
+            if rule != DELETED:
+                blocks[-1].append(item)
         else:
             if item is not root and (item.tag in DROPPED and not (forms and item.tag == "form")
                                      or item.marked and item.tag not in FRAME):
                 continue
             if item.tag == "header" and not inside:
                 continue
-            if item.digest in templates and not inside and item.tag not in FRAME and item.tag != "article":
-                continue
+            if item.tag == "article" and rule == ALL:
+                rule = SOME
+            if item.digest in templates:
+                if item.tag in CONTENT and rule != DELETED:
+                    rule = NONE
+                elif rule == ALL and item.tag not in FRAME:
+                    continue
+                elif rule == SOME and item.tag in BOXES:
+                    rule = DELETED
+            if rule == DELETED and item.tag in PROSE:
+                rule = NONE
             inside = inside or item.tag in CONTENT
             if item.tag == "br":
                 blocks[-1].append(" ")
             block = item.tag not in INLINE
             if block:
                 blocks.append([])
-                stack.append((None, inside))
-            stack += [(child, inside) for child in reversed(item.children)]
+                stack.append((None, inside, rule))
+            stack += [(child, inside, rule) for child in reversed(item.children)]
     return [text for block in blocks if (text := " ".join("".join(block).split()))]
 
 

@@ -41,6 +41,27 @@ def test_parts_that_recur_on_a_site_are_removed(spark):
     assert texts == {i: f"Story {i} text" for i in range(30)} | {30: "Read our other stories"}
 
 
+TEASER = "<div><span>Read our other stories</span></div>"
+# Made-up pages of one site, with {i} for the page's number, and their texts.
+SITES = [
+    ("<main><p>Story {i}</p>" + TEASER + "<p>Closed on Monday</p></main>", "Story {i}"),
+    ("<main><header><h1>Title {i}</h1></header><section><p>Closed on Monday</p></section>Text</main>", "Title {i}\nText"),
+    ("<article><h2>Summary</h2><p>Story {i}</p>" + TEASER + "<ul><li>Top ten<li>New</ul><p>The end</p></article>", "Summary\nStory {i}\nThe end"),
+    ("<article><p>Story {i}</p><section>More<h2>Method</h2><p>We <b>asked</b></p></section></article>", "Story {i}\nMethod\nWe asked"),
+    ("<div>Page {i}</div><article><div>The same <ul><li>text</ul></div></article>", "The same\ntext"),
+    ("<div>Page {i}</div><main><div>The same</div><p>text</p></main>", "The same\ntext"),
+    ("<form><p>Story {i}</p>" + TEASER + "</form>", "Story {i}"),
+]
+
+
+@pytest.mark.parametrize("html, text", SITES)
+def test_templates_inside_the_article(spark, html, text):
+    rows = [(i, "https://site.example/", html.replace("{i}", str(i))) for i in range(12)]
+    found = spark.createDataFrame(rows, "page_id bigint, url string, html string").coalesce(1)
+    texts = {r.page_id: r.text for r in pages.page_text(found, pages.site_templates(found)).collect()}
+    assert texts == {i: text.replace("{i}", str(i)) for i in range(12)}
+
+
 def test_few_pages_have_no_templates(spark):
     found = site(spark, 4)
     assert pages.site_templates(found).isEmpty()
