@@ -1,7 +1,8 @@
 """Quality scores by the vote of the most similar labelled documents.
 
 A text is seen as counts of short runs of character classes (letters, capitals,
-digits, kinds of punctuation, white space) and of immediately repeated words.
+digits, kinds of punctuation, white space), of immediately repeated words and of
+its words, whatever their case, by hash.
 Latent-semantic analysis of a bounded labelled sample turns such counts into
 short vectors. The sample's vectors are broadcast; every document is compared
 with all of them in blocks, exactly, and its nearest ones vote with their
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,9 @@ CLASSES = (b" \t", b"\n\r", b"abcdefghijklmnopqrstuvwxyz" + bytes(range(0x80, 0x
 BITS = 4
 RUN = 3
 REPEATED, FRESH = 1 << BITS * RUN, (1 << BITS * RUN) + 1
-TERMS = FRESH + 1
+WORDS = FRESH + 1
+WORD_BITS = 11
+TERMS = WORDS + (1 << WORD_BITS)
 BLOCK = 256
 
 
@@ -37,6 +41,8 @@ def _class_table() -> bytes:
 
 
 _TABLE = _class_table()
+# Lower case for letters, a space for all that separates words.
+_LETTERS = bytes(b if b >= 0x80 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 
 
 def term_counts(text: bytes | None) -> np.ndarray:
@@ -49,15 +55,18 @@ def term_counts(text: bytes | None) -> np.ndarray:
     words = text.split()
     repeats = sum(map(bytes.__eq__, words, words[1:]))
     counts[REPEATED], counts[FRESH] = repeats, len(words) - repeats
+    words = text.translate(_LETTERS).split()
+    hashes = np.fromiter(map(crc32, words), np.uint32, len(words)) & ((1 << WORD_BITS) - 1)
+    counts[WORDS:] = np.bincount(hashes, minlength=1 << WORD_BITS)
     return counts
 
 
 def _relative(counts: np.ndarray) -> np.ndarray:
-    """Square roots of shares, runs and words each on their own, so that length doesn't matter."""
+    """Square roots of shares, runs, repeats and words each on their own, so that length doesn't matter."""
     counts = counts.astype(np.float32)
-    for part in (counts[:, :REPEATED], counts[:, REPEATED:]):
+    for part in (counts[:, :REPEATED], counts[:, REPEATED:WORDS], counts[:, WORDS:]):
         part /= np.maximum(part.sum(axis=1, keepdims=True), 1)
-    return np.sqrt(counts)
+    return np.sqrt(counts, out=counts)
 
 
 @dataclass(frozen=True)
@@ -119,7 +128,7 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame, max_rows_per_label: int =
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``quality``
     (1 good, 0 poor; null labels and ids are ignored). Only the sample's counts,
-    16 KB a document, reach the driver.
+    24 KB a document, reach the driver.
     """
     order = (F.xxhash64("doc_id"), F.col("doc_id"))
     known = labels.where("doc_id is not null").select("doc_id", "quality")

@@ -28,6 +28,16 @@ def test_held_out_texts_are_recognised(documents, spark):
     assert np.mean(held_out) > 0.97
 
 
+def test_texts_that_differ_only_in_vocabulary_are_told_apart():
+    """Made-up texts of equal form: word lengths, case and punctuation say nothing about the label."""
+    rng = random.Random(7)
+    kinds = [["".join(rng.choice("aeioulnrst") for _ in range(5)) for _ in range(60)] for _ in range(2)]
+    rows = [(" ".join(rng.choices(kinds[i % 2], k=40)).capitalize() + ".", i % 2) for i in range(400)]
+    counts, quality = np.array([neighbours.term_counts(t.encode()) for t, _ in rows]), np.array([q for _, q in rows])
+    score = neighbours.learn(counts[:200], quality[:200]).score(counts[200:])
+    assert np.mean((score >= 0.5) == (quality[200:] == 1)) > 0.97
+
+
 def test_votes_are_the_nearest_ones_of_all():
     rows = texts(6, 40)
     counts = np.array([neighbours.term_counts(t.encode()) for t, _ in rows])
