@@ -7,6 +7,7 @@ Every function reads its whole table and returns one row per document or page.
 from __future__ import annotations
 
 import os
+import string
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from deskmetrics.llm import (
     license_scan,
+    merkle_log,
     neighbour_quality,
     page_text,
     quality_rules,
@@ -148,3 +150,31 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
         F.coalesce(F.size("spans") / 2, F.lit(0)).cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in a Merkle tree of its source and of the corpus, with a trial of its proof.
+
+    The trial puts each document back under the root. For about a fifth of the
+    documents, chosen by a checksum of their ids, it uses a text in lower case
+    instead, which the proof must refuse unless the text stays the same.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    before = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    leaves = docs.select("doc_id", F.col("source").alias("tree"), merkle_log.row_digest(*before, F.col("text")).alias("digest"),
+                         F.when(tampered, merkle_log.row_digest(*before, lowered)).alias("tried"))
+    layers = merkle_log.build(merkle_log.numbered(leaves, "tree", [F.col("doc_id"), F.col("digest")]), ["doc_id", "tried"])
+
+    sources = merkle_log.roots(layers).select(F.lit(0).alias("tree"), F.col("tree").alias("source"), "digest")
+    corpus = merkle_log.build(merkle_log.numbered(sources, "tree", [F.col("source").asc_nulls_first()]), ["source"])
+    no_steps = F.array().cast("array<struct<left:string,right:string>>")
+    top = merkle_log.roots(corpus).select("tree", F.col("digest").alias("root"), no_steps.alias("proof"))
+    subroots = merkle_log.proofs(corpus, top).select(F.col("source").alias("tree"), "root", F.col("digest").alias("subroot"), "proof")
+
+    proven = merkle_log.proofs(layers, computed_once(subroots))
+    tried = proven.withColumn("folded_root", merkle_log.folded(F.coalesce("tried", "digest"), F.col("proof")))
+    return tried.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root",
+                        merkle_log.proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
+                        (F.col("folded_root") == F.col("root")).alias("verified"))
