@@ -18,6 +18,7 @@ from deskmetrics.llm import (
     merkle_log,
     neighbour_quality,
     page_text,
+    phrases,
     quality_rules,
     scaled_sketch,
     simhash_groups,
@@ -178,3 +179,9 @@ def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tried.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root",
                         merkle_log.proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words that hold together most."""
+    found = phrases.collocations(_table(spark, tables_dir, "documents").select("text", "lang"))
+    return found.select("lang", "rank", "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
