@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.llm import (
+    language_models,
     license_scan,
     merkle_log,
     neighbour_quality,
@@ -185,3 +186,12 @@ def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each language's 2,000 phrases of two to four words that hold together most."""
     found = phrases.collocations(_table(spark, tables_dir, "documents").select("text", "lang"))
     return found.select("lang", "rank", "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
+
+
+def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language from models that never saw the held-out quarter."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    models = language_models.fit_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_models.language(models, docs).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
