@@ -27,6 +27,8 @@ from deskmetrics.operators.materialize import computed_once
 LONGEST = 4
 FILTER_BITS = 2**27
 CHUNK_BYTES = 2**21
+# Fingerprints are shuffled with their upper 40 bits: they only choose phrases for the last pass.
+_DROPPED_BITS = np.uint64(24)
 
 _WORD, _BLANK, _END = 0, 1, 2
 _KINDS = np.zeros(256, np.uint8)
@@ -84,7 +86,7 @@ class _Words:
         """First words of all phrases of ``size`` words, and the phrases' fingerprints."""
         first = np.flatnonzero(self.left >= size)
         marks = self.sums.slices(self.mark, first, first + size)
-        return first, _mixed(marks + self.lang[first])
+        return first, _mixed(marks + self.lang[first]) >> _DROPPED_BITS
 
 
 def _stretches(batch: pa.RecordBatch) -> Iterator[_Words]:
