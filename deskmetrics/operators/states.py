@@ -20,6 +20,11 @@ def one_spelling(column: str, values: tuple[str, ...]) -> Column:
     return F.coalesce(F.element_at(known, plain), F.col(column))
 
 
+def clean_customer(column: str) -> Column:
+    """A customer id without outer white space and in upper-case letters, as the account list has them."""
+    return F.upper(F.regexp_replace(column, r"(?U)^\s+|\s+$", ""))
+
+
 def standardize_tickets(tickets: DataFrame) -> DataFrame:
     """Tickets with categories, priorities, statuses and customers under one spelling.
 
@@ -31,7 +36,7 @@ def standardize_tickets(tickets: DataFrame) -> DataFrame:
         "issue_category": one_spelling("issue_category", sla.CATEGORIES),
         "priority": one_spelling("priority", sla.PRIORITIES),
         "status": one_spelling("status", sla.STATUSES),
-        "customer_id": F.upper(F.regexp_replace("customer_id", r"(?U)^\s+|\s+$", "")),
+        "customer_id": clean_customer("customer_id"),
     })
 
 

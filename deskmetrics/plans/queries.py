@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.operators import approx, filters, quality, rollups, versions
 from deskmetrics.operators import enrich as processing
 from deskmetrics.operators import policy as policies
-from deskmetrics.operators import service, states
+from deskmetrics.operators import activities, progress, service, states, suggestions
 from deskmetrics.plans import audit, etl, reports, upsert
 from deskmetrics.operators.ranking import asc_last, desc_last, with_position
 from deskmetrics.sources import tables
@@ -515,3 +515,53 @@ def category_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ticket_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected tickets per hour of the last and the coming seven days, beside the true counts."""
     return service.ticket_volume_forecast(_current(spark, tables_dir))
+
+
+# How tickets get on.
+
+def _standard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return states.standardize_tickets(_current(spark, tables_dir))
+
+
+def _last_landing(spark: SparkSession, tables_dir: str) -> Column:
+    return _raw(spark, tables_dir).agg(F.max("loaded_at")).scalar()
+
+
+def resolution_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of tickets that take longer than each number of hours, per priority, open ones included."""
+    return progress.resolution_survival(_standard(spark, tables_dir), _last_landing(spark, tables_dir))
+
+
+def working_hours_to_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opening hours from creation to resolution of every resolved ticket."""
+    return progress.working_hours_to_resolve(_current(spark, tables_dir))
+
+
+def peak_open_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most tickets each customer had open at once, and when."""
+    return progress.peak_open_tickets(_standard(spark, tables_dir))
+
+
+def breach_rate_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of each category between shifts of its breach rate."""
+    return progress.breach_rate_shifts(_standard(spark, tables_dir), _last_landing(spark, tables_dir))
+
+
+def activity_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which activity follows which on tickets, how often and after how long."""
+    return activities.activity_paths(tables.activity(spark, tables_dir))
+
+
+def status_at_reply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reply with its ticket's priority and status at that time."""
+    return activities.status_at_reply(states.ticket_history(_raw(spark, tables_dir)), tables.activity(spark, tables_dir))
+
+
+def agent_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells of work per agent, with the activities and tickets in them."""
+    return activities.agent_sessions(tables.activity(spark, tables_dir))
+
+
+def customer_id_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that the unknown customer ids of tickets were probably meant to be."""
+    return suggestions.customer_id_suggestions(_raw(spark, tables_dir), tables.accounts(spark, tables_dir))
