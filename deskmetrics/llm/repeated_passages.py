@@ -10,11 +10,17 @@ a smaller id. Comparing all places of a corpus takes three steps:
    equal segments meet, all but the earliest document's are repeats.
 3. Only segments that share an anchor but differ go to a run-length index of their
    texts, which tells for each place where its bytes start first.
+
+A passage that very many documents share meets a different text in each, so its border
+segments all differ and would crowd one anchor. Segments of the most crowded anchors are
+therefore taken apart into single runs, of which equal ones are combined like equal
+segments. Crowded anchors are looked up in a sample, as they change the cost, not the result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +43,9 @@ ROWS = 256
 # Small indexes stay in the processor's cache.
 TILE_SEGMENTS = 5_000
 INDEX_SEGMENTS = 1_500
+# Crowded anchors are looked for in one of so many documents; at most so many are taken apart.
+SAMPLED = 64
+MOST_CROWDED = 100_000
 # Lists with at most this many numbers in total may be broadcast.
 BROADCAST_NUMBERS = 4_000_000
 
@@ -60,10 +69,11 @@ def _hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return _mixed(half[:-(ANCHOR - 16)] * np.uint64(0x9E3779B97F4A7C15) + half[ANCHOR - 16:]), found
 
 
-def segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+def segments(data: np.ndarray, ends: np.ndarray, crowded: np.ndarray) -> tuple[np.ndarray, ...]:
     """The segments of texts joined in ``data``: start, number of runs, anchor and digest.
 
-    ``ends`` are the texts' ends. The digest covers a segment's bytes.
+    ``ends`` are the texts' ends. The digest covers a segment's bytes. Segments with a
+    ``crowded`` anchor come as single runs, with anchors of their own.
     """
     if len(data) < LENGTH:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
@@ -81,13 +91,19 @@ def segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     fresh = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | ~fits[:-1]]) & fits
     over = np.concatenate([fresh[1:] | ~fits[1:], [True]]) & fits
     start, last = np.flatnonzero(fresh), np.flatnonzero(over)
+    anchor = short[anchor[start]]
+    apart = np.isin(anchor, crowded)
+    if apart.any():
+        runs = np.where(apart, last - start + 1, 1)
+        start = np.repeat(start, runs) + np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
+        last, anchor, apart = np.where(np.repeat(apart, runs), start, np.repeat(last, runs)), np.repeat(anchor, runs), np.repeat(apart, runs)
     digest = long[start]
     for at in (start + LENGTH - 32, last, last + LENGTH - 32):
         digest = _mixed(digest * np.uint64(0x9E3779B97F4A7C15) + long[at])
-    return start, last - start + 1, short[anchor[start]], digest + (last - start).astype(np.uint64)
+    return start, last - start + 1, np.where(apart, _mixed(~digest), anchor), digest + (last - start).astype(np.uint64)
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchors(batches: Iterator[pa.RecordBatch], crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The segments of documents (``doc``, ``mark``, ``text``).
 
     Of equal segments in one piece of work only the earliest document's are compared
@@ -100,7 +116,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc, mark, offset = (np.array(c, np.int64) for c in list(zip(*held))[:3])
         sizes = np.array([len(h[3]) for h in held])
         ends = np.cumsum(sizes)
-        start, runs, anchor, digest = segments(np.frombuffer(b"".join(h[3] for h in held), np.uint8), ends)
+        start, runs, anchor, digest = segments(np.frombuffer(b"".join(h[3] for h in held), np.uint8), ends, crowded)
         text = np.searchsorted(ends, start, "right")
         place = (offset[text] + start - (ends - sizes)[text]) << MARK_BITS + RUN_BITS | mark[text] << RUN_BITS | runs
         doc = doc[text]
@@ -213,13 +229,21 @@ def _mark(place: Column) -> Column:
     return F.shiftright(place, RUN_BITS).bitwiseAND((1 << MARK_BITS) - 1)
 
 
+def _crowded_anchors(docs: DataFrame) -> np.ndarray:
+    """Anchors of more differing segments than one tile should hold, the most crowded ones first."""
+    part = docs.where(F.pmod(F.xxhash64("doc", "mark"), F.lit(SAMPLED)) == 0)
+    counts = part.mapInArrow(partial(_anchors, crowded=np.zeros(0, np.uint64)), ANCHORS).groupBy("anchor").count()
+    crowded = counts.where(F.col("count") >= max(TILE_SEGMENTS // (2 * SAMPLED), 2)).orderBy(F.desc("count"), "anchor")
+    return np.array([r.anchor for r in crowded.limit(MOST_CROWDED).collect()], np.int64).view(np.uint64)
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """The bytes to remove: ``doc``, ``mark`` and ``spans``, starts and ends in turn.
 
     ``docs`` has ``doc``, ``mark`` and the binary ``text``, all not null.
     """
     by_anchor, by_digest = Window.partitionBy("anchor"), Window.partitionBy("anchor", "digest")
-    met = (docs.mapInArrow(_anchors, ANCHORS)
+    met = (docs.mapInArrow(partial(_anchors, crowded=_crowded_anchors(docs)), ANCHORS)
            .withColumns({"_low": F.min("doc").over(by_anchor), "_high": F.max("doc").over(by_anchor),
                          "_one": F.min("digest").over(by_anchor) == F.max("digest").over(by_anchor)})
            .withColumn("_first", F.min("doc").over(by_digest)))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskmetrics.llm import repeated_passages as repeated
+from deskmetrics.llm.buckets import in_tiles
 from deskmetrics.llm.run_length_index import RunLengthIndex
 
 
@@ -55,8 +56,10 @@ def test_index_finds_the_first_place_of_every_run(seed):
             assert found[i] == (whole.find(whole[i:i + length]) if i + length <= end else -1)
 
 
-@pytest.mark.parametrize("piece, tile, index", [(1 << 18, 5_000, 1_500), (70, 5_000, 1), (1 << 18, 3, 7)])
-def test_matches_a_comparison_of_all_runs(documents, monkeypatch, piece, tile, index):
+@pytest.mark.parametrize("piece, tile, index, sampled", [
+    (1 << 18, 5_000, 1_500, 64), (70, 5_000, 1, 64), (1 << 18, 3, 7, 64), (1 << 18, 3, 7, 1), (70, 8, 7, 2)])
+def test_matches_a_comparison_of_all_runs(documents, monkeypatch, piece, tile, index, sampled):
+    monkeypatch.setattr(repeated, "SAMPLED", sampled)
     monkeypatch.setattr(repeated, "PIECE", piece)
     monkeypatch.setattr(repeated, "TILE_SEGMENTS", tile)
     monkeypatch.setattr(repeated, "INDEX_SEGMENTS", index)
@@ -65,6 +68,27 @@ def test_matches_a_comparison_of_all_runs(documents, monkeypatch, piece, tile, i
     assert sorted((r.doc_id, bytes(r.kept)) for r in found) == plain_kept([(i, t.encode()) for i, t in enumerate(texts)])
 
 
+def test_rows_grow_with_the_documents_that_share_a_passage(spark, monkeypatch):
+    """Every made-up document has its own words around one common passage."""
+    monkeypatch.setattr(repeated, "TILE_SEGMENTS", 100)
+    monkeypatch.setattr(repeated, "SAMPLED", 4)
+    tiled = []
+
+    def counted(rows, *rest):
+        tiled.append(in_tiles(rows, *rest))
+        return tiled[-1]
+
+    monkeypatch.setattr(repeated, "in_tiles", counted)
+    own = F.sha2(F.col("id").cast("string"), 512)
+    common = "the same passage stands in every one of these documents and goes on for a while"
+    for size in (1_000, 2_000, 4_000):
+        docs = spark.range(size).select(F.col("id").alias("doc_id"), F.concat(own, F.lit(common), F.reverse(own)).alias("text"))
+        # Only the first document keeps the passage; chance lets it reach a few characters further.
+        left = [r[0] for r in repeated.without_repeats(docs).select(F.octet_length("kept")).collect()]
+        assert sum(235 < n <= 256 for n in left) == size - 1
+    assert tiled[-1].count() <= 4_000
+
+
 def test_odd_rows(odd_documents, no_documents):
     found = repeated.without_repeats(odd_documents).select("doc_id", "text", "kept", "spans").collect()
     docs = [(-1 if r.doc_id is None else r.doc_id, (r.text or "").encode()) for r in found if len(r.text or "") < 10_000]
