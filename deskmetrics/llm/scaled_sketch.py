@@ -2,10 +2,11 @@
 
 A sketch holds every hash of a text's word shingles below a threshold, so its
 size follows the text's length and two sketches compare like the whole shingle
-sets, however unequal the documents: a small text's hashes are all found again
-in the sketch of a large one that contains it. The sketch of a collection is the
-union of its documents' sketches. The least hash is always kept, so that short
-texts have a sketch too. Only built-in functions are used.
+sets, however unequal the documents: hashes of a small text below the threshold are
+found again in the sketch of a large one that contains it. The sketch of a collection
+is the union of its documents' sketches. The least hash is always kept, so that short
+texts have a sketch too; if it lies above the threshold, it only tells equal texts
+apart from others. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -26,20 +27,24 @@ def _with(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def _below(hashes: Column, fraction: float) -> Column:
+    """The hashes in the lowest ``fraction`` of all values."""
+    limit = LOWEST + int(fraction * (1 << 64)) - 1
+    return F.filter(hashes, lambda h: h <= F.lit(limit))
+
+
 def sketch(text: Column, words: int = 5, fraction: float = 0.25) -> Column:
     """The sorted shingle hashes in the lowest ``fraction`` of all values, and the least one.
 
     Repeated shingles count once. A text shorter than a shingle has one shingle,
     all its words; null texts and texts without words have an empty sketch.
     """
-    limit = LOWEST + int(fraction * (1 << 64)) - 1
-
     def shingles(hashes: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(hashes) - (words - 1), F.lit(1)))
         return F.transform(starts, lambda i: F.xxhash64(F.slice(hashes, i, words)))
 
     def kept(hashes: Column) -> Column:
-        low = F.filter(hashes, lambda h: h <= F.lit(limit))
+        low = _below(hashes, fraction)
         return F.array_sort(F.array_union(F.array(F.array_min(hashes)), low))
 
     def built(hashes: Column) -> Column:
@@ -60,9 +65,15 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(every > 0, common / every).otherwise(F.lit(1.0))
 
 
-def containment(part: Column, whole: Column) -> Column:
-    """Estimated share of the first text's shingles that the second one has; 1 if it has none."""
-    return F.when(F.size(part) > 0, F.size(F.array_intersect(part, whole)) / F.size(part)).otherwise(F.lit(1.0))
+def containment(part: Column, whole: Column, fraction: float = 0.25) -> Column:
+    """Estimated share of the first text's shingles that the second one has; 1 if it has none.
+
+    ``fraction`` is that of both sketches. NULL if the first text is too short to have a
+    hash below the threshold and the sketches have nothing in common: then they can't tell.
+    """
+    low = _below(part, fraction)
+    return (F.when(F.size(part) == 0, 1.0).when(F.size(low) > 0, F.size(F.array_intersect(low, whole)) / F.size(low))
+            .when(F.arrays_overlap(part, whole), 1.0))
 
 
 def in_order_ranges(docs: DataFrame, ranges: int, coarse: int = 256) -> DataFrame:

@@ -21,6 +21,15 @@ def test_estimates_come_near_the_shingle_sets(spark):
         assert r.inside == pytest.approx(len(a & b) / len(a), abs=0.05)
 
 
+def test_short_extracts_are_never_missed(spark):
+    words = [f"w{i}" for i in range(2_000)]
+    extracts = [(" ".join(words[i:i + 6]), " ".join(words)) for i in range(0, 1_900, 19)] + [("", "some words"), ("a b c", "a b c")]
+    rows = spark.createDataFrame(extracts, "part string, whole string")
+    inside = sketch.containment(sketch.sketch(F.col("part")), sketch.sketch(F.col("whole")))
+    found = [r[0] for r in rows.select(inside).collect()]
+    assert set(found) == {1.0, None} and found[-2:] == [1.0, 1.0]
+
+
 def test_sketch_size_follows_the_fraction(spark):
     text = spark.createDataFrame([(" ".join(f"w{i}" for i in range(20_000)),)], "t string")
     sizes = text.select(*[F.size(sketch.sketch(F.col("t"), fraction=f)) for f in (1.0, 0.25, 0.01)]).first()
