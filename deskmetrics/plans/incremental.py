@@ -14,9 +14,9 @@ any partial attempt of the same batch:
 
 After the query catches up, the run publishes the three ETL outputs. The
 per-customer, daily and category figures come from summing the stored parts,
-which are far smaller than the tickets; only the processed tickets themselves
-need one pass over the stored ticket rows, to join each to its customer's
-figures.
+which are far smaller than the tickets. Processed tickets are stored in parts by
+customer; only the parts of customers with new tickets are joined to their figures
+and written again.
 
 A run stopped at any point and started again resumes from the checkpoint; no
 landed row is processed twice or skipped, and the published outputs always
@@ -25,15 +25,24 @@ equal a full ETL over every row landed so far.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.operators import rollups
 from deskmetrics.operators.enrich import JUDGED_COLUMNS, attach_customer_metrics, judged_tickets
 from deskmetrics.operators.joins import DEFAULT_BROADCAST_ROWS
-from deskmetrics.sources.schema import RAW_SCHEMA
-from deskmetrics.sources.sinks import CATEGORY, DAILY, PROCESSED, output_path, write_parquet
-from deskmetrics.sources.tables import scan_processed
+from deskmetrics.sources.schema import PROCESSED_SCHEMA, RAW_SCHEMA, conform
+from deskmetrics.sources.sinks import (
+    CATEGORY,
+    CUSTOMER_PARTS,
+    DAILY,
+    PROCESSED,
+    customer_part,
+    output_path,
+    write_customer_parts,
+    write_parquet,
+)
 from deskmetrics.streaming.sinks import (
     BATCH,
     BatchFolderSink,
@@ -50,19 +59,25 @@ from deskmetrics.streaming.source import ticket_stream
 PART_KEYS = ("customer_id", "date", "issue_category")
 PARTS = {"customers": ("customer_id", 0b011), "daily": ("date", 0b101),
          "category": ("issue_category", 0b110)}
+_PUBLISHED = "upto bigint"
 
 
 class IncrementalEtl:
-    """The ETL for raw tickets landing under ``landing_path``, output under ``output_root``."""
+    """The ETL for raw tickets landing under ``landing_path``, output under ``output_root``.
+
+    Large tables need more ``customer_parts``; the number must stay the same for an output's life.
+    """
 
     def __init__(self, spark: SparkSession, landing_path: str, output_root: str,
                  max_files_per_trigger: int | None = None,
-                 broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS):
+                 broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+                 customer_parts: int = CUSTOMER_PARTS):
         self.spark = spark
         self.landing_path = landing_path
         self.root = output_root.rstrip("/")
         self.max_files_per_trigger = max_files_per_trigger
         self.broadcast_rows = broadcast_rows
+        self.customer_parts = customer_parts
 
     @property
     def state_path(self) -> str:
@@ -130,17 +145,34 @@ class IncrementalEtl:
         """Fold the stored partial sums into one base, so later runs add up fewer rows."""
         return compact(self.spark, self.parts_path, self._parts_schema(), self._summed)
 
+    @property
+    def _published_path(self) -> str:
+        return f"{self.root}/_state/published"
+
+    def _published(self) -> int:
+        """The last batch whose tickets the outputs have for certain, -1 before the first."""
+        try:
+            return self.spark.read.schema(_PUBLISHED).parquet(self._published_path).agg(F.max("upto")).first()[0]
+        except AnalysisException:
+            return -1
+
     def publish(self) -> DataFrame:
         """Write processed tickets, then the daily and category roll-ups; return the processed tickets."""
         parts = self.stored_parts()
-        customers = self.merged(parts, "customers").select(
+        published, last = self._published(), parts.agg(F.max(BATCH)).first()[0]
+        fresh = parts.where((F.col("gid") == PARTS["customers"][1]) & (F.col(BATCH) > F.lit(published)))
+        changed = [r[0] for r in fresh.select(customer_part(self.customer_parts)).distinct().collect()]
+        concerned = customer_part(self.customer_parts).isin(changed)
+        customers = self.merged(parts, "customers").where(concerned).select(
             "customer_id", "total_tickets", "avg_satisfaction", "sla_breaches")
-        processed = attach_customer_metrics(self.judged(), customers, self.broadcast_rows)
+        processed = attach_customer_metrics(self.judged().where(concerned), customers, self.broadcast_rows)
         processed_path = output_path(self.root, PROCESSED)
-        write_parquet(processed, processed_path)
+        write_customer_parts(processed, processed_path, self.customer_parts, keep_others=True)
         write_parquet(self.merged(parts, "daily"), output_path(self.root, DAILY))
         write_parquet(self.merged(parts, "category"), output_path(self.root, CATEGORY))
-        return scan_processed(self.spark, processed_path)
+        if last is not None and last > published:
+            self.spark.createDataFrame([(last,)], _PUBLISHED).coalesce(1).write.mode("append").parquet(self._published_path)
+        return conform(self.spark.read.schema(PROCESSED_SCHEMA).parquet(processed_path), PROCESSED_SCHEMA)
 
     def run(self) -> DataFrame:
         """One run: catch up with the landing folder, then publish the outputs."""

@@ -9,9 +9,11 @@ The table keeps two datasets under its root:
   rows name, in ``state/batch_id=<n>``; a ticket's newest batch holds its current
   version. :meth:`CurrentStateTable.compact` folds the batches now and then;
 * ``processed/v=<n>``: that state processed, with per-customer figures
-  recomputed over the current versions.
+  recomputed over the current versions, in parts by customer. Merge n writes only
+  the parts of customers whose tickets it changes; of the other parts, the newest
+  earlier ones stay in force.
 
-A merge ends with one row in the commit log ``commits``. What an unfinished merge
+A merge ends with one row in the commit log ``commits``, which lists its parts. What an unfinished merge
 has written is ignored and rewritten by the next attempt, and a batch id already
 in the log is not applied again, so a stopped and restarted merge applies each
 batch once. Merging is also idempotent: merging the same rows twice leaves the
@@ -20,6 +22,9 @@ same state.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,22 +41,30 @@ from deskmetrics.sources.schema import (
     RAW_SCHEMA,
     check_raw,
 )
+from deskmetrics.sources.sinks import CUSTOMER_PARTS, PART, customer_part, write_customer_parts
 from deskmetrics.streaming.sinks import BATCH, BatchFolderSink, compact, read_current
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.IntegerType(), False),
     T.StructField("batch_id", T.StringType(), False),
+    T.StructField("parts", T.ArrayType(T.IntegerType()), False),
 ])
+_STORED = T.StructType([*PROCESSED_SCHEMA.fields, T.StructField("v", T.IntegerType()), T.StructField(PART, T.IntegerType())])
 
 
 class CurrentStateTable:
-    """A versioned processed tickets table that accepts merges of raw rows."""
+    """A versioned processed tickets table that accepts merges of raw rows.
+
+    The more ``customer_parts``, the less a merge rewrites and the more files the table
+    has: thousands suit large tables. The number must stay the same for a table's life.
+    """
 
     def __init__(self, spark: SparkSession, root: str,
-                 broadcast_ids: int | None = DEFAULT_BROADCAST_ROWS):
+                 broadcast_ids: int | None = DEFAULT_BROADCAST_ROWS, customer_parts: int = CUSTOMER_PARTS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.broadcast_ids = broadcast_ids
+        self.customer_parts = customer_parts
 
     def _path(self, version: int) -> str:
         return f"{self.root}/processed/v={version}"
@@ -80,7 +93,12 @@ class CurrentStateTable:
         v = self.version() if version is None else version
         if v is None:
             return self.spark.createDataFrame([], PROCESSED_SCHEMA)
-        return self.spark.read.parquet(self._path(v)).select(*PROCESSED_COLUMNS)
+        written = self._commits().where(F.col("version") <= v).select("version", F.explode("parts").alias("part"))
+        newest: dict[int, list[int]] = {}
+        for part, version in written.groupBy("part").agg(F.max("version")).collect():
+            newest.setdefault(version, []).append(part)
+        in_force = reduce(or_, [(F.col("v") == n) & F.col(PART).isin(parts) for n, parts in newest.items()], F.lit(False))
+        return self.spark.read.schema(_STORED).parquet(f"{self.root}/processed").where(in_force).select(*PROCESSED_COLUMNS)
 
     def _newest_batch(self, rows: DataFrame) -> DataFrame:
         """Of stored rows, those of each ticket's newest batch.
@@ -109,12 +127,15 @@ class CurrentStateTable:
             return current
         incoming = check_raw(new_rows)
         target = 0 if current is None else current + 1
+        changed = list(range(self.customer_parts))
         if current is not None:
             named = broadcast_if_small(computed_once(incoming.select("ticket_id").distinct()), self.broadcast_ids)
-            incoming = self.state(current).join(named, "ticket_id", "left_semi").unionByName(incoming)
+            incoming = computed_once(self.state(current).join(named, "ticket_id", "left_semi").unionByName(incoming))
+            changed = [r[0] for r in incoming.where("customer_id is not null").select(customer_part(self.customer_parts)).distinct().collect()]
         BatchFolderSink(f"{self.root}/state", latest_versions)(incoming, target)
-        enrich_tickets(self.state(target)).write.mode("overwrite").parquet(self._path(target))
-        self.spark.createDataFrame([(target, batch_id)], COMMIT_SCHEMA) \
+        concerned = self.state(target).where(customer_part(self.customer_parts).isin(changed))
+        write_customer_parts(enrich_tickets(concerned), self._path(target), self.customer_parts)
+        self.spark.createDataFrame([(target, batch_id, changed)], COMMIT_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
         return target
 

@@ -62,10 +62,12 @@ def _with_batch(schema: T.StructType) -> T.StructType:
 _COMMITS = T.StructType([T.StructField("upto", T.LongType(), False)])
 
 
-def _compacted_upto(spark: SparkSession, path: str) -> int | None:
+def _compacted_upto(spark: SparkSession, path: str, through: int | None = None) -> int | None:
+    """The last batch of the newest compacted state, or of the newest one up to batch ``through``."""
+    known = F.lit(True) if through is None else F.col("upto") <= through
     try:
         return spark.read.schema(_COMMITS).parquet(f"{path}/_compacted/commits") \
-            .agg(F.max("upto")).first()[0]
+            .where(known).agg(F.max("upto")).first()[0]
     except AnalysisException:
         return None
 
@@ -78,13 +80,13 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType,
     ``resolve`` maps stored rows (with ``batch_id``) to current rows (with
     ``batch_id``). When the sink was compacted, the rows read are the newest
     compacted state plus the batches after it; the partition filter on
-    ``batch_id`` keeps older batch folders from being read. ``through`` limits
-    the batches read to those up to that id.
+    ``batch_id`` keeps older batch folders from being read. ``through`` gives the
+    content as of that batch.
     """
     rows = read_batches(spark, path, schema)
     if through is not None:
         rows = rows.where(F.col(BATCH) <= F.lit(through))
-    upto = _compacted_upto(spark, path)
+    upto = _compacted_upto(spark, path, through)
     if upto is not None:
         base = spark.read.schema(_with_batch(schema)).parquet(f"{path}/_compacted/upto={upto}")
         rows = base.unionByName(rows.where(F.col(BATCH) > F.lit(upto)))

@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from deskmetrics.operators import approx, enrich, quality, rollups
@@ -188,3 +189,26 @@ def test_a_small_merge_stores_only_its_tickets(spark, sf0001, tmp_path):
     table.merge(raw, "all")
     table.merge(raw.limit(3), "few")
     assert spark.read.parquet(str(tmp_path / "t/state/batch_id=1")).count() <= 3
+
+
+def test_a_merge_for_one_customer_leaves_most_files_as_they_are(spark, sf001, tmp_path):
+    raw = tables.raw_tickets(spark, sf001)
+    table = upsert.CurrentStateTable(spark, str(tmp_path / "t"))
+    table.merge(raw, "all")
+    table.merge(raw.where("customer_id = 'CUST-002'"), "one customer")
+    written = [p.name for p in (tmp_path / "t/processed/v=1").glob("customer_part=*")]
+    # Versions of these tickets may name other customers.
+    assert 1 <= len(written) <= 3
+    assert len(list((tmp_path / "t/processed/v=0").glob("customer_part=*"))) == 16
+    assert_same_rows(table.processed().toPandas(), duckdb_frame(reference_sql("upsert_processed_tickets"), sf001))
+
+
+def test_older_states_stay_readable_after_compaction(spark, sf0001, tmp_path):
+    raw = tables.raw_tickets(spark, sf0001)
+    table = upsert.CurrentStateTable(spark, str(tmp_path / "t"))
+    parts = raw.withColumn("n", F.ntile(4).over(Window.orderBy("loaded_at", "ticket_id"))).cache()
+    for n in range(1, 5):
+        table.merge(parts.where(F.col("n") == n).drop("n"), str(n))
+    before = [sorted_rows(table.state(v)) for v in range(4)]
+    assert table.compact() == 2
+    assert [sorted_rows(table.state(v)) for v in range(4)] == before
