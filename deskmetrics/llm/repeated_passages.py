@@ -103,6 +103,18 @@ def segments(data: np.ndarray, ends: np.ndarray, crowded: np.ndarray) -> tuple[n
     return start, last - start + 1, np.where(apart, _mixed(~digest), anchor), digest + (last - start).astype(np.uint64)
 
 
+def _joined(doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of single runs that follow one another in a document, joined as far as a place can count them."""
+    order = np.lexsort((place, doc))
+    doc, place = doc[order], place[order]
+    runs = place & (1 << RUN_BITS) - 1
+    follows = (doc[1:] == doc[:-1]) & (place[1:] == place[:-1] + (1 << MARK_BITS + RUN_BITS)) & (runs[1:] == 1)
+    fresh = np.concatenate([[True], ~follows])[:len(doc)]
+    since = np.arange(len(doc)) - np.maximum.accumulate(np.where(fresh, np.arange(len(doc)), 0))
+    head = np.flatnonzero(since % ((1 << RUN_BITS) - 1) == 0)
+    return doc[head], place[head] - runs[head] + np.add.reduceat(runs, head) if len(head) else place
+
+
 def _anchors(batches: Iterator[pa.RecordBatch], crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The segments of documents (``doc``, ``mark``, ``text``).
 
@@ -125,10 +137,13 @@ def _anchors(batches: Iterator[pa.RecordBatch], crowded: np.ndarray) -> Iterator
         fresh = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (digest[1:] != digest[:-1])])[:len(doc)]
         first = doc[np.maximum.accumulate(np.where(fresh, np.arange(len(doc)), 0))]
         repeat = doc > first
-        anchor = np.where(repeat, _mixed(place.view(np.uint64) ^ doc.view(np.uint64)), anchor)
+        again, covered = _joined(doc[repeat], place[repeat])
+        doc, place = np.concatenate([doc[~repeat], again]), np.concatenate([place[~repeat], covered])
+        alone = _mixed(covered.view(np.uint64) ^ again.view(np.uint64))
+        anchor, digest = np.concatenate([anchor[~repeat], alone]), np.concatenate([digest[~repeat], alone])
         return pa.RecordBatch.from_arrays(
-            [pa.array(anchor.view(np.int64)), pa.array(digest.view(np.int64), mask=repeat), pa.array(doc), pa.array(place)],
-            names=["anchor", "digest", "doc", "place"])
+            [pa.array(anchor.view(np.int64)), pa.array(digest.view(np.int64), mask=np.arange(len(doc)) >= len(doc) - len(again)),
+             pa.array(doc), pa.array(place)], names=["anchor", "digest", "doc", "place"])
 
     size = 0
     for batch in batches:
@@ -233,7 +248,7 @@ def _crowded_anchors(docs: DataFrame) -> np.ndarray:
     """Anchors of more differing segments than one tile should hold, the most crowded ones first."""
     part = docs.where(F.pmod(F.xxhash64("doc", "mark"), F.lit(SAMPLED)) == 0)
     counts = part.mapInArrow(partial(_anchors, crowded=np.zeros(0, np.uint64)), ANCHORS).groupBy("anchor").count()
-    crowded = counts.where(F.col("count") >= max(TILE_SEGMENTS // (2 * SAMPLED), 2)).orderBy(F.desc("count"), "anchor")
+    crowded = counts.where(F.col("count") >= max(TILE_SEGMENTS // SAMPLED, 2)).orderBy(F.desc("count"), "anchor")
     return np.array([r.anchor for r in crowded.limit(MOST_CROWDED).collect()], np.int64).view(np.uint64)
 
 
