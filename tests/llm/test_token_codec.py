@@ -9,6 +9,8 @@ from tokenizers import Tokenizer
 
 from deskmetrics.llm import token_codec as codec
 
+if "TOKENIZER_DIR" not in os.environ:
+    pytest.skip("TOKENIZER_DIR must name the folder with the tokenizers' files", allow_module_level=True)
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 TRICKY = ["", " ", "  a  b", "a \n\n b", "it's  'll 12 345", "x<|endoftext|>y <|endoftext|>", "é  a  b", "🙂 🙂", "a\r\n\tb ", "́ a"]
 
