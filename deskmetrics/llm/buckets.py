@@ -1,4 +1,4 @@
-"""Dividing crowded buckets so that every pair of their rows still meets somewhere."""
+"""Dividing crowded buckets so that every pair of their rows still meets somewhere, and broadcasting lists."""
 
 from __future__ import annotations
 
@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from deskmetrics.operators.joins import broadcast_if_small
 from deskmetrics.operators.materialize import computed_once
 
+# Lists with at most this many numbers in total may be broadcast.
+BROADCAST_NUMBERS = 4_000_000
+
+
+def broadcast_if_short(lists: DataFrame, column: str) -> DataFrame:
+    """Stored rows with a list each, marked for broadcast if the lists are short in total."""
+    total = lists.agg(F.sum(F.size(column))).first()[0] or 0
+    return F.broadcast(lists) if total <= BROADCAST_NUMBERS else lists
+
 
 def in_tiles(rows: DataFrame, bucket: str, spread: Column, tile_rows: int) -> DataFrame:
     """``rows`` with a new ``bucket`` of about ``2 * tile_rows`` rows at most.

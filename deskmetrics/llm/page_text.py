@@ -5,12 +5,17 @@ subtree is hashed, Spark counts on how many pages of a host each hash occurs,
 and subtrees that recur on many of them are deleted. What a page's own markup
 names as something else than the article (navigation, footers, forms, adverts,
 reader comments and the like) goes too, as such parts may differ on every page.
+
+Menus and adverts often have new words on every page but keep their structure.
+Boxes are therefore hashed a second time without their words. On pages that don't
+mark their article, boxes whose structure recurs lose all but their paragraphs and
+headings; the part with most of the page's own prose stays as it is.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -19,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskmetrics.llm.buckets import broadcast_if_short
 from deskmetrics.operators.joins import broadcast_if_small
 from deskmetrics.operators.materialize import computed_once
 
@@ -54,8 +60,8 @@ FRAME = frozenset("html body main".split())
 BOXES = frozenset("div section ul".split())
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6".split())
 # How templates apply in a part of the page: to all elements, to boxes only or not at all;
-# in a deleted box only prose is left.
-ALL, SOME, NONE, DELETED = range(4)
+# in a deleted box only prose is left, in an emptied one only prose that doesn't recur.
+ALL, SOME, NONE, DELETED, EMPTIED = range(5)
 
 
 @lru_cache(4096)
@@ -67,11 +73,11 @@ def _mark(said: str) -> int:
 
 class Node:
     """An element with its children: nodes and texts. ``marked`` is as from ``_mark``, 2 if hidden."""
-    __slots__ = ("tag", "marked", "children", "digest", "size")
+    __slots__ = ("tag", "marked", "children", "digest", "shape", "size")
 
     def __init__(self, tag: str, marked: int = 0):
         self.tag, self.marked, self.children = tag, marked, []
-        self.digest, self.size = 0, 0
+        self.digest, self.shape, self.size = 0, 0, 0
 
 
 class _Tree(HTMLParser):
@@ -111,7 +117,10 @@ class _Tree(HTMLParser):
 
 
 def parsed(html: str) -> Node:
-    """The root of a page's tree, with the digest of every subtree: its tags and words."""
+    """The root of a page's tree, with two digests of every subtree: of its tags and words, and of its structure.
+
+    In the structure a run of like children counts once, and formatted text is text.
+    """
     tree = _Tree()
     tree.feed(CUT_OFF.sub("", html))
     tree.close()
@@ -121,24 +130,73 @@ def parsed(html: str) -> Node:
         order += [c for c in order[at].children if isinstance(c, Node)]
         at += 1
     for node in reversed(order):
-        parts = [node.tag]
+        parts, shapes = [node.tag], [node.tag]
         for child in node.children:
+            shape = ""
             if isinstance(child, Node):
                 parts.append(f"<{child.digest:x}>")
                 node.size += child.size
+                if child.size:
+                    shape = "text" if child.tag in INLINE and child.tag != "a" else f"<{child.shape:x}>"
             elif words := child.split():
                 parts += words
                 node.size += len(words)
+                shape = "text"
+            if shape and shape != shapes[-1]:
+                shapes.append(shape)
         node.digest = xxhash.xxh64_intdigest(" ".join(parts)) >> 1
+        node.shape = xxhash.xxh64_intdigest(" ".join(shapes), seed=1) >> 1
     return root
 
 
-def _blocks(root: Node, templates: frozenset[int], forms: bool = False) -> list[str]:
+def _own_part(root: Node, templates: frozenset[int]) -> list[Node]:
+    """The elements around the part with most of a page's own prose, from the root on, and that part.
+
+    Links, templates and parts that never hold the article don't count as prose. The
+    part is an element that holds prose itself, not only in boxes; a frame of the page
+    is left for a box in it that holds more.
+    """
+    order, at = [root], 0
+    while at < len(order):
+        order += [c for c in order[at].children if isinstance(c, Node) and c.tag not in DROPPED and c.tag != "a"
+                  and (c.tag in FRAME or not c.marked and c.digest not in templates)]
+        at += 1
+    prose: dict[Node, int] = {}
+    for node in reversed(order):
+        prose[node] = sum(prose.get(c, 0) if isinstance(c, Node) else len(c.split()) for c in node.children)
+    path, node = [root], root
+    while boxes := [c for c in node.children if c in prose and c.tag not in INLINE and c.tag not in PROSE]:
+        largest = max(boxes, key=prose.__getitem__)
+        direct = prose[node] - sum(map(prose.__getitem__, boxes))
+        if direct and (node.tag and node.tag not in FRAME or direct >= prose[largest]):
+            break
+        node = largest
+        path.append(node)
+    return path
+
+
+def _recurring_boxes(path: list[Node], templates: frozenset[int]) -> set[Node]:
+    """Boxes outside the page's own part, as from ``_own_part``, whose structure recurs on the site."""
+    around = set(path)
+    whole = path[-1] if path[-1].tag and path[-1].tag not in FRAME else None
+    found, stack = set(), path[:1]
+    while stack:
+        node = stack.pop()
+        if node.tag in BOXES and node.shape in templates and node not in around:
+            found.add(node)
+        elif node is not whole:
+            stack += [c for c in node.children if isinstance(c, Node)]
+    return found
+
+
+def _blocks(root: Node, templates: frozenset[int], forms: bool = False,
+            own: Node | None = None, emptied: Set[Node] = frozenset()) -> list[str]:
     """The text of each block in page order, without dropped parts and templates.
 
     Inside an article only recurring boxes go, without their headings and paragraphs.
     An article or main element that recurs as a whole is a text published on several
-    pages and stays as it is. ``forms`` keeps what forms hold.
+    pages and stays as it is. ``forms`` keeps what forms hold. ``own`` is treated
+    like an article; of ``emptied`` elements only paragraphs and headings stay.
     """
     blocks: list[list[str]] = [[]]
     stack: list[tuple[Node | str | None, bool, int]] = [(root, False, ALL)]
@@ -147,7 +205,7 @@ def _blocks(root: Node, templates: frozenset[int], forms: bool = False) -> list[
         if item is None:
             blocks.append([])
         elif isinstance(item, str):
-            if rule != DELETED:
+            if rule not in (DELETED, EMPTIED):
                 blocks[-1].append(item)
         else:
             if item is not root and (item.tag in DROPPED and not (forms and item.tag == "form")
@@ -155,12 +213,16 @@ def _blocks(root: Node, templates: frozenset[int], forms: bool = False) -> list[
                 continue
             if item.tag == "header" and not inside:
                 continue
-            if item.tag == "article" and rule == ALL:
+            if rule == ALL and (item.tag == "article" or item is own and item.tag not in FRAME and item is not root):
                 rule = SOME
+            if item in emptied:
+                rule = EMPTIED
+            elif rule == EMPTIED and item.tag in PROSE:
+                rule = ALL
             if item.digest in templates:
                 if item.tag in CONTENT and rule != DELETED:
                     rule = NONE
-                elif rule == ALL and item.tag not in FRAME:
+                elif rule in (ALL, EMPTIED) and item.tag not in FRAME:
                     continue
                 elif rule == SOME and item.tag in BOXES:
                     rule = DELETED
@@ -204,13 +266,17 @@ def _articles(root: Node) -> tuple[list[Node], list[Node]]:
 def main_text(html: str | None, templates: frozenset[int] = frozenset()) -> str:
     """The article's text, one line for each block; empty for null and empty pages.
 
-    ``templates`` are digests of subtrees to delete.
+    ``templates`` are digests of subtrees that recur on the page's site.
     """
     if not html:
         return ""
     root = parsed(html)
     articles, others = _articles(root)
-    blocks = [block for node in articles for block in _blocks(node, templates)]
+    if templates and articles[0] is root:
+        path = _own_part(root, templates)
+        blocks = _blocks(root, templates, own=path[-1], emptied=_recurring_boxes(path, templates))
+    else:
+        blocks = [block for node in articles for block in _blocks(node, templates)]
     if not blocks and articles[0].tag != "article":
         # The whole text is in a part that is usually something else.
         blocks = ([block for node in others for block in _blocks(node, templates)]
@@ -224,7 +290,7 @@ def host(url: Column) -> Column:
 
 
 def subtree_digests(html: Column) -> Column:
-    """The distinct digests of all subtrees with text in a page."""
+    """The distinct digests of all subtrees with text in a page, and those of its boxes' structure."""
     @F.arrow_udf("array<bigint>")
     def digests(pages: pa.Array) -> pa.Array:
         found = []
@@ -234,6 +300,8 @@ def subtree_digests(html: Column) -> Column:
                 node = stack.pop()
                 if node.size and (node.tag not in DROPPED or node.tag == "form"):
                     seen.add(node.digest)
+                    if node.tag in BOXES:
+                        seen.add(node.shape)
                     stack += [c for c in node.children if isinstance(c, Node)]
             found.append(sorted(seen))
         return pa.array(found, pa.list_(pa.int64()))
@@ -279,5 +347,5 @@ def page_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
         return pa.array(found, pa.string())
 
     known = templates.select(F.col("host").alias("_host"), F.col("templates").alias("_templates"))
-    return (pages.drop("text").join(broadcast_if_small(known), host(F.col("url")) == F.col("_host"), "left")
+    return (pages.drop("text").join(broadcast_if_short(known, "_templates"), host(F.col("url")) == F.col("_host"), "left")
             .withColumn("text", texts("html", "_templates")).drop("_host", "_templates"))

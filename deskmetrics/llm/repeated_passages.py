@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType
 
-from deskmetrics.llm.buckets import in_tiles
+from deskmetrics.llm.buckets import broadcast_if_short, in_tiles
 from deskmetrics.llm.run_length_index import RunLengthIndex
 from deskmetrics.operators.materialize import computed_once
 
@@ -46,8 +46,6 @@ INDEX_SEGMENTS = 1_500
 # Crowded anchors are looked for in one of so many documents; at most so many are taken apart.
 SAMPLED = 64
 MOST_CROWDED = 100_000
-# Lists with at most this many numbers in total may be broadcast.
-BROADCAST_NUMBERS = 4_000_000
 
 # A segment's place packs where it starts, a mark of the document's text and how many
 # runs start in it. The mark tells apart documents that were given the same id.
@@ -234,12 +232,6 @@ def _spans(places: pa.Array) -> pa.Array:
     return pa.array(found, pa.list_(pa.int64()))
 
 
-def _listed(lists: DataFrame, column: str) -> DataFrame:
-    """Stored lists, marked for broadcast if they are short in total."""
-    total = lists.agg(F.sum(F.size(column))).first()[0] or 0
-    return F.broadcast(lists) if total <= BROADCAST_NUMBERS else lists
-
-
 def _mark(place: Column) -> Column:
     return F.shiftright(place, RUN_BITS).bitwiseAND((1 << MARK_BITS) - 1)
 
@@ -270,7 +262,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     unclear = (shared.where("anchor is not null").groupBy("doc", _mark(F.col("place")).alias("mark"))
                .agg(F.collect_list(F.struct("place", "anchor")).alias("open"))
                .select("doc", "mark", F.col("open.place").alias("place"), F.col("open.anchor").alias("bucket")))
-    texts = (docs.join(_listed(computed_once(unclear), "place"), ["doc", "mark"])
+    texts = (docs.join(broadcast_if_short(computed_once(unclear), "place"), ["doc", "mark"])
              .select("doc", "place", "bucket", _segment_texts("text", "place").alias("segment"))
              .select("doc", F.explode(F.arrays_zip("place", "bucket", "segment")).alias("s")).select("doc", "s.*"))
     tiled = in_tiles(computed_once(texts), "bucket", F.xxhash64("doc", "place"), TILE_SEGMENTS)
@@ -311,5 +303,5 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     mark = F.xxhash64(content).bitwiseAND((1 << MARK_BITS) - 1)
     found = computed_once(repeated_spans(docs.select(doc.alias("doc"), mark.alias("mark"), content.alias("text"))))
     named = found.select(F.col("doc").alias("_doc"), F.col("mark").alias("_mark"), "spans")
-    return (docs.drop("kept", "spans").join(_listed(named, "spans"), (doc == F.col("_doc")) & (mark == F.col("_mark")), "left")
+    return (docs.drop("kept", "spans").join(broadcast_if_short(named, "spans"), (doc == F.col("_doc")) & (mark == F.col("_mark")), "left")
             .withColumn("kept", _without(content, "spans")).drop("_doc", "_mark"))

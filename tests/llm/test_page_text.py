@@ -62,6 +62,20 @@ def test_templates_inside_the_article(spark, html, text):
     assert texts == {i: text.replace("{i}", str(i)) for i in range(12)}
 
 
+def test_pages_without_telling_tags_keep_their_own_part(spark):
+    """Made-up pages whose menu, advert and footer have new words on each page and no names."""
+    frame = ("<body><div><ul><li><a>go {i}</a></li><li><a>see {i}</a></li></ul></div><div>Buy {i}</div>{own}"
+             "<div>Printed in {i}</div></body>")
+    owns = [("<div><h1>Title {i}</h1><p>Story {i}</p><ul><li><a>source {i}</a></li></ul></div>", "Title {i}\nStory {i}\nsource {i}"),
+            ("<div>A story {i} that<br>has no <b>paragraphs</b></div>", "A story {i} that has no paragraphs"),
+            ("<div><div><h2>Title {i}</h2></div><div>The longer story {i}</div></div>", "Title {i}\nThe longer story {i}"),
+            ("<div><p>Own story {i}</p><p>Said on many pages</p></div>", "Own story {i}\nSaid on many pages")]
+    rows = [(i, f"https://site{i % 4}.example/", frame.replace("{own}", owns[i % 4][0]).replace("{i}", str(i))) for i in range(48)]
+    found = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    texts = {r.page_id: r.text for r in pages.page_text(found, pages.site_templates(found)).collect()}
+    assert texts == {i: owns[i % 4][1].replace("{i}", str(i)) for i in range(48)}
+
+
 def test_few_pages_have_no_templates(spark):
     found = site(spark, 4)
     assert pages.site_templates(found).isEmpty()
