@@ -11,7 +11,7 @@ similarity as weight.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -102,9 +102,9 @@ def learn(counts: np.ndarray, quality: np.ndarray, dimensions: int = 32, neighbo
     prior = float(quality.mean()) if len(quality) else 0.5
     if len(np.unique(quality)) < 2:
         return NeighbourModel(np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0), neighbours, prior)
-    shares = _relative(counts)
+    weighed = _relative(counts)
     rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    weighed = shares * rarity
+    weighed *= rarity
     basis = np.random.default_rng(0).standard_normal((TERMS, min(dimensions + 8, len(counts)))).astype(np.float32)
     for _ in range(6):
         basis = np.linalg.qr(weighed.T @ (weighed @ basis))[0]
@@ -115,10 +115,25 @@ def learn(counts: np.ndarray, quality: np.ndarray, dimensions: int = 32, neighbo
     return NeighbourModel(model.axes, model.project(counts), quality.astype(float), neighbours, prior)
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """The terms that occur, then how often each does."""
+    terms = np.flatnonzero(counts)
+    return np.concatenate([terms, counts[terms].clip(max=2 ** 32 - 1)]).astype("<u4").tobytes()
+
+
+def _unpacked(rows: Sequence[bytes]) -> np.ndarray:
+    """The counts of all terms, a row for each text."""
+    counts = np.zeros((len(rows), TERMS), np.float32)
+    for row, packed in zip(counts, rows):
+        terms, often = np.frombuffer(packed, "<u4").reshape(2, -1)
+        row[terms] = often
+    return counts
+
+
 def _packed_counts(text: Column) -> Column:
     @F.arrow_udf("binary")
     def pack(texts: pa.Array) -> pa.Array:
-        return pa.array([term_counts(t.as_py()).clip(max=2 ** 32 - 1).astype(np.uint32).tobytes() for t in texts], pa.binary())
+        return pa.array([_packed(term_counts(t.as_py())) for t in texts], pa.binary())
 
     return pack(text.cast("binary"))
 
@@ -127,8 +142,8 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame, max_rows_per_label: int =
     """Fit on at most ``max_rows_per_label`` documents of either label, the first by a hash of the id.
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``quality``
-    (1 good, 0 poor; null labels and ids are ignored). Only the sample's counts,
-    24 KB a document, reach the driver.
+    (1 good, 0 poor; null labels and ids are ignored). Only the sample's counts
+    reach the driver, 8 bytes for each different term of a document.
     """
     order = (F.xxhash64("doc_id"), F.col("doc_id"))
     known = labels.where("doc_id is not null").select("doc_id", "quality")
@@ -137,8 +152,7 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame, max_rows_per_label: int =
     rows = (docs.select("doc_id", "text").join(sample, "doc_id")
             .select("doc_id", "quality", _packed_counts(F.col("text")).alias("counts"))
             .orderBy(*order).limit(2 * max_rows_per_label).toPandas())
-    counts = np.array([np.frombuffer(c, np.uint32) for c in rows["counts"]]).reshape(-1, TERMS)
-    return learn(counts, rows["quality"].to_numpy(int))
+    return learn(_unpacked(rows["counts"]), rows["quality"].to_numpy(int))
 
 
 def quality_score(model: NeighbourModel, docs: DataFrame, text: str = "text") -> Column:

@@ -38,6 +38,11 @@ def test_texts_that_differ_only_in_vocabulary_are_told_apart():
     assert np.mean((score >= 0.5) == (quality[200:] == 1)) > 0.97
 
 
+def test_counts_reach_the_model_whole():
+    counts = [neighbours.term_counts(t) for t in (b"", None, b"one two two", b"A!" * 3_000)]
+    assert (neighbours._unpacked([neighbours._packed(c) for c in counts]) == np.array(counts)).all()
+
+
 def test_votes_are_the_nearest_ones_of_all():
     rows = texts(6, 40)
     counts = np.array([neighbours.term_counts(t.encode()) for t, _ in rows])
