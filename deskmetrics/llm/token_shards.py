@@ -20,13 +20,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskmetrics.llm.token_codec import chunks, encoder
+from deskmetrics.operators.joins import broadcast_if_small
 
 ID_BITS = 16
 # A shard is closed at this many tokens; a longer document has a shard of its own.
 SHARD_TOKENS = 1 << 20
 # Fragments whose ids a worker keeps: writing a corpus is mostly encoding, so it gets more room.
 KEPT_FRAGMENTS = 500_000
-SHARD_SCHEMA = "shard bigint, doc_ids array<bigint>, lengths array<bigint>, planes binary"
+# A shard's number is that of the task that wrote it, and in the lower bits its place among the task's shards.
+TASK_BITS = 32
+SHARD_SCHEMA = "shard bigint, first bigint, doc_ids array<bigint>, lengths array<bigint>, planes binary"
 
 
 class WaveletMatrix:
@@ -88,15 +91,23 @@ class WaveletMatrix:
                 start, end = start - a, end - z
         return start, end
 
+    def _select(self, plane: int, bit: int, numbers: np.ndarray) -> np.ndarray:
+        """Places of a plane's set or clear bits by their numbers, from 0; only words that hold them are unpacked."""
+        before = self.before[plane] if bit else 64 * np.arange(self.before.shape[1]) - self.before[plane]
+        word = np.searchsorted(before, numbers, "right") - 1
+        used, at = np.unique(word, return_inverse=True)
+        words = self.words[plane, used] if bit else ~self.words[plane, used]
+        places = np.flatnonzero(np.unpackbits(words.view(np.uint8), bitorder="little"))
+        held = np.bitwise_count(words).astype(np.int64)
+        found = places[(np.cumsum(held) - held)[at] + numbers - before[word]]
+        return used[found // 64] * 64 + found % 64
+
     def places(self, token: int) -> np.ndarray:
         """All places of a token, ascending."""
         found = np.arange(*self._range(token, self.size))
         for plane in reversed(range(ID_BITS)):
-            bits = self._bits(plane)
-            if token >> (ID_BITS - 1 - plane) & 1:
-                found = np.flatnonzero(bits)[found - self.zeros[plane]]
-            else:
-                found = np.flatnonzero(~bits)[found]
+            bit = token >> (ID_BITS - 1 - plane) & 1
+            found = self._select(plane, bit, found - self.zeros[plane] if bit else found)
         return found
 
     def _bits(self, plane: int) -> np.ndarray:
@@ -134,17 +145,20 @@ def packed_ids(text: Column, definition: str, end_id: int) -> Column:
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted documents packed into shards; shard numbers follow the order of the documents."""
-    number = TaskContext.get().partitionId() << 32
+    """Sorted documents packed into shards; shard numbers follow the order of the documents.
+
+    ``first`` counts the tokens in the same task's shards before.
+    """
+    number, first = TaskContext.get().partitionId() << TASK_BITS, 0
     doc_ids: list[int | None] = []
     held: list[bytes] = []
 
     def shard() -> pa.RecordBatch:
         tokens = np.frombuffer(b"".join(held), "<u2")
-        values = [[number], [doc_ids], [[len(h) // 2 for h in held]], [WaveletMatrix.of(tokens).to_bytes()]]
-        kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
+        values = [[number], [first], [doc_ids], [[len(h) // 2 for h in held]], [WaveletMatrix.of(tokens).to_bytes()]]
+        kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
         return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds)],
-                                          names=["shard", "doc_ids", "lengths", "planes"])
+                                          names=["shard", "first", "doc_ids", "lengths", "planes"])
 
     room = 2 * SHARD_TOKENS
     for batch in batches:
@@ -152,6 +166,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = ids.as_py() or b""
             if held and len(ids) > room:
                 yield shard()
+                first += sum(map(len, held)) // 2
                 number, doc_ids, held, room = number + 1, [], [], 2 * SHARD_TOKENS
             doc_ids.append(doc_id)
             held.append(ids)
@@ -174,13 +189,16 @@ def write_shards(docs: DataFrame, definition: str, end_id: int, path: str) -> No
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """The shards at a path with ``start``, the number of tokens in all shards before.
 
-    The running sum passes over one small row per shard.
+    Shards know their place among those of the task that wrote them, so the running
+    sum passes over one row for each such task, whatever the number of shards.
     """
-    shards = spark.read.parquet(path)
-    sizes = shards.select("shard", F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("size"))
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("shard", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
-    return shards.join(F.broadcast(starts), "shard")
+    shards = spark.read.parquet(path).withColumn("_task", F.shiftright("shard", TASK_BITS))
+    size = F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    tasks = shards.groupBy("_task").agg(F.max(F.col("first") + size).alias("_size"))
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = tasks.select("_task", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    return (shards.join(broadcast_if_small(starts), "_task")
+            .withColumn("start", F.col("_before") + F.col("first")).drop("_task", "_before", "first"))
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,6 +21,16 @@ def test_wavelet_matrix_answers_like_the_sequence(size):
         assert all(matrix.rank(token, i) == (tokens[:i] == token).sum() for i in range(0, size + 1, 9))
 
 
+def test_few_words_are_unpacked_for_a_rare_token(monkeypatch):
+    tokens = np.full(100_000, 9, np.uint16)
+    tokens[[5, 70_000]] = 4
+    matrix = shards.WaveletMatrix.of(tokens)
+    unpacked, unpack = [], np.unpackbits
+    monkeypatch.setattr(np, "unpackbits", lambda data, **how: unpacked.append(len(data)) or unpack(data, **how))
+    assert matrix.places(4).tolist() == [5, 70_000]
+    assert sum(unpacked) <= 2 * 8 * shards.ID_BITS
+
+
 @pytest.mark.parametrize("room", [1 << 20, 40])
 def test_documents_come_back_in_order(spark, documents, odd_documents, no_documents, tmp_path, monkeypatch, room):
     monkeypatch.setattr(shards, "SHARD_TOKENS", room)
