@@ -14,10 +14,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmetrics.functions.timeparts import utc_day_number
 from deskmetrics.operators import approx, filters, quality, rollups, versions
 from deskmetrics.operators import enrich as processing
 from deskmetrics.operators import policy as policies
-from deskmetrics.operators import activities, progress, service, states, suggestions
+from deskmetrics.operators import activities, progress, risk, service, states, suggestions
 from deskmetrics.plans import audit, etl, reports, upsert
 from deskmetrics.operators.ranking import asc_last, desc_last, with_position
 from deskmetrics.sources import tables
@@ -565,3 +566,15 @@ def agent_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_id_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts that the unknown customer ids of tickets were probably meant to be."""
     return suggestions.customer_id_suggestions(_raw(spark, tables_dir), tables.accounts(spark, tables_dir))
+
+
+def breach_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each ticket of the last seven days is to miss its target, beside what became of it.
+
+    The model learns from the rows that landed before those days.
+    """
+    tickets = _standard(spark, tables_dir)
+    last_day = risk.with_target(tickets).agg(F.max(utc_day_number("creation_date"))).first()[0]
+    start = F.timestamp_seconds(F.lit(last_day).cast("bigint") * 86_400 - 6 * 86_400)
+    earlier = states.standardize_tickets(versions.latest_versions(_raw(spark, tables_dir).where(F.col("loaded_at") < start)))
+    return risk.breach_risk(tickets.where(F.col("creation_date") >= start), earlier, start, _last_landing(spark, tables_dir))
