@@ -273,30 +273,37 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             .agg(F.collect_list("place").alias("places")).select("doc", "mark", _spans("places").alias("spans")))
 
 
-@F.arrow_udf(StringType())
-def readable(kept: pa.Array) -> pa.Array:
-    """Bytes as text, without the characters that a removed passage has cut in two."""
-    return pa.array([k.as_py().decode("utf-8", "ignore") for k in kept], pa.string())
-
-
-@F.arrow_udf(BinaryType())
-def _without(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+def _kept(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[list[bytes]]:
+    """What remains of texts without their spans."""
     for texts, spans in _few(batches):
         found = []
         for text, span in zip(texts, spans):
             text, borders = text.as_py(), [0, *(span.as_py() or []), None]
             found.append(b"".join(text[a:b] for a, b in zip(borders[::2], borders[1::2])))
+        yield found
+
+
+@F.arrow_udf(BinaryType())
+def _without(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for found in _kept(batches):
         yield pa.array(found, pa.binary())
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+@F.arrow_udf(StringType())
+def _readable_without(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for found in _kept(batches):
+        yield pa.array([k.decode("utf-8", "ignore") for k in found], pa.string())
+
+
+def without_repeats(docs: DataFrame, readable: bool = False) -> DataFrame:
     """``docs`` with ``kept``, the text's bytes that no earlier document has, and ``spans``, the removed ones.
 
     ``docs`` has a bigint ``doc_id`` and a string ``text``. All decisions refer to the
     texts as given. A null id comes before all others; rows with equal ids don't
     count as earlier than each other, so exact repeats of a row are treated alike. A
     null text is empty. ``spans`` holds starts and ends in turn, null if nothing is
-    removed. Columns named ``kept`` or ``spans`` are replaced.
+    removed. Columns named ``kept`` or ``spans`` are replaced. With ``readable``, ``kept``
+    is a string, without the characters that a removed passage has cut in two.
     """
     content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     doc = F.coalesce("doc_id", F.lit(-(1 << 63)))
@@ -304,4 +311,4 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     found = computed_once(repeated_spans(docs.select(doc.alias("doc"), mark.alias("mark"), content.alias("text"))))
     named = found.select(F.col("doc").alias("_doc"), F.col("mark").alias("_mark"), "spans")
     return (docs.drop("kept", "spans").join(broadcast_if_short(named, "spans"), (doc == F.col("_doc")) & (mark == F.col("_mark")), "left")
-            .withColumn("kept", _without(content, "spans")).drop("_doc", "_mark"))
+            .withColumn("kept", (_readable_without if readable else _without)(content, "spans")).drop("_doc", "_mark"))

@@ -192,3 +192,22 @@ def decode(ids: Column, definition: str) -> Column:
                 yield pa.array([b"".join(map(tokens.__getitem__, row)).decode("utf-8", "replace") for row in rows], pa.string())
 
     return texts(ids)
+
+
+def encode_checked(text: Column, definition: str) -> Column:
+    """Token ids of a string column, and whether they decode to it: a struct of ``ids`` and ``decodes``.
+
+    The ids are those of :func:`encode`. Both come from one pass over the texts, so a task
+    needs a single Python worker with the vocabulary.
+    """
+    @F.arrow_udf("ids array<int>, decodes boolean")
+    def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = token_bytes(definition)
+        for batch in batches:
+            for chunk in chunks(batch):
+                encoded = list(map(encoder(definition).encode, chunk))
+                same = [b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<i4").tolist())) == text
+                        for ids, text in zip(encoded, chunk)]
+                yield pa.StructArray.from_arrays([id_lists(encoded), pa.array(same, pa.bool_())], names=["ids", "decodes"])
+
+    return checked(text.cast("binary"))

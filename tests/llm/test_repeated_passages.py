@@ -98,6 +98,9 @@ def test_odd_rows(odd_documents, no_documents):
     assert repeated.without_repeats(no_documents).count() == 0
 
 
-def test_cut_characters_are_left_out(spark):
-    found = spark.createDataFrame([(b"\xa9 caf\xc3",)], "kept binary").select(repeated.readable(F.col("kept")))
-    assert found.first()[0] == " caf"
+def test_readable_texts_lose_characters_that_a_passage_has_cut(spark):
+    shared = "abcdefghijklmnopqrstuvwxyz0123456789" * 2
+    docs = spark.createDataFrame([(1, shared + "é one"), (2, shared + "è two"), (3, None)], "doc_id bigint, text string")
+    kept = {r.doc_id: r.kept for r in repeated.without_repeats(docs, readable=True).collect()}
+    assert kept == {1: shared + "é one", 2: " two", 3: ""}
+    assert {bytes(r.kept) for r in repeated.without_repeats(docs).where("doc_id = 2").collect()} == {b"\xa8 two"}

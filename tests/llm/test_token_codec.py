@@ -52,6 +52,14 @@ def test_texts_come_back_from_their_ids(odd_documents, no_documents):
         assert len(back) == docs.count()
 
 
+def test_checked_ids_are_those_of_encoding(odd_documents, no_documents):
+    definition = (FOLDER / "byte_bpe_50k.json").read_text()
+    for docs in (odd_documents, no_documents):
+        text = F.col("text")
+        rows = docs.select(codec.encode(text, definition).alias("ids"), codec.encode_checked(text, definition).alias("c")).collect()
+        assert len(rows) == docs.count() and all(r.c.ids == r.ids and r.c.decodes for r in rows)
+
+
 def test_cut_ids_decode_to_a_replacement_character(spark):
     definition = (FOLDER / "byte_bpe_50k.json").read_text()
     first = ids(codec.Encoder(definition), "☃")[:1]
