@@ -30,8 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Texts without the passages of 50 bytes and more that an earlier document has."""
-    found = repeated_passages.without_repeats(docs)
-    cut = found.withColumn("text", repeated_passages.readable(F.col("kept")))
+    cut = repeated_passages.without_repeats(docs, readable=True).withColumn("text", F.col("kept"))
     return cut.withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
 
 
@@ -43,9 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text."""
     definition = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
-    encoded = docs.select("doc_id", "lang", "source", "text", token_codec.encode(F.col("text"), definition).alias("ids"))
-    exact = token_codec.decode(F.col("ids"), definition) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", exact.alias("decodes"))
+    encoded = docs.withColumn("_encoded", token_codec.encode_checked(F.col("text"), definition))
+    return encoded.select("doc_id", "lang", "source", F.size("_encoded.ids").alias("n_tokens"), "_encoded.ids", "_encoded.decodes")
 
 
 STAGES = [
