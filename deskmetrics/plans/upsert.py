@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskmetrics.operators.enrich import enrich_tickets
-from deskmetrics.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from deskmetrics.operators.joins import broadcast_if_small, fits_broadcast
 from deskmetrics.operators.materialize import computed_once
 from deskmetrics.operators.versions import latest_versions
 from deskmetrics.sources.schema import (
@@ -42,8 +42,11 @@ from deskmetrics.sources.schema import (
     check_raw,
 )
 from deskmetrics.sources.sinks import CUSTOMER_PARTS, PART, customer_part, write_customer_parts
-from deskmetrics.streaming.sinks import BATCH, BatchFolderSink, compact, read_current
+from deskmetrics.streaming.sinks import BATCH, batch_folder, compact, read_current
 
+# Ids and customers' figures are broadcast up to this many rows of about 100 bytes.
+# Beyond it whole tickets are shuffled, description included.
+BROADCAST_IDS = 2_000_000
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.IntegerType(), False),
     T.StructField("batch_id", T.StringType(), False),
@@ -60,7 +63,7 @@ class CurrentStateTable:
     """
 
     def __init__(self, spark: SparkSession, root: str,
-                 broadcast_ids: int | None = DEFAULT_BROADCAST_ROWS, customer_parts: int = CUSTOMER_PARTS):
+                 broadcast_ids: int | None = BROADCAST_IDS, customer_parts: int = CUSTOMER_PARTS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.broadcast_ids = broadcast_ids
@@ -103,19 +106,36 @@ class CurrentStateTable:
     def _newest_batch(self, rows: DataFrame) -> DataFrame:
         """Of stored rows, those of each ticket's newest batch.
 
-        Only tickets that a later batch than the first names can have several
-        rows. There are few of them between compactions, so they are broadcast
-        after a size check, and the large first batch is filtered where it is read.
+        Tickets with several rows are found by their ids alone. There are few of them
+        between compactions, so they are broadcast after a size check and the
+        tickets are filtered where they are read.
         """
-        first = rows.agg(F.min(BATCH)).scalar()
-        again = computed_once(rows.where(F.col(BATCH) > first).groupBy("ticket_id").agg(F.max(BATCH).alias("_newest")))
+        oldest, newest = rows.agg(F.min(BATCH), F.max(BATCH)).first()
+        if oldest == newest:
+            return rows
+        batches = rows.groupBy("ticket_id").agg(F.min(BATCH).alias("_oldest"), F.max(BATCH).alias("_newest"))
+        again = computed_once(batches.where("_newest > _oldest").select("ticket_id", "_newest"))
         return (rows.join(broadcast_if_small(again, self.broadcast_ids), "ticket_id", "left")
                 .where(F.col("_newest").isNull() | (F.col(BATCH) == F.col("_newest"))).drop("_newest"))
 
+    def _latest(self, rows: DataFrame, repeated: DataFrame) -> DataFrame:
+        """The current versions among ``rows``, where only tickets in ``repeated`` have several rows.
+
+        The others need no comparing, so they stay in the tasks that read them.
+        """
+        if not fits_broadcast(repeated, self.broadcast_ids):
+            return latest_versions(rows)
+        ids = F.broadcast(repeated.select(F.col("ticket_id").alias("_repeated")))
+        same = F.col("ticket_id").eqNullSafe(F.col("_repeated"))
+        return rows.join(ids, same, "left_anti").unionByName(latest_versions(rows.join(ids, same, "left_semi")))
+
     def state(self, version: int) -> DataFrame:
         """The current raw version of every ticket as of a merge."""
         return read_current(self.spark, f"{self.root}/state", RAW_SCHEMA, self._newest_batch, version).select(*RAW_COLUMNS)
 
+    def _stored(self, batch_path: str) -> DataFrame:
+        return self.spark.read.schema(RAW_SCHEMA).parquet(batch_path).select(*RAW_COLUMNS)
+
     def compact(self) -> int | None:
         """Fold the state's batches into one, so later merges read fewer files."""
         return compact(self.spark, f"{self.root}/state", RAW_SCHEMA, self._newest_batch)
@@ -127,14 +147,25 @@ class CurrentStateTable:
             return current
         incoming = check_raw(new_rows)
         target = 0 if current is None else current + 1
-        changed = list(range(self.customer_parts))
-        if current is not None:
-            named = broadcast_if_small(computed_once(incoming.select("ticket_id").distinct()), self.broadcast_ids)
-            incoming = computed_once(self.state(current).join(named, "ticket_id", "left_semi").unionByName(incoming))
-            changed = [r[0] for r in incoming.where("customer_id is not null").select(customer_part(self.customer_parts)).distinct().collect()]
-        BatchFolderSink(f"{self.root}/state", latest_versions)(incoming, target)
-        concerned = self.state(target).where(customer_part(self.customer_parts).isin(changed))
-        write_customer_parts(enrich_tickets(concerned), self._path(target), self.customer_parts)
+        batch_path = batch_folder(f"{self.root}/state", target)
+        named = incoming.groupBy("ticket_id").agg(F.count(F.lit(1)).alias("_rows"))
+        if current is None:
+            repeated = computed_once(named.where("_rows > 1").select("ticket_id"))
+            self._latest(incoming, repeated).write.mode("overwrite").parquet(batch_path)
+            tickets, changed = self._stored(batch_path), list(range(self.customer_parts))
+        else:
+            stored, named = self.state(current), computed_once(named)
+            touched = computed_once(stored.select("ticket_id").join(broadcast_if_small(named, self.broadcast_ids), "ticket_id", "left_semi"))
+            ids = broadcast_if_small(touched, self.broadcast_ids)
+            known = computed_once(stored.join(ids, "ticket_id", "left_semi"))
+            repeated = named.where("_rows > 1").select("ticket_id").unionByName(touched)
+            self._latest(known.unionByName(incoming), repeated).write.mode("overwrite").parquet(batch_path)
+            tickets = stored.join(ids, "ticket_id", "left_anti").unionByName(self._stored(batch_path))
+            customers = known.select("customer_id").unionByName(incoming.select("customer_id")).where("customer_id is not null")
+            changed = [r[0] for r in customers.select(customer_part(self.customer_parts)).distinct().collect()]
+        concerned = tickets.where(customer_part(self.customer_parts).isin(changed))
+        processed = enrich_tickets(concerned, broadcast_rows=self.broadcast_ids)
+        write_customer_parts(processed, self._path(target), self.customer_parts)
         self.spark.createDataFrame([(target, batch_id, changed)], COMMIT_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
         return target

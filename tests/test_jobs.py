@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from deskmetrics.operators import approx, enrich, quality, rollups
+from deskmetrics.operators.versions import latest_versions
 from deskmetrics.plans import etl, reports, upsert
 from deskmetrics.plans.sql import reference_sql
 from deskmetrics.sources import tables
@@ -183,6 +184,26 @@ def test_upsert_stopped_part_way_starts_again(spark, sf0001, tmp_path, monkeypat
     assert_same_rows(table.processed().toPandas(), expected)
 
 
+def test_only_ids_of_changed_tickets_are_broadcast_when_the_state_is_read(spark, sf0001, tmp_path, capsys):
+    raw = tables.raw_tickets(spark, sf0001)
+    cut = raw.agg(F.percentile_approx(F.unix_micros("loaded_at"), 0.5)).first()[0]
+    landed = F.unix_micros("loaded_at")
+    # The second merge names about 800 tickets, far more than may be broadcast; few have stored versions.
+    table = upsert.CurrentStateTable(spark, str(tmp_path / "t"), broadcast_ids=100)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        table.merge(raw.where(landed <= cut), "first")
+        table.merge(raw.where(landed > cut), "second")
+        state = table.state(1)
+        capsys.readouterr()
+        state.explain()
+        plan = capsys.readouterr().out
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted_rows(state) == sorted_rows(latest_versions(raw))
+
+
 def test_a_small_merge_stores_only_its_tickets(spark, sf0001, tmp_path):
     raw = tables.raw_tickets(spark, sf0001)
     table = upsert.CurrentStateTable(spark, str(tmp_path / "t"))
