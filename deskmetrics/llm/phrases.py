@@ -3,7 +3,8 @@
 Texts are split into pieces at punctuation and line breaks, and pieces into words at
 blanks. Every phrase of up to ``LONGEST`` words gets a Rabin-Karp fingerprint from
 prefix polynomials over bytes and then over words, so its cost does not grow with its
-length. Spark adds up how often each fingerprint occurs. A longer phrase is counted
+length. Fingerprints are counted in blocks of neighbouring ones, which travel sorted, as
+differences of two or three bytes each. A longer phrase is counted
 only if its first and its last words are frequent phrases themselves, which a bitmap
 of fixed size tells; a wrong bit costs time, not correctness.
 
@@ -29,6 +30,8 @@ FILTER_BITS = 2**27
 CHUNK_BYTES = 2**21
 # Fingerprints are shuffled with their upper 40 bits: they only choose phrases for the last pass.
 _DROPPED_BITS = np.uint64(24)
+# A block holds the fingerprints with the same upper 12 of these 40 bits.
+_BLOCK_BITS = 28
 
 _WORD, _BLANK, _END = 0, 1, 2
 _KINDS = np.zeros(256, np.uint8)
@@ -141,26 +144,58 @@ def _candidates(words: _Words, size: int, shorter: np.ndarray | None) -> tuple[n
     return first[kept], marks[kept]
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Small numbers as bytes: first the lowest byte of each, then the next; zeros take no room once compressed."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+
+
 def _counter(size: int, shorter) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = None if shorter is None else np.frombuffer(shorter.value, np.uint8)
         for batch in batches:
             found = [_candidates(words, size, bitmap)[1] for words in _stretches(batch)]
             marks, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"mark": marks.view(np.int64), "n": counts.astype(np.int64)})
+            marks = marks.view(np.int64)
+            blocks, starts = np.unique(marks >> _BLOCK_BITS, return_index=True)
+            steps = np.diff(marks, prepend=0)
+            steps[starts] = marks[starts] & (2**_BLOCK_BITS - 1)
+            ends = [*starts[1:], len(marks)]
+            yield pa.RecordBatch.from_pydict({
+                "block": blocks.astype(np.int32),
+                "steps": pa.array([_packed(steps[s:e]) for s, e in zip(starts, ends)], pa.binary()),
+                "counts": pa.array([_packed(counts[s:e]) for s, e in zip(starts, ends)], pa.binary())})
 
     return count
 
 
+def _adder(least: int) -> Callable[[pa.Table], pa.Table]:
+    """Adds up one block's counts; returns the fingerprints that occur ``least`` times."""
+    def add(table: pa.Table) -> pa.Table:
+        marks = np.concatenate([np.cumsum(_unpacked(steps)) for steps in table.column("steps").to_pylist()])
+        counts = np.concatenate([_unpacked(counts) for counts in table.column("counts").to_pylist()])
+        order = np.argsort(marks, kind="stable")
+        marks, counts = marks[order], counts[order]
+        starts = np.flatnonzero(np.diff(marks, prepend=-1))
+        frequent = marks[starts][np.add.reduceat(counts, starts) >= least]
+        return pa.table({"mark": frequent + (table.column("block")[0].as_py() << _BLOCK_BITS)})
+
+    return add
+
+
 def _frequent(texts: DataFrame, size: int, shorter, least: int):
     """A broadcast bitmap of the fingerprints of phrases of ``size`` words that occur ``least`` times.
 
     The bitmap has ``FILTER_BITS`` bits however many phrases there are.
     """
-    counts = texts.mapInArrow(_counter(size, shorter), "mark bigint, n bigint").groupBy("mark").agg(F.sum("n").alias("n"))
+    blocks = texts.mapInArrow(_counter(size, shorter), "block int, steps binary, counts binary")
+    frequent = blocks.groupBy("block").applyInArrow(_adder(least), "mark bigint")
     # Spark's bitmaps count bits and buckets from 1.
     bit = F.col("mark").bitwiseAND(FILTER_BITS - 1) + 1
-    rows = (counts.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
+    rows = (frequent.groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect())
     return texts.sparkSession.sparkContext.broadcast(_assembled(rows))
 

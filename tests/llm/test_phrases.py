@@ -3,6 +3,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from deskmetrics.llm import phrases
@@ -71,3 +72,15 @@ def test_odd_rows(odd_documents, no_documents):
     rows = [(r.lang, r.text) for r in odd_documents.collect()]
     assert found(odd_documents, least=2) == plain_collocations(rows, 2, 2_000)
     assert found(no_documents) == []
+
+
+def test_blocks_of_fingerprints_add_up_and_take_little_room():
+    rng = np.random.default_rng(3)
+    marks = np.unique(rng.integers(0, 2**28, 20_000))
+    counts = rng.integers(1, 9, len(marks))
+    steps = phrases._packed(np.diff(marks, prepend=0))
+    # Neighbours are about 13,000 apart, so the two upper bytes are nearly all zero.
+    assert np.count_nonzero(np.frombuffer(steps, np.uint8)) < 2.1 * len(marks)
+    part = {"block": pa.array([5], pa.int32()), "steps": [steps], "counts": [phrases._packed(counts)]}
+    added = phrases._adder(12)(pa.concat_tables([pa.table(part)] * 2)).column("mark").to_numpy()
+    assert np.array_equal(added, marks[2 * counts >= 12] + (5 << 28))
